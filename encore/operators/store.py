@@ -23,10 +23,16 @@ class CellStore:
     def __init__(self, root: str):
         self.root = root
 
-    def write(self, cells: DataFrame, commit_col: str = "commit") -> None:
-        """Write cells (`CELL_COLS`, `seq` and a commit column), replacing only the commits they carry."""
-        (cells.select(*CELL_COLS, "seq", F.col(commit_col).cast("bigint").alias("commit"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def write(self, cells: DataFrame, commit_col: str = "commit", cluster: bool = False) -> None:
+        """Write cells (`CELL_COLS`, `seq` and a commit column), replacing only the commits they carry.
+
+        `cluster=True` gathers each commit into one task first, so a bulk load of many
+        commits writes one file per commit instead of one per task and commit.
+        """
+        out = cells.select(*CELL_COLS, "seq", F.col(commit_col).cast("bigint").alias("commit"))
+        if cluster:
+            out = out.repartition("commit")
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("commit").parquet(self.root))
 
     def writes(self, spark: SparkSession) -> DataFrame | None:
