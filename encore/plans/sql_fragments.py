@@ -24,7 +24,7 @@ def jhash(x: str) -> str:
     units = (f"flatten(list_transform(range(1, length({x}) + 1), lambda i: CASE WHEN {ch} > 65535 "
              f"THEN [55296 + (({ch} - 65536) >> 10), 56320 + (({ch} - 65536) & 1023)] ELSE [{ch}] END))")
     folded = f"list_reduce(list_prepend(0::BIGINT, {units}), lambda h, c: (h * 31 + c) % 4294967296)"
-    return f"CAST(({folded} + 2147483648) % 4294967296 - 2147483648 AS INTEGER)"
+    return f"CASE WHEN {x} IS NOT NULL THEN CAST(({folded} + 2147483648) % 4294967296 - 2147483648 AS INTEGER) END"
 
 
 def dot(a: str, b: str) -> str:

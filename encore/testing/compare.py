@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -34,8 +35,8 @@ def _norm(v, digits: int):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tolist"):
         return _norm(v.tolist(), digits)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
 
 
