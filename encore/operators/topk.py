@@ -115,11 +115,19 @@ def top_k_items(users: DataFrame, items: DataFrame, k: int = 10, id_col: str = "
     n_items, rank = int(stats.n), int(stats.r or 0)
     catalog_bytes = n_items * (8 * rank + 16)
     if catalog_bytes <= max_broadcast_bytes:
-        return _broadcast_top_k(users, items, k, id_col)
+        return _broadcast_top_k(_spread(users), items, k, id_col)
     n_blocks = math.ceil(catalog_bytes / max_broadcast_bytes)
     return _blocked_top_k(users, items, k, id_col, n_blocks)
 
 
+def _spread(users: DataFrame) -> DataFrame:
+    """Give the scoring at least one task per core: each listener row costs a pass over the catalog."""
+    cores = users.sparkSession.sparkContext.defaultParallelism
+    if users.rdd.getNumPartitions() < cores:
+        return users.repartition(cores)
+    return users
+
+
 def _broadcast_top_k(users: DataFrame, items: DataFrame, k: int, id_col: str) -> DataFrame:
     # The catalog's size was checked by the caller, so collecting it for a broadcast is bounded.
     table = items.select("id", "features").toPandas()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,9 +94,21 @@ def _recommend(spark: SparkSession, data_dir: str, users: DataFrame, k: int) ->
     return recs.select("user_name", "rank", "artist_id", "artist_name", "score")
 
 
-def store_cells(spark: SparkSession, recs: DataFrame, name: str) -> CellStore:
+def store_recommendations(spark: SparkSession, recs: DataFrame, name: str) -> DataFrame:
+    """Write the recommendation report once, store its rows as score cells, and return the report.
+
+    The report is written to the work folder first, so the cells and the returned rows
+    come from one computation of the recommendations.
+    """
+    work = new_work_dir(spark, name)
+    recs.write.parquet(os.path.join(work, "recommendations"))
+    report = spark.read.parquet(os.path.join(work, "recommendations"))
+    store_cells(report, CellStore(os.path.join(work, "cells")))
+    return report
+
+
+def store_cells(recs: DataFrame, store: CellStore) -> CellStore:
     """Write recommendation rows as (listener, artist) score cells of one commit."""
-    store = CellStore(new_work_dir(spark, name))
     cells = recs.select("user_name", "artist_name", "score", F.lit(0).alias("epoch"),
                         F.lit(0).cast("bigint").alias("batch_id"), F.col("rank").cast("bigint").alias("seq"),
                         F.lit(0).alias("commit"))
@@ -105,16 +119,14 @@ def store_cells(spark: SparkSession, recs: DataFrame, name: str) -> CellStore:
 def recommend_unheard_for_requesters(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Up to k unplayed artists, named and ranked, for each listener in the request stream; stored as cells."""
     recs = _recommend(spark, data_dir, requesters(read_table(spark, data_dir, "request_events")), k)
-    store_cells(spark, recs, "recommend_unheard")
-    return recs
+    return store_recommendations(spark, recs, "recommend_unheard")
 
 
 def recommend_all_unheard(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Up to k unplayed artists for every listener with plays and factors, in one batch; stored as cells."""
     users = stored_plays(spark, data_dir).select("user_name").distinct()
     recs = _recommend(spark, data_dir, users, k)
-    store_cells(spark, recs, "recommend_all_unheard")
-    return recs
+    return store_recommendations(spark, recs, "recommend_all_unheard")
 
 
 def _recommend_sql(users_sql: str) -> str:

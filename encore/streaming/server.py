@@ -57,6 +57,7 @@ class ServeSettings:
     k: int = 10
     refresh: bool = False
     statuses: bool = True
+    recommend: bool = True
 
     @property
     def batches_per_epoch(self) -> int:
@@ -83,12 +84,29 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+@dataclass
+class ModelVersion:
+    """What one epoch serves with: the plays (with ids), the factor model and the artist dictionary."""
+
+    plays: DataFrame
+    model: FactorModel
+    dictionary: DataFrame
+
+    @classmethod
+    def from_plays(cls, plays: DataFrame, model: FactorModel) -> "ModelVersion":
+        """A version over `user_name, artist_name, plays` rows; ids and dictionary are derived."""
+        if "user_id" not in plays.columns:
+            plays = with_ids(plays.select("user_name", "artist_name", "plays"))
+        return cls(plays, model, rating_ops.artist_dictionary(plays))
+
+
 class RequestServer:
     """The `foreachBatch` handler of the request stream, with its state under `root`."""
 
-    def __init__(self, root: str, settings: ServeSettings = ServeSettings()):
+    def __init__(self, root: str, settings: ServeSettings = ServeSettings(), base: ModelVersion | None = None):
         self.root = root
         self.settings = settings
+        self.base = base
         self.log_path = os.path.join(root, "log")
         self.recs_path = os.path.join(root, "recommendations")
         self.commit_path = os.path.join(root, "commits")
@@ -98,18 +116,15 @@ class RequestServer:
 
     # -- setup ---------------------------------------------------------------------------
 
-    def initialize(self, plays: DataFrame | None = None, model: FactorModel | None = None,
-                   prior_cells: DataFrame | None = None) -> None:
-        """Publish version 0 (plays, model, dictionary) and load earlier cells, once per state folder.
+    def initialize(self, prior_cells: DataFrame | None = None) -> None:
+        """Load earlier cell writes before the stream's own, once per state folder.
 
-        `plays` holds `user_name, artist_name, plays`; `prior_cells` holds cell writes with
-        `CELL_COLS`, `seq` and `commit`, which all come before the stream's writes.
+        `prior_cells` holds cell writes with `CELL_COLS`, `seq` and `commit`; the stream's
+        commits are numbered after the last of them.
         """
         spark = SparkSession.active()
         if _read(spark, self.config_path) is not None:
             return
-        if plays is not None and self.versions.latest(spark) is None:
-            self._publish(0, plays, model)
         base = 0
         if prior_cells is not None:
             self.cells.write(prior_cells, cluster=True)
@@ -118,18 +133,18 @@ class RequestServer:
         spark.range(1).select(F.lit(base).cast("bigint").alias("cell_commit_base")).write.mode(
             "overwrite").parquet(self.config_path)
 
-    def _publish(self, version: int, plays: DataFrame, model: FactorModel | None) -> None:
-        if "user_id" not in plays.columns:
-            plays = with_ids(plays.select("user_name", "artist_name", "plays"))
+    def _publish(self, version: int, plays: DataFrame, model: FactorModel) -> None:
         plays = plays.select("user_name", "user_id", "artist_name", "artist_id", "plays")
         tables = {"plays": plays, "dictionary": rating_ops.artist_dictionary(plays)}
-        self.versions.publish(tables, version=version, models={"model": model} if model is not None else None)
+        self.versions.publish(tables, version=version, models={"model": model})
 
-    def _version(self, spark: SparkSession, version: int) -> tuple[DataFrame, FactorModel | None]:
-        plays = self.versions.read(version, "plays", spark)
-        model_path = self.versions.model_path(version)
-        model = FactorModel.load(spark, model_path) if _read(spark, os.path.join(model_path, "metadata")) else None
-        return plays, model
+    def _version(self, spark: SparkSession, version: int) -> ModelVersion | None:
+        """Version 0 is the stored input; later versions come from the snapshot store."""
+        if version == 0:
+            return self.base
+        model = FactorModel.load(spark, self.versions.model_path(version))
+        return ModelVersion(self.versions.read(version, "plays", spark), model,
+                            self.versions.read(version, "dictionary", spark))
 
     # -- per micro-batch -----------------------------------------------------------------
 
@@ -200,17 +215,17 @@ class RequestServer:
     def _serve(self, spark: SparkSession, requests: DataFrame, prior_log: DataFrame | None, stream_batch: int,
                version: int) -> None:
         s = self.settings
-        plays, model = self._version(spark, version) if self.versions.latest(spark) is not None else (None, None)
-        statuses = self._statuses(requests, prior_log, model.user_factors if model is not None else None)
+        current = self._version(spark, version)
+        statuses = self._statuses(requests, prior_log, current.model.user_factors if current is not None else None)
         statuses = statuses.withColumn("stream_batch", F.lit(stream_batch).cast("bigint")).persist()
 
-        if s.statuses and model is not None and plays is not None:
+        if s.statuses and s.recommend and current is not None:
             served = statuses.where(F.col("status") == SERVED).select("request_id", "ordinal", "epoch", "batch_id",
                                                                       "user_name", "user_id")
             users = served.select("user_name", "user_id").distinct()
-            history = plays.select("user_id", "artist_id").distinct()
-            dictionary = self.versions.read(version, "dictionary", spark)
-            lists = recommend_unheard(users, model.user_factors, model.item_factors, history, dictionary, s.k)
+            history = current.plays.select("user_id", "artist_id").distinct()
+            lists = recommend_unheard(users, current.model.user_factors, current.model.item_factors, history,
+                                      current.dictionary, s.k)
             recs = served.join(lists.drop("user_id"), "user_name").withColumn(
                 "stream_batch", F.lit(stream_batch).cast("bigint")).persist()
             (recs.select("request_id", "epoch", "batch_id", "user_name", "rank", "artist_id", "artist_name", "score",
@@ -228,6 +243,7 @@ class RequestServer:
         line = F.when(F.col("valid"), rating_line(F.lit("1")))
         (statuses.select("request_id", "received_at", "ordinal", "status", "user_name", "user_id", "artist_name",
                          "artist_id", line.alias("line"), "epoch", "batch_id", "stream_batch")
+         .repartition("epoch", "batch_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch", "batch_id", "stream_batch").parquet(self.log_path))
         statuses.unpersist()
@@ -240,7 +256,7 @@ class RequestServer:
 
     def _refresh(self, spark: SparkSession, epoch: int) -> None:
         """Merge epoch `epoch`'s valid requests, rerate, retrain and publish version epoch + 1."""
-        plays, _ = self._version(spark, epoch)
+        plays = self._version(spark, epoch).plays
         log = spark.read.parquet(self.log_path).where((F.col("epoch") == epoch) & (F.col("status") != REJECTED))
         logged = log.select("user_name", "artist_name", F.lit(1).cast("bigint").alias("plays"))
         merged = merge_plays(plays.select("user_name", "artist_name", "plays"), logged)
@@ -261,7 +277,8 @@ class RequestServer:
         return recs
 
     def latest_plays(self, spark: SparkSession) -> DataFrame:
-        return self.versions.read(self.versions.latest(spark), "plays", spark)
+        latest = self.versions.latest(spark)
+        return self.base.plays if latest is None else self.versions.read(latest, "plays", spark)
 
 
 def run_until_caught_up(stream: DataFrame, server: RequestServer, checkpoint: str):
