@@ -49,7 +49,11 @@ class CellStore:
         return None if row.c is None else int(row.c)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        return fold_cells(self.writes(spark), order=["commit", "seq"])
+        writes = self.writes(spark)
+        if writes is None:
+            return spark.createDataFrame([], "user_name string, artist_name string, score double, epoch int, "
+                                             "batch_id bigint")
+        return fold_cells(writes, order=["commit", "seq"])
 
 
 def fold_cells(writes: DataFrame, order: list[str]) -> DataFrame:
