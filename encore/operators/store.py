@@ -29,7 +29,10 @@ class CellStore:
         `cluster=True` gathers each commit into one task first, so a bulk load of many
         commits writes one file per commit instead of one per task and commit.
         """
-        out = cells.select(*CELL_COLS, "seq", F.col(commit_col).cast("bigint").alias("commit"))
+        out = cells.select(
+            F.col("user_name").cast("string"), F.col("artist_name").cast("string"), F.col("score").cast("double"),
+            F.col("epoch").cast("bigint"), F.col("batch_id").cast("bigint"), F.col("seq").cast("bigint"),
+            F.col(commit_col).cast("bigint").alias("commit"))
         if cluster:
             out = out.repartition("commit")
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -51,7 +54,7 @@ class CellStore:
     def current(self, spark: SparkSession) -> DataFrame:
         writes = self.writes(spark)
         if writes is None:
-            return spark.createDataFrame([], "user_name string, artist_name string, score double, epoch int, "
+            return spark.createDataFrame([], "user_name string, artist_name string, score double, epoch bigint, "
                                              "batch_id bigint")
         return fold_cells(writes, order=["commit", "seq"])
 

@@ -26,7 +26,7 @@ def load_cell_writes(spark: SparkSession, data_dir: str) -> CellStore:
 def upsert_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cell writes folded into the current store: one score per listener and artist, newest write wins."""
     store = load_cell_writes(spark, data_dir)
-    return store.current(spark)
+    return store.current(spark).withColumn("epoch", F.col("epoch").cast("int"))
 
 
 UPSERT_RECOMMENDATIONS_SQL = (
