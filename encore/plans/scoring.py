@@ -129,7 +129,7 @@ def recommend_all_unheard(spark: SparkSession, data_dir: str, k: int = TOP_K) ->
     return store_recommendations(spark, recs, "recommend_all_unheard")
 
 
-def _recommend_sql(users_sql: str) -> str:
+def recommend_sql(users_sql: str) -> str:
     hist = f"(SELECT DISTINCT {q.jhash('user_name')} AS user_id, {q.jhash('artist_name')} AS artist_id FROM ({_CLEAN}))"
     dic = (f"(SELECT {q.jhash('artist_name')} AS artist_id, max(artist_name) AS artist_name FROM "
            f"(SELECT DISTINCT artist_name FROM ({_CLEAN})) GROUP BY 1)")
@@ -144,5 +144,5 @@ def _recommend_sql(users_sql: str) -> str:
             f"ON k.user_id = n.user_id LEFT JOIN {dic} d ON d.artist_id = k.artist_id")
 
 
-RECOMMEND_UNHEARD_SQL = _recommend_sql(f"SELECT user_name FROM ({q.requests()}) WHERE valid")
-RECOMMEND_ALL_UNHEARD_SQL = _recommend_sql(f"SELECT user_name FROM ({_CLEAN})")
+RECOMMEND_UNHEARD_SQL = recommend_sql(f"SELECT user_name FROM ({q.requests()}) WHERE valid")
+RECOMMEND_ALL_UNHEARD_SQL = recommend_sql(f"SELECT user_name FROM ({_CLEAN})")
