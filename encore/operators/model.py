@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,14 +65,27 @@ class FactorModel:
         return cls(user, artist, rank)
 
 
+RATINGS_PER_BLOCK = 200_000
+
+
+def default_blocks(triples: DataFrame) -> int:
+    """User and item block count: about one block per 200k ratings, at most one per core of the cluster."""
+    n = triples.count()
+    cores = triples.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, -(-n // RATINGS_PER_BLOCK)))
+
+
 def train_als(triples: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM,
               seed: int = SEED, num_blocks: int | None = None) -> ALSModel:
-    """Fit explicit ALS on `user_id, artist_id, rating` rows (null or non-finite ratings must be removed)."""
+    """Fit explicit ALS on `user_id, artist_id, rating` rows (null or non-finite ratings must be removed).
+
+    Without `num_blocks` the block count follows the data size (`default_blocks`).
+    """
     checkpoint_root(triples.sparkSession)
+    num_blocks = num_blocks or default_blocks(triples)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, implicitPrefs=False, nonnegative=False,
               userCol="user_id", itemCol="artist_id", ratingCol="rating", coldStartStrategy="drop", seed=seed)
-    if num_blocks:
-        als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
+    als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
     return als.fit(triples)
 
 
@@ -84,3 +98,22 @@ def finite_ratings(triples: DataFrame) -> DataFrame:
     """Rows with a usable rating: not null, not NaN and not infinite."""
     r = F.col("rating")
     return triples.where(r.isNotNull() & ~F.isnan(r) & (F.abs(r) != F.lit(float("inf"))))
+
+
+def load_or_train(spark: SparkSession, path: str, triples: DataFrame | None = None, retrain: bool = False,
+                  **settings) -> FactorModel:
+    """Load the model saved at `path`, or train one on `triples` and save it there.
+
+    Training happens when no model is saved yet or `retrain` is set; the saved model is
+    replaced. `settings` go to `train_factor_model` (rank, max_iter, reg_param, seed).
+    """
+    if not retrain:
+        try:
+            return FactorModel.load(spark, path)
+        except AnalysisException:
+            pass
+    if triples is None:
+        raise ValueError(f"no model at {path} and no ratings to train one")
+    model = train_factor_model(triples, **settings)
+    model.save(path)
+    return FactorModel.load(spark, path)

@@ -113,6 +113,7 @@ class RequestServer:
         self.config_path = os.path.join(root, "config")
         self.cells = CellStore(os.path.join(root, "cells"))
         self.versions = SnapshotStore(os.path.join(root, "versions"))
+        self._loaded: dict[int, ModelVersion] = {}
 
     # -- setup ---------------------------------------------------------------------------
 
@@ -142,9 +143,11 @@ class RequestServer:
         """Version 0 is the stored input; later versions come from the snapshot store."""
         if version == 0:
             return self.base
-        model = FactorModel.load(spark, self.versions.model_path(version))
-        return ModelVersion(self.versions.read(version, "plays", spark), model,
-                            self.versions.read(version, "dictionary", spark))
+        if version not in self._loaded:
+            model = FactorModel.load(spark, self.versions.model_path(version))
+            self._loaded[version] = ModelVersion(self.versions.read(version, "plays", spark), model,
+                                                 self.versions.read(version, "dictionary", spark))
+        return self._loaded[version]
 
     # -- per micro-batch -----------------------------------------------------------------
 
@@ -249,7 +252,7 @@ class RequestServer:
         statuses.unpersist()
 
     def _ensure_version(self, spark: SparkSession, epoch: int) -> None:
-        if epoch == 0 or epoch in self.versions.committed(spark):
+        if epoch == 0 or epoch in self._loaded or epoch in self.versions.committed(spark):
             return
         self._ensure_version(spark, epoch - 1)
         self._refresh(spark, epoch - 1)
@@ -259,9 +262,12 @@ class RequestServer:
         plays = self._version(spark, epoch).plays
         log = spark.read.parquet(self.log_path).where((F.col("epoch") == epoch) & (F.col("status") != REJECTED))
         logged = log.select("user_name", "artist_name", F.lit(1).cast("bigint").alias("plays"))
-        merged = merge_plays(plays.select("user_name", "artist_name", "plays"), logged)
+        merged = merge_plays(plays.select("user_name", "artist_name", "plays"), logged).persist()
         model = train_factor_model(rating_ops.rating_triples(rating_ops.scale_ratings(merged)))
         self._publish(epoch + 1, merged, model)
+        merged.unpersist()
+        self._loaded.pop(epoch + 1, None)
+        self._version(spark, epoch + 1)
 
     # -- results -------------------------------------------------------------------------
 
