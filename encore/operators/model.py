@@ -65,11 +65,11 @@ class FactorModel:
         return cls(user, artist, rank)
 
 
-RATINGS_PER_BLOCK = 200_000
+RATINGS_PER_BLOCK = 25_000
 
 
 def default_blocks(triples: DataFrame) -> int:
-    """User and item block count: about one block per 200k ratings, at most one per core of the cluster."""
+    """User and item block count: about one block per 25k ratings, at most one per core of the cluster."""
     n = triples.count()
     cores = triples.sparkSession.sparkContext.defaultParallelism
     return max(1, min(cores, -(-n // RATINGS_PER_BLOCK)))
@@ -82,11 +82,14 @@ def train_als(triples: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, re
     Without `num_blocks` the block count follows the data size (`default_blocks`).
     """
     checkpoint_root(triples.sparkSession)
+    triples = triples.persist()
     num_blocks = num_blocks or default_blocks(triples)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, implicitPrefs=False, nonnegative=False,
               userCol="user_id", itemCol="artist_id", ratingCol="rating", coldStartStrategy="drop", seed=seed)
     als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
-    return als.fit(triples)
+    model = als.fit(triples)
+    triples.unpersist()
+    return model
 
 
 def train_factor_model(triples: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER,
