@@ -106,9 +106,15 @@ MERGE_FEEDBACK_SQL = _merge_feedback_sql()
 
 
 def merged_ratings(spark: SparkSession, data_dir: str, epoch: int | None = None) -> DataFrame:
-    """Merged play counts of one epoch with ratings recomputed on the merged snapshot."""
+    """Merged play counts of one epoch with ratings recomputed on the merged snapshot.
+
+    The merged snapshot is written once and the ratings are computed from the written
+    table, so the merge is not recomputed for the per-listener maxima.
+    """
     merged = merge_ops.merge_plays(stored_plays(spark, data_dir), _epoch_plays(spark, data_dir, epoch))
-    return scale_ratings(merged)
+    path = os.path.join(new_work_dir(spark, "merged_plays"), "plays")
+    merged.write.parquet(path)
+    return scale_ratings(spark.read.parquet(path))
 
 
 def merge_and_rate(spark: SparkSession, data_dir: str, epoch: int | None = None) -> DataFrame:
