@@ -35,3 +35,17 @@ def split_column(key: Column, weights=WEIGHTS, names=SPLITS, seed: int = 0) -> C
 def split_rows(df: DataFrame, key: str = "line_id", weights=WEIGHTS, names=SPLITS, seed: int = 0) -> DataFrame:
     """Add a `split` column assigning each row to one part."""
     return df.withColumn("split", split_column(F.col(key), weights, names, seed))
+
+
+def random_split_rows(df: DataFrame, weights=WEIGHTS, names=SPLITS, seed: int = 0) -> DataFrame:
+    """`DataFrame.randomSplit` with the parts labelled in a `split` column.
+
+    Its draws follow the row order within partitions, so the result changes when the
+    input is partitioned or ordered differently; `split_rows` does not.
+    """
+    parts = df.randomSplit(list(weights), seed)
+    labelled = [part.withColumn("split", F.lit(name)) for part, name in zip(parts, names)]
+    out = labelled[0]
+    for part in labelled[1:]:
+        out = out.unionByName(part)
+    return out

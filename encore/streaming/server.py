@@ -69,9 +69,15 @@ class ServeSettings:
 
 
 def request_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                   files_per_trigger: int = 1) -> DataFrame:
-    """A streaming DataFrame of request events from Parquet files arriving in `folder`."""
-    reader = spark.readStream.schema(REQUEST_EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+                   files_per_trigger: int | None = 1) -> DataFrame:
+    """A streaming DataFrame of request events from Parquet files arriving in `folder`.
+
+    Files are taken `files_per_trigger` at a time in arrival order (None: all available
+    files in one micro-batch, which keeps request-id order when files do not arrive in it).
+    """
+    reader = spark.readStream.schema(REQUEST_EVENT_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)

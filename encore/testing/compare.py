@@ -18,7 +18,8 @@ def duckdb_views(data_dir: str):
     con.execute("SET TimeZone='UTC'")
     for path in sorted(glob.glob(os.path.join(data_dir, "*.parquet"))):
         name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        source = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
     return con
 
 

@@ -32,3 +32,13 @@ def test_split_parts_are_disjoint_and_complete(spark, sf001):
     a = split_plays(spark, sf001)
     assert a.select("line_id").distinct().count() == a.count()
     assert {r.split for r in a.select("split").distinct().collect()} == {"train", "validation", "test"}
+
+
+def test_random_split_option_is_disjoint_and_complete(spark):
+    from encore.operators.split import random_split_rows
+
+    df = spark.range(0, 3000, 1, numPartitions=4)
+    parts = random_split_rows(df, seed=0)
+    assert parts.count() == 3000 and parts.select("id").distinct().count() == 3000
+    shares = {r.split: r["count"] for r in parts.groupBy("split").count().collect()}
+    assert set(shares) == {"train", "validation", "test"} and shares["train"] > shares["test"]

@@ -147,3 +147,22 @@ def test_refresh_merges_each_complete_epoch_once(spark, model_version, tmp_dir):
     valid = server.log(spark).where((F.col("status") != "rejected") & (F.col("epoch") < 2)).count()
     total = server.latest_plays(spark).agg(F.sum("plays")).first()[0]
     assert total == 8 * 4 * 3 + len(ARTISTS) + valid
+
+
+def test_request_table_stored_as_a_folder(spark, model_version, tmp_dir):
+    from encore.plans import serving
+    from encore.testing.compare import diff, duckdb_views
+    from fixtures import FACTORS, PLAY_COUNTS, write_folder
+
+    version, known = model_version
+    folder = write_folder(spark, {
+        "play_counts": ([(u, None, a, 3) for u in USERS[:8] for a in ARTISTS[:4]], PLAY_COUNTS),
+        "user_factors": ([(h, [0.5, 0.25]) for h in known], FACTORS),
+        "artist_factors": ([(java_hash(a), [0.1, 0.2]) for a in ARTISTS], FACTORS),
+    })
+    rows = request_rows(request_lines(300, seed=5))
+    # The request table is a folder of part files, in no particular order.
+    spark.createDataFrame(list(reversed(rows)), REQUEST_EVENTS).repartition(3).write.parquet(
+        os.path.join(folder, "request_events.parquet"))
+    problem = diff(serving.request_status(spark, folder), duckdb_views(folder), serving.REQUEST_STATUS_SQL)
+    assert problem is None, problem
