@@ -16,11 +16,11 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.operators.commits import CommitLog, new_attempt
 from encore.session import checkpoint_root
 
 RANK = 10
@@ -50,16 +50,28 @@ class FactorModel:
                 .unionByName(self.item_factors.select(F.lit("artist").alias("kind"), "id", "features")))
 
     def save(self, path: str) -> None:
-        """Write the model to `path`, replacing any model saved there."""
-        self.factors().write.mode("overwrite").partitionBy("kind").parquet(os.path.join(path, "factors"))
+        """Save the model at `path`; a later save there replaces it for readers.
+
+        Each save is a new attempt folder under `path`, made visible by a commit record,
+        so replacing a model never deletes the earlier files.
+        """
         spark = self.user_factors.sparkSession
-        spark.range(1).select(F.lit(self.rank).alias("rank")).write.mode("overwrite").parquet(
-            os.path.join(path, "metadata"))
+        attempt = new_attempt()
+        self.factors().write.mode("errorifexists").partitionBy("kind").parquet(
+            os.path.join(path, f"attempt={attempt}", "factors"))
+        spark.range(1).select(F.lit(self.rank).alias("rank")).write.mode("errorifexists").parquet(
+            os.path.join(path, f"attempt={attempt}", "metadata"))
+        CommitLog(os.path.join(path, "_commits")).commit(spark, 0, attempt)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FactorModel":
-        rank = int(spark.read.parquet(os.path.join(path, "metadata")).first()["rank"])
-        factors = spark.read.parquet(os.path.join(path, "factors"))
+        """The model last saved at `path`."""
+        records = CommitLog(os.path.join(path, "_commits")).records(spark)
+        if records is None:
+            raise FileNotFoundError(f"no model saved at {path}")
+        base = os.path.join(path, f"attempt={records.first().attempt}")
+        rank = int(spark.read.parquet(os.path.join(base, "metadata")).first()["rank"])
+        factors = spark.read.parquet(os.path.join(base, "factors"))
         user = factors.where(F.col("kind") == "user").select("id", "features")
         artist = factors.where(F.col("kind") == "artist").select("id", "features")
         return cls(user, artist, rank)
@@ -113,7 +125,7 @@ def load_or_train(spark: SparkSession, path: str, triples: DataFrame | None = No
     if not retrain:
         try:
             return FactorModel.load(spark, path)
-        except AnalysisException:
+        except FileNotFoundError:
             pass
     if triples is None:
         raise ValueError(f"no model at {path} and no ratings to train one")

@@ -53,4 +53,6 @@ def artist_dictionary(plays: DataFrame) -> DataFrame:
 
 def play_history(plays: DataFrame) -> DataFrame:
     """Distinct `(user_id, artist_id)` pairs of play rows, matched by id."""
-    return with_ids(plays).select("user_id", "artist_id").distinct()
+    if "user_id" not in plays.columns or "artist_id" not in plays.columns:
+        plays = with_ids(plays)
+    return plays.select("user_id", "artist_id").distinct()

@@ -1,35 +1,33 @@
 """Versioned snapshots: plays, model and dictionary published together as one version.
 
-Each table of a version is written to `<root>/<table>/version=<n>`; the version becomes
-visible only when its commit record `<root>/_commits/version=<n>` is written, last.
-A version that failed half-way is simply rewritten, and readers never see it. Nothing
-is modified in place, so a reader of version n is not disturbed by the writer of n+1.
+Each table of a version is written to `<root>/<table>/version=<n>/attempt=<id>`; the
+version becomes visible when its commit record is appended to `<root>/_commits`, last.
+A version whose writing failed half-way is invisible, and publishing a version again
+makes the new attempt the visible one. Nothing is modified or deleted in place, so a
+reader of version n is not disturbed by the writer of n + 1.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from encore.operators.commits import CommitLog, new_attempt
 
 
 class SnapshotStore:
-    """A folder of committed, immutable versions of named tables."""
+    """A folder of committed, immutable versions of named tables and models."""
 
     def __init__(self, root: str):
         self.root = root
+        self.commits = CommitLog(os.path.join(root, "_commits"))
 
-    def _path(self, name: str, version: int) -> str:
-        return os.path.join(self.root, name, f"version={version}")
+    def _path(self, name: str, version: int, attempt: str) -> str:
+        return os.path.join(self.root, name, f"version={version}", f"attempt={attempt}")
 
     def committed(self, spark: SparkSession) -> list[int]:
-        try:
-            rows = spark.read.parquet(os.path.join(self.root, "_commits")).select("version").distinct().collect()
-        except AnalysisException:
-            return []
-        return sorted(int(r.version) for r in rows)
+        return self.commits.units(spark)
 
     def latest(self, spark: SparkSession) -> int | None:
         versions = self.committed(spark)
@@ -41,17 +39,25 @@ class SnapshotStore:
         if version is None:
             last = self.latest(spark)
             version = 0 if last is None else last + 1
+        attempt = new_attempt()
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self._path(name, version))
+            df.write.mode("errorifexists").parquet(self._path(name, version, attempt))
         for name, model in (models or {}).items():
-            model.save(self._path(name, version))
-        marker = spark.range(1).select(F.current_timestamp().alias("committed_at"))
-        marker.write.mode("overwrite").parquet(self._path("_commits", version))
+            model.save(self._path(name, version, attempt))
+        self.commits.commit(spark, version, attempt)
         return version
 
+    def _attempt(self, spark: SparkSession, version: int) -> str:
+        records = self.commits.records(spark)
+        row = None if records is None else records.where(f"unit = {int(version)}").first()
+        if row is None:
+            raise FileNotFoundError(f"version {version} is not committed in {self.root}")
+        return row.attempt
+
     def read(self, version: int, name: str, spark: SparkSession | None = None) -> DataFrame:
         spark = spark or SparkSession.active()
-        return spark.read.parquet(self._path(name, version))
+        return spark.read.parquet(self._path(name, version, self._attempt(spark, version)))
 
-    def model_path(self, version: int, name: str = "model") -> str:
-        return self._path(name, version)
+    def model_path(self, version: int, name: str = "model", spark: SparkSession | None = None) -> str:
+        spark = spark or SparkSession.active()
+        return self._path(name, version, self._attempt(spark, version))

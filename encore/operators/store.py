@@ -2,47 +2,57 @@
 
 Writes are kept as they come, in one partition per commit (a batch of writes), and the
 current store is a fold over them. Cells are never deleted, so a listener keeps artists
-from earlier model generations. Rewriting a commit replaces only that commit's
-partition, so replaying a batch changes nothing.
+from earlier model generations. A replayed batch is written as a new attempt that
+replaces the earlier one for readers, so replaying a batch changes nothing.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from encore.operators.commits import CommitLog, new_attempt, read_committed, write_attempt
+
 CELL_COLS = ["user_name", "artist_name", "score", "epoch", "batch_id"]
 
 
 class CellStore:
-    """Cell writes under `<root>/commit=<n>/`, each with `seq`, its order inside the commit."""
+    """Cell writes under `<root>/cells/commit=<n>/`, each with `seq`, its order inside the commit.
+
+    Writes are appended as attempts of a unit of work and become visible when the unit's
+    commit record is written. By default the store keeps its own commit log; a stream
+    shares the log of its micro-batches, so cells appear together with the request log.
+    """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, commits: CommitLog | None = None):
         self.root = root
+        self.data_path = os.path.join(root, "cells")
+        self.owns_commits = commits is None
+        self.commits = commits or CommitLog(os.path.join(root, "_commits"))
 
-    def write(self, cells: DataFrame, commit_col: str = "commit", cluster: bool = False) -> None:
-        """Write cells (`CELL_COLS`, `seq` and a commit column), replacing only the commits they carry.
+    def write(self, cells: DataFrame, unit: int = 0, attempt: str | None = None, commit_col: str = "commit",
+              cluster: bool = False) -> None:
+        """Write cells (`CELL_COLS`, `seq` and a commit column) as one attempt of `unit`.
 
+        Writing a unit again makes the new attempt visible instead of the old one.
         `cluster=True` gathers each commit into one task first, so a bulk load of many
         commits writes one file per commit instead of one per task and commit.
         """
+        attempt = attempt or new_attempt()
         out = cells.select(
             F.col("user_name").cast("string"), F.col("artist_name").cast("string"), F.col("score").cast("double"),
             F.col("epoch").cast("bigint"), F.col("batch_id").cast("bigint"), F.col("seq").cast("bigint"),
             F.col(commit_col).cast("bigint").alias("commit"))
         if cluster:
             out = out.repartition("commit")
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("commit").parquet(self.root))
+        write_attempt(out, self.data_path, unit, attempt, partition_by=["commit"])
+        if self.owns_commits:
+            self.commits.commit(cells.sparkSession, unit, attempt)
 
-    def writes(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.root)
-        except AnalysisException:
-            return None
+    def writes(self, spark: SparkSession, pending: tuple[int, str] | None = None) -> DataFrame | None:
+        return read_committed(spark, self.data_path, self.commits, pending)
 
     def last_commit(self, spark: SparkSession) -> int | None:
         w = self.writes(spark)
@@ -83,6 +93,3 @@ def latest_lists(writes: DataFrame, order: list[str]) -> DataFrame:
     return kept.select("user_name", "artist_name", F.row_number().over(w).cast("int").alias("rank"),
                        "score", "epoch")
 
-
-def cell_path(root: str) -> str:
-    return os.path.join(root, "cells")

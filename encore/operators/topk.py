@@ -121,11 +121,13 @@ def top_k_items(users: DataFrame, items: DataFrame, k: int = 10, id_col: str = "
 
 
 def _spread(users: DataFrame) -> DataFrame:
-    """Give the scoring at least one task per core: each listener row costs a pass over the catalog."""
+    """Give the scoring at least one task per core: each listener row costs a pass over the catalog.
+
+    An explicit partition count is kept as is by adaptive execution, which would otherwise
+    coalesce a small listener table into a single task.
+    """
     cores = users.sparkSession.sparkContext.defaultParallelism
-    if users.rdd.getNumPartitions() < cores:
-        return users.repartition(cores)
-    return users
+    return users.repartition(max(cores, users.rdd.getNumPartitions()))
 
 
 def _broadcast_top_k(users: DataFrame, items: DataFrame, k: int, id_col: str) -> DataFrame:

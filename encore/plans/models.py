@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.functions import java_hash
+from encore.functions import with_ids
 from encore.operators import ratings as rating_ops
 from encore.operators.model import CANDIDATE_SETTINGS, FactorModel, finite_ratings, train_factor_model
 from encore.operators.recommend import TOP_K, recommend_unheard
@@ -38,14 +38,22 @@ def als_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_recommend(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """The production model trained on all ratings, then up to k unplayed artists for every trained listener."""
-    plays = stored_plays(spark, data_dir)
-    model = train_factor_model(_triples(spark, data_dir))
-    model.save(os.path.join(new_work_dir(spark, "als_recommend"), "model"))
-    users = plays.select("user_name").distinct().withColumn("user_id", java_hash("user_name"))
+    """The production model trained on all ratings and saved, then up to k unplayed artists for every trained listener.
+
+    The stored plays are trimmed and hashed once and kept for the ratings, listeners,
+    history and dictionary; the recommendations are written once as a report.
+    """
+    plays = with_ids(stored_plays(spark, data_dir)).persist()
+    triples = rating_ops.rating_triples(rating_ops.scale_ratings(plays))
+    model = train_factor_model(triples)
+    work = new_work_dir(spark, "als_recommend")
+    model.save(os.path.join(work, "model"))
+    users = plays.select("user_name", "user_id").distinct()
     recs = recommend_unheard(users, model.user_factors, model.item_factors, rating_ops.play_history(plays),
                              rating_ops.artist_dictionary(plays), k)
-    return recs.select("user_name", "rank", "artist_id", "artist_name", "score")
+    recs.select("user_name", "rank", "artist_id", "artist_name", "score").write.parquet(os.path.join(work, "report"))
+    plays.unpersist()
+    return spark.read.parquet(os.path.join(work, "report"))
 
 
 def _split_triples(spark: SparkSession, data_dir: str, split: str) -> DataFrame:

@@ -86,12 +86,23 @@ TOP_K_SQL = (
     "FROM user_factors u CROSS JOIN artist_factors a) WHERE rank <= 10")
 
 
-def _recommend(spark: SparkSession, data_dir: str, users: DataFrame, k: int) -> DataFrame:
-    plays = stored_plays(spark, data_dir)
+def _recommend(spark: SparkSession, data_dir: str, users: DataFrame | None, k: int, name: str) -> DataFrame:
+    """Recommend `users` (all listeners with plays when None), write the report and its cells, return the report.
+
+    The stored plays are trimmed and hashed once and kept for the listeners, their history
+    and the artist dictionary.
+    """
+    plays = with_ids(stored_plays(spark, data_dir)).persist()
+    if users is None:
+        users = plays.select("user_name", "user_id").distinct()
+    else:
+        users = users.withColumn("user_id", java_hash("user_name"))
     user_factors, items = _factors(spark, data_dir)
-    recs = recommend_unheard(users.withColumn("user_id", java_hash("user_name")), user_factors, items,
-                             rating_ops.play_history(plays), rating_ops.artist_dictionary(plays), k)
-    return recs.select("user_name", "rank", "artist_id", "artist_name", "score")
+    recs = recommend_unheard(users, user_factors, items, rating_ops.play_history(plays),
+                             rating_ops.artist_dictionary(plays), k)
+    report = store_recommendations(spark, recs.select("user_name", "rank", "artist_id", "artist_name", "score"), name)
+    plays.unpersist()
+    return report
 
 
 def store_recommendations(spark: SparkSession, recs: DataFrame, name: str) -> DataFrame:
@@ -118,15 +129,13 @@ def store_cells(recs: DataFrame, store: CellStore) -> CellStore:
 
 def recommend_unheard_for_requesters(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Up to k unplayed artists, named and ranked, for each listener in the request stream; stored as cells."""
-    recs = _recommend(spark, data_dir, requesters(read_table(spark, data_dir, "request_events")), k)
-    return store_recommendations(spark, recs, "recommend_unheard")
+    return _recommend(spark, data_dir, requesters(read_table(spark, data_dir, "request_events")), k,
+                      "recommend_unheard")
 
 
 def recommend_all_unheard(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Up to k unplayed artists for every listener with plays and factors, in one batch; stored as cells."""
-    users = stored_plays(spark, data_dir).select("user_name").distinct()
-    recs = _recommend(spark, data_dir, users, k)
-    return store_recommendations(spark, recs, "recommend_all_unheard")
+    return _recommend(spark, data_dir, None, k, "recommend_all_unheard")
 
 
 def recommend_sql(users_sql: str) -> str:

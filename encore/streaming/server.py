@@ -17,11 +17,11 @@ Each micro-batch goes through `foreachBatch`:
    the ratings are recomputed, the model retrained and the artist dictionary rebuilt,
    and the three are published together as the next snapshot version.
 
-Every write is keyed by the micro-batch number (log, recommendations and cells use
-dynamic partition overwrite, the snapshot versions are rewritten before their commit
-record), and a micro-batch's commit record is written last. A replayed or restarted
-micro-batch therefore rewrites exactly its own output, and ordinals depend only on
-records committed by earlier micro-batches.
+Every write is appended as an attempt of its micro-batch (log, recommendations and
+cells) or of its version (snapshots), and the micro-batch's commit record is appended
+last. Readers see only the newest committed attempt of each micro-batch, so a replayed
+or restarted micro-batch replaces exactly its own output for readers without deleting
+files, and ordinals depend only on records committed by earlier micro-batches.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ import math
 import os
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +37,7 @@ from encore.functions import java_hash, with_ids
 from encore.operators import ratings as rating_ops
 from encore.operators.merge import merge_plays
 from encore.operators.model import FactorModel, train_factor_model
+from encore.operators.commits import CommitLog, new_attempt, read_committed, write_attempt
 from encore.operators.ordinal import with_position
 from encore.operators.recommend import recommend_unheard
 from encore.operators.snapshots import SnapshotStore
@@ -46,6 +46,7 @@ from encore.sources.requests import REQUEST_EVENT_SCHEMA, distinct_requests, par
 from encore.sources.text import rating_line
 
 SERVED, UNKNOWN, REPEAT, REJECTED, LOGGED = "served", "unknown", "repeat", "rejected", "logged"
+PRIOR_UNIT = -1  # the commit unit of cells written before the stream started
 
 
 @dataclass(frozen=True)
@@ -83,13 +84,6 @@ def request_stream(spark: SparkSession, folder: str, file_glob: str | None = Non
     return reader.parquet(folder)
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 @dataclass
 class ModelVersion:
     """What one epoch serves with: the plays (with ids), the factor model and the artist dictionary."""
@@ -115,9 +109,8 @@ class RequestServer:
         self.base = base
         self.log_path = os.path.join(root, "log")
         self.recs_path = os.path.join(root, "recommendations")
-        self.commit_path = os.path.join(root, "commits")
-        self.config_path = os.path.join(root, "config")
-        self.cells = CellStore(os.path.join(root, "cells"))
+        self.commits = CommitLog(os.path.join(root, "commits"))
+        self.cells = CellStore(root, self.commits)
         self.versions = SnapshotStore(os.path.join(root, "versions"))
         self._loaded: dict[int, ModelVersion] = {}
 
@@ -126,19 +119,27 @@ class RequestServer:
     def initialize(self, prior_cells: DataFrame | None = None) -> None:
         """Load earlier cell writes before the stream's own, once per state folder.
 
-        `prior_cells` holds cell writes with `CELL_COLS`, `seq` and `commit`; the stream's
-        commits are numbered after the last of them.
+        `prior_cells` holds cell writes with `CELL_COLS`, `seq` and `commit`; they are
+        committed as unit -1, before micro-batch 0, and the stream's cell commits are
+        numbered after the last of them.
         """
         spark = SparkSession.active()
-        if _read(spark, self.config_path) is not None:
+        if PRIOR_UNIT in self.commits.units(spark):
             return
         base = 0
         if prior_cells is not None:
-            self.cells.write(prior_cells, cluster=True)
-            last = self.cells.last_commit(spark)
-            base = 0 if last is None else last + 1
-        spark.range(1).select(F.lit(base).cast("bigint").alias("cell_commit_base")).write.mode(
-            "overwrite").parquet(self.config_path)
+            attempt = new_attempt()
+            self.cells.write(prior_cells, unit=PRIOR_UNIT, attempt=attempt, cluster=True)
+            last = self.cells.writes(spark, pending=(PRIOR_UNIT, attempt)).agg(F.max("commit")).first()[0]
+            base = 0 if last is None else int(last) + 1
+        else:
+            attempt = new_attempt()
+        self.commits.commit(spark, PRIOR_UNIT, attempt, first_ordinal=0, n=0, cell_commit_base=base)
+
+    def _cell_base(self, spark: SparkSession) -> int:
+        records = self.commits.records(spark)
+        row = None if records is None else records.where(f"unit = {PRIOR_UNIT}").first()
+        return 0 if row is None or row.cell_commit_base is None else int(row.cell_commit_base)
 
     def _publish(self, version: int, plays: DataFrame, model: FactorModel) -> None:
         plays = plays.select("user_name", "user_id", "artist_name", "artist_id", "plays")
@@ -150,7 +151,7 @@ class RequestServer:
         if version == 0:
             return self.base
         if version not in self._loaded:
-            model = FactorModel.load(spark, self.versions.model_path(version))
+            model = FactorModel.load(spark, self.versions.model_path(version, spark=spark))
             self._loaded[version] = ModelVersion(self.versions.read(version, "plays", spark), model,
                                                  self.versions.read(version, "dictionary", spark))
         return self._loaded[version]
@@ -163,11 +164,12 @@ class RequestServer:
     def process(self, batch: DataFrame, stream_batch: int) -> None:
         spark = batch.sparkSession
         s = self.settings
-        commits = _read(spark, self.commit_path)
-        earlier = commits.where(F.col("stream_batch") < stream_batch) if commits is not None else None
+        attempt = new_attempt()
+        records = self.commits.records(spark)
+        earlier = None if records is None else records.where(F.col("unit") < stream_batch)
         offset = 0 if earlier is None else int(earlier.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
-        log = _read(spark, self.log_path)
-        prior_log = log.where(F.col("stream_batch") < stream_batch) if log is not None else None
+        log = self._committed_log(spark)
+        prior_log = None if log is None else log.where(F.col("stream_batch") < stream_batch)
 
         requests = parse_requests(distinct_requests(batch.select("request_id", "received_at", "line")))
         if prior_log is not None:
@@ -178,26 +180,28 @@ class RequestServer:
             return
         ordinal = F.lit(offset) + F.col("pos") - 1
         requests = (requests.withColumn("ordinal", ordinal)
-                    .withColumn("batch_id", F.floor(F.col("ordinal") / s.batch_size).cast("bigint"))
-                    .withColumn("epoch", F.floor(F.col("batch_id") / s.batches_per_epoch).cast("bigint"))
+                    .withColumn("batch_id", F.expr(f"ordinal div {int(s.batch_size)}"))
+                    .withColumn("epoch", F.expr(f"batch_id div {int(s.batches_per_epoch)}"))
                     .withColumn("user_id", java_hash("user_name"))
                     .withColumn("artist_id", java_hash("artist_name"))
                     .drop("pos"))
         total = offset + n_new
         epochs = sorted(int(r.epoch) for r in requests.select("epoch").distinct().collect())
+        unit = (stream_batch, attempt)
 
         if s.refresh:
             for epoch in epochs:
-                self._ensure_version(spark, epoch)
-                self._serve(spark, requests.where(F.col("epoch") == epoch), prior_log, stream_batch, epoch)
+                self._ensure_version(spark, epoch, unit)
+                self._serve(spark, requests.where(F.col("epoch") == epoch), prior_log, unit, epoch)
                 if total >= (epoch + 1) * s.requests_per_epoch:
-                    self._refresh(spark, epoch)
+                    self._refresh(spark, epoch, unit)
         else:
-            self._serve(spark, requests, prior_log, stream_batch, 0)
+            self._serve(spark, requests, prior_log, unit, 0)
+        self.commits.commit(spark, stream_batch, attempt, first_ordinal=offset, n=n_new)
 
-        first = offset
-        spark.range(1).select(F.lit(first).cast("bigint").alias("first_ordinal"), F.lit(n_new).cast("bigint").alias(
-            "n")).write.mode("overwrite").parquet(os.path.join(self.commit_path, f"stream_batch={stream_batch}"))
+    def _committed_log(self, spark: SparkSession, pending: tuple[int, str] | None = None) -> DataFrame | None:
+        log = read_committed(spark, self.log_path, self.commits, pending)
+        return None if log is None else log.withColumnRenamed("unit", "stream_batch")
 
     def _statuses(self, requests: DataFrame, prior_log: DataFrame | None, known: DataFrame | None) -> DataFrame:
         valid = F.col("valid")
@@ -221,8 +225,9 @@ class RequestServer:
                   .otherwise(UNKNOWN))
         return marked.withColumn("status", status).drop("_first_ordinal", "_known")
 
-    def _serve(self, spark: SparkSession, requests: DataFrame, prior_log: DataFrame | None, stream_batch: int,
-               version: int) -> None:
+    def _serve(self, spark: SparkSession, requests: DataFrame, prior_log: DataFrame | None,
+               unit: tuple[int, str], version: int) -> None:
+        stream_batch, attempt = unit
         s = self.settings
         current = self._version(spark, version)
         statuses = self._statuses(requests, prior_log, current.model.user_factors if current is not None else None)
@@ -237,36 +242,34 @@ class RequestServer:
                                       current.dictionary, s.k)
             recs = served.join(lists.drop("user_id"), "user_name").withColumn(
                 "stream_batch", F.lit(stream_batch).cast("bigint")).persist()
-            (recs.select("request_id", "epoch", "batch_id", "user_name", "rank", "artist_id", "artist_name", "score",
-                         "stream_batch")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("stream_batch")
-             .parquet(self.recs_path))
-            base = int(_read(spark, self.config_path).first()["cell_commit_base"])
+            write_attempt(recs.select("request_id", "epoch", "batch_id", "user_name", "rank", "artist_id",
+                                      "artist_name", "score"), self.recs_path, stream_batch, attempt)
+            base = self._cell_base(spark)
             cells = recs.where(F.col("artist_name").isNotNull()).select(
                 "user_name", "artist_name", "score", "epoch", "batch_id",
                 (F.col("ordinal") * (s.k + 1) + F.col("rank")).alias("seq"),
                 (F.lit(base) + F.col("stream_batch")).alias("commit"))
-            self.cells.write(cells)
+            self.cells.write(cells, unit=stream_batch, attempt=attempt)
             recs.unpersist()
 
         line = F.when(F.col("valid"), rating_line(F.lit("1")))
-        (statuses.select("request_id", "received_at", "ordinal", "status", "user_name", "user_id", "artist_name",
-                         "artist_id", line.alias("line"), "epoch", "batch_id", "stream_batch")
-         .repartition("epoch", "batch_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch", "batch_id", "stream_batch").parquet(self.log_path))
+        rows = statuses.select("request_id", "received_at", "ordinal", "status", "user_name", "user_id",
+                               "artist_name", "artist_id", line.alias("line"), "epoch", "batch_id")
+        write_attempt(rows.repartition("epoch", "batch_id"), self.log_path, stream_batch, attempt,
+                      partition_by=["epoch", "batch_id"])
         statuses.unpersist()
 
-    def _ensure_version(self, spark: SparkSession, epoch: int) -> None:
+    def _ensure_version(self, spark: SparkSession, epoch: int, unit: tuple[int, str]) -> None:
         if epoch == 0 or epoch in self._loaded or epoch in self.versions.committed(spark):
             return
-        self._ensure_version(spark, epoch - 1)
-        self._refresh(spark, epoch - 1)
+        self._ensure_version(spark, epoch - 1, unit)
+        self._refresh(spark, epoch - 1, unit)
 
-    def _refresh(self, spark: SparkSession, epoch: int) -> None:
+    def _refresh(self, spark: SparkSession, epoch: int, unit: tuple[int, str]) -> None:
         """Merge epoch `epoch`'s valid requests, rerate, retrain and publish version epoch + 1."""
         plays = self._version(spark, epoch).plays
-        log = spark.read.parquet(self.log_path).where((F.col("epoch") == epoch) & (F.col("status") != REJECTED))
+        log = self._committed_log(spark, pending=unit)
+        log = log.where((F.col("epoch") == epoch) & (F.col("status") != REJECTED))
         logged = log.select("user_name", "artist_name", F.lit(1).cast("bigint").alias("plays"))
         merged = merge_plays(plays.select("user_name", "artist_name", "plays"), logged).persist()
         model = train_factor_model(rating_ops.rating_triples(rating_ops.scale_ratings(merged)))
@@ -278,15 +281,15 @@ class RequestServer:
     # -- results -------------------------------------------------------------------------
 
     def log(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.log_path)
+        return self._committed_log(spark)
 
     def recommendations(self, spark: SparkSession) -> DataFrame:
-        recs = _read(spark, self.recs_path)
+        recs = read_committed(spark, self.recs_path, self.commits)
         if recs is None:
             schema = ("request_id bigint, epoch bigint, batch_id bigint, user_name string, rank int, artist_id int, "
                       "artist_name string, score double")
             return spark.createDataFrame([], schema)
-        return recs
+        return recs.withColumnRenamed("unit", "stream_batch")
 
     def latest_plays(self, spark: SparkSession) -> DataFrame:
         latest = self.versions.latest(spark)

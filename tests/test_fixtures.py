@@ -111,10 +111,10 @@ def test_cell_upsert_keeps_old_cells_and_replay_is_idempotent(spark, tmp_dir):
     cols = "user_name string, artist_name string, score double, epoch int, batch_id bigint, seq bigint, commit bigint"
     b0 = spark.createDataFrame([("u1", "a", 4.0, 0, 0, 0, 0), ("u1", "b", 3.0, 0, 0, 1, 0)], cols)
     b1 = spark.createDataFrame([("u1", "b", 5.0, 0, 1, 0, 1), ("u1", "c", 1.0, 0, 1, 1, 1)], cols)
-    store.write(b0)
-    store.write(b1)
+    store.write(b0, unit=0)
+    store.write(b1, unit=1)
     first = sorted((r.artist_name, r.score) for r in store.current(spark).collect())
-    store.write(b1)
+    store.write(b1, unit=1)
     again = sorted((r.artist_name, r.score) for r in store.current(spark).collect())
     assert first == again == [("a", 4.0), ("b", 5.0), ("c", 1.0)]
     assert store.writes(spark).count() == 4
