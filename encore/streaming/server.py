@@ -173,7 +173,14 @@ class RequestServer:
 
         requests = parse_requests(distinct_requests(batch.select("request_id", "received_at", "line")))
         if prior_log is not None:
-            requests = requests.join(prior_log.select("request_id"), "request_id", "left_anti")
+            # Only logged ids at or above the batch's smallest id can be copies; the bound skips older files.
+            lowest = batch.agg(F.min("request_id")).first()[0]
+            if lowest is not None:
+                logged = prior_log.where(F.col("request_id") >= F.lit(lowest)).select("request_id")
+                requests = requests.join(logged, "request_id", "left_anti")
+            # Repeats are decided within an epoch, so earlier epochs' partitions are never read.
+            first_epoch = (offset // s.batch_size) // s.batches_per_epoch
+            prior_log = prior_log.where(F.col("epoch") >= F.lit(first_epoch))
         requests = with_position(requests, ["request_id"], "pos")
         n_new = requests.count()
         if n_new == 0:
