@@ -166,3 +166,25 @@ def test_request_table_stored_as_a_folder(spark, model_version, tmp_dir):
         os.path.join(folder, "request_events.parquet"))
     problem = diff(serving.request_status(spark, folder), duckdb_views(folder), serving.REQUEST_STATUS_SQL)
     assert problem is None, problem
+
+
+def test_run_service_trains_once_and_serves(spark, tmp_dir):
+    from encore.operators.model import FactorModel
+    from encore.streaming.service import run_service
+
+    plays = spark.createDataFrame([(u, a, 1 + (i * 7 + j) % 5) for i, u in enumerate(USERS)
+                                   for j, a in enumerate(ARTISTS)], "user_name string, artist_name string, plays bigint")
+    folder = os.path.join(tmp_dir, "in")
+    os.makedirs(folder)
+    write_request_files(spark, folder, request_rows(request_lines(40, seed=2)), 2)
+    settings = ServeSettings(batch_size=10, threshold=20, refresh=True)
+    query = run_service(spark, plays, os.path.join(tmp_dir, "model"), folder, os.path.join(tmp_dir, "svc"),
+                        settings, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert FactorModel.load(spark, os.path.join(tmp_dir, "model")).user_factors.count() == len(USERS)
+    server = RequestServer(os.path.join(tmp_dir, "svc", "state"), settings)
+    assert server.log(spark).count() == 40
+    assert server.versions.committed(spark) == [1, 2]
