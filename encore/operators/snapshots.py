@@ -22,6 +22,7 @@ class SnapshotStore:
     def __init__(self, root: str):
         self.root = root
         self.commits = CommitLog(os.path.join(root, "_commits"))
+        self._attempts: dict[int, str] = {}  # committed attempts this process wrote or looked up
 
     def _path(self, name: str, version: int, attempt: str) -> str:
         return os.path.join(self.root, name, f"version={version}", f"attempt={attempt}")
@@ -45,13 +46,17 @@ class SnapshotStore:
         for name, model in (models or {}).items():
             model.save(self._path(name, version, attempt))
         self.commits.commit(spark, version, attempt)
+        self._attempts[version] = attempt
         return version
 
     def _attempt(self, spark: SparkSession, version: int) -> str:
+        if version in self._attempts:
+            return self._attempts[version]
         records = self.commits.records(spark)
         row = None if records is None else records.where(f"unit = {int(version)}").first()
         if row is None:
             raise FileNotFoundError(f"version {version} is not committed in {self.root}")
+        self._attempts[version] = row.attempt
         return row.attempt
 
     def read(self, version: int, name: str, spark: SparkSession | None = None) -> DataFrame:

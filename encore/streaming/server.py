@@ -113,6 +113,7 @@ class RequestServer:
         self.cells = CellStore(root, self.commits)
         self.versions = SnapshotStore(os.path.join(root, "versions"))
         self._loaded: dict[int, ModelVersion] = {}
+        self._base_commit: int | None = None
 
     # -- setup ---------------------------------------------------------------------------
 
@@ -137,9 +138,12 @@ class RequestServer:
         self.commits.commit(spark, PRIOR_UNIT, attempt, first_ordinal=0, n=0, cell_commit_base=base)
 
     def _cell_base(self, spark: SparkSession) -> int:
-        records = self.commits.records(spark)
-        row = None if records is None else records.where(f"unit = {PRIOR_UNIT}").first()
-        return 0 if row is None or row.cell_commit_base is None else int(row.cell_commit_base)
+        """The first cell commit number of the stream, fixed when the state folder was initialized."""
+        if self._base_commit is None:
+            records = self.commits.records(spark)
+            row = None if records is None else records.where(f"unit = {PRIOR_UNIT}").first()
+            self._base_commit = 0 if row is None or row.cell_commit_base is None else int(row.cell_commit_base)
+        return self._base_commit
 
     def _publish(self, version: int, plays: DataFrame, model: FactorModel) -> None:
         plays = plays.select("user_name", "user_id", "artist_name", "artist_id", "plays")
