@@ -1 +1 @@
-"""Jobs over a data folder: one function of (spark, data_dir) per query, with its reference SQL."""
+"""Jobs over a data folder: one function of (spark, data_dir) per query, with its check SQL."""

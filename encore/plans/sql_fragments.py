@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments used by the reference SQL that tests compare the jobs with.
+"""DuckDB SQL fragments used by the check SQL that tests compare the jobs with.
 
 They state the same rules as the Spark expressions in `encore.functions`: trimming of
 characters up to U+0020, strict integer fields, the Java string hash over UTF-16 code

@@ -1 +1 @@
-"""Helpers for checking jobs against reference SQL run by DuckDB over the same tables."""
+"""Helpers for checking jobs against check SQL run by DuckDB over the same tables."""

@@ -1,4 +1,4 @@
-"""Model jobs without reference SQL: checked by their laws, round trips and brute force."""
+"""Model jobs without check SQL: checked by their laws, round trips and brute force."""
 
 import os
 
