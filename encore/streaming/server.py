@@ -319,3 +319,19 @@ def start(stream: DataFrame, server: RequestServer, checkpoint: str, interval: s
     """Run the server continuously with one micro-batch per interval; returns the `StreamingQuery`."""
     return (stream.writeStream.foreachBatch(server).option("checkpointLocation", checkpoint)
             .trigger(processingTime=interval).start())
+
+
+def ingest_request_stream(stream: DataFrame, out_path: str, checkpoint: str):
+    """Parse a request stream into `request_id, received_at, user_name, artist_name, valid`, one row per id.
+
+    Copies are removed by streaming deduplication on the request id; its state lives in
+    the checkpoint, and the Parquet file sink commits each micro-batch exactly once, so
+    restarting from the same checkpoint neither loses nor repeats a request. Processes
+    what is available, then stops; returns the finished query.
+    """
+    parsed = (parse_requests(stream.dropDuplicates(["request_id"]))
+              .select("request_id", "received_at", "user_name", "artist_name", "valid"))
+    query = (parsed.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query

@@ -188,3 +188,22 @@ def test_run_service_trains_once_and_serves(spark, tmp_dir):
     server = RequestServer(os.path.join(tmp_dir, "svc", "state"), settings)
     assert server.log(spark).count() == 40
     assert server.versions.committed(spark) == [1, 2]
+
+
+def test_request_ingest_restart_has_no_loss_or_repeats(spark, tmp_dir):
+    from encore.streaming.server import ingest_request_stream
+
+    rows = request_rows(request_lines(80, seed=9))
+    folder = os.path.join(tmp_dir, "in")
+    os.makedirs(folder)
+    write_request_files(spark, folder, rows[:50], 1)
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    ingest_request_stream(request_stream(spark, folder), out, ckpt)
+    # The second file repeats some requests of the first (a copy delivered again) and adds new ones.
+    stage = os.path.join(tmp_dir, "more")
+    os.makedirs(stage)
+    write_request_files(spark, stage, rows[40:], 1)
+    os.replace(os.path.join(stage, "requests-000.parquet"), os.path.join(folder, "requests-001.parquet"))
+    ingest_request_stream(request_stream(spark, folder), out, ckpt)
+    got = spark.read.parquet(out)
+    assert got.count() == 80 and got.select("request_id").distinct().count() == 80
