@@ -127,14 +127,11 @@ class RequestServer:
         spark = SparkSession.active()
         if PRIOR_UNIT in self.commits.units(spark):
             return
-        base = 0
+        base, attempt = 0, new_attempt()
         if prior_cells is not None:
-            attempt = new_attempt()
             self.cells.write(prior_cells, unit=PRIOR_UNIT, attempt=attempt, cluster=True)
             last = self.cells.writes(spark, pending=(PRIOR_UNIT, attempt)).agg(F.max("commit")).first()[0]
             base = 0 if last is None else int(last) + 1
-        else:
-            attempt = new_attempt()
         self.commits.commit(spark, PRIOR_UNIT, attempt, first_ordinal=0, n=0, cell_commit_base=base)
 
     def _cell_base(self, spark: SparkSession) -> int:
