@@ -15,8 +15,9 @@ REQUEST_LOG = "log_id bigint, epoch int, batch_id bigint, line string"
 REC_CELLS = ("cell_id bigint, user_name string, artist_name string, score double, epoch int, batch_id bigint, "
              "written_at timestamp")
 
-# The play rows of the small cases: a per-user maximum, trimming, a leading zero, non-ASCII text,
-# an empty ignored field, a duplicate pair and a user whose only count is zero.
+# The play rows of the small cases, made up for the tests (the artist names are only labels): a per-user
+# maximum, trimming, a leading zero, non-ASCII text, an empty ignored field, a duplicate pair and a user
+# whose only count is zero.
 PLAYS = [
     ("u1", "m1", "radiohead", 200),
     ("u1", "m2", " björk ", 50),
@@ -27,7 +28,7 @@ PLAYS = [
     ("u3", "m3", "muse", 0),
 ]
 
-# Rank-2 factors of the small cases.
+# Rank-2 factors of the small cases, made up for the tests.
 USER_FACTORS = {"u1": [1.0, 0.5], "u2": [0.5, 1.0]}
 ARTIST_FACTORS = {"radiohead": [8.0, 4.0], "portishead": [2.0, 4.0], "björk": [2.0, 1.0], "muse": [1.0, 2.0]}
 

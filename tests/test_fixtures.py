@@ -20,7 +20,7 @@ from fixtures import (ARTIST_FACTORS, FACTORS, PLAY_COUNTS, PLAY_LINES, PLAYS, R
 def small(spark):
     lines = [f"{u}\t{m}\t{a}\t{p:03d}" if p == 0 else f"{u}\t{m}\t{a}\t{'0' if p == 50 else ''}{p}"
              for u, m, a, p in PLAYS]
-    # Lines that must fail a strict read: three fields, and counts that are not 32-bit integers.
+    # Deliberately malformed lines, made up for the test: three fields, and counts that are not 32-bit integers.
     bad = ["u1\tm1\tradiohead", "u1\tm1\tradiohead\tx", "u1\tm1\tradiohead\t1.5",
            "u1\tm1\tradiohead\t2147483648", "u1\tm1\tradiohead\t", ""]
     return write_folder(spark, {
@@ -60,6 +60,7 @@ def test_ids_and_collision(spark, small):
 
 
 def test_rating_lines_sentinel(spark):
+    # Rating lines made up for the test, some deliberately malformed.
     lines = ["u1:##:3676:##:muse:##:3363322:##:7.5", "u1:##:1:##:muse:##:2:##:3", "u1:##:x:##:muse:##:2:##:3",
              "u1:##:1:##:muse", "u1:##:1:##:muse:##:2:##:NaN", "u1:##:1:##:muse:##:2:##:1,5"]
     folder = write_folder(spark, {"rating_lines": ([(i, s) for i, s in enumerate(lines)], RATING_LINES)})
@@ -87,6 +88,7 @@ def test_mse_counts_each_rating_row_once(spark, small):
 
 
 def test_request_statuses_and_refresh(spark, small):
+    # Listen requests made up for the test.
     lines = ["u1::x::y::muse", "u1::x::y::muse", "u9::x::y::muse", "u9::x::y::björk", "u2::x::y::muse",
              "u9::x::y::muse"]
     folder = write_folder(spark, {

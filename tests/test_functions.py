@@ -15,6 +15,7 @@ def test_java_hash_matches_string_hashcode(spark):
 
 
 def test_trim_removes_control_and_space_only(spark):
+    # Strings padded with control characters, made up for the test.
     df = spark.createDataFrame([(" \t\r x y \x00",), ("\xa0x\xa0",), ("",), (None,)], "s string")
     assert [r.t for r in df.select(jtrim("s").alias("t")).collect()] == ["x y", "\xa0x\xa0", "", None]
 

@@ -17,6 +17,7 @@ ARTISTS = [f"a{i}" for i in range(15)]
 
 
 def request_lines(n, seed=7):
+    """Random listen-request lines made up for the tests, with some deliberately malformed ones."""
     rng = random.Random(seed)
     out = []
     for _ in range(n):
