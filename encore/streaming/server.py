@@ -100,6 +100,30 @@ class ModelVersion:
         return cls(plays, model, rating_ops.artist_dictionary(plays))
 
 
+def line_request_stream(spark: SparkSession, folder: str | None = None, host: str | None = None,
+                        port: int | None = None, files_per_trigger: int | None = 1) -> DataFrame:
+    """Plain request lines (`user::device::millis::artist`) as a request stream without ids.
+
+    Lines come from text files arriving in `folder`, or from a socket (`host`, `port`)
+    when a request server is running there. Every line is a request of its own; the
+    server numbers them in arrival order (file time, file, split, line), which a replayed
+    micro-batch of files reproduces. A socket source cannot replay, so it is not restart-safe.
+    """
+    if folder is not None:
+        reader = spark.readStream
+        if files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+        lines = reader.text(folder)
+        arrival = F.struct(F.col("_metadata.file_modification_time").alias("t"),
+                           F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_block_start").alias("b"))
+    else:
+        lines = spark.readStream.format("socket").option("host", host).option("port", port).load()
+        arrival = F.struct(F.current_timestamp().alias("t"), F.lit("").alias("f"), F.lit(0).cast("bigint").alias("b"))
+    return lines.select(F.lit(None).cast("bigint").alias("request_id"), F.current_timestamp().alias("received_at"),
+                        F.lit(None).cast("timestamp").alias("sent_at"), F.col("value").alias("line"),
+                        arrival.alias("_arrival"))
+
+
 class RequestServer:
     """The `foreachBatch` handler of the request stream, with its state under `root`."""
 
@@ -172,6 +196,12 @@ class RequestServer:
         log = self._committed_log(spark)
         prior_log = None if log is None else log.where(F.col("stream_batch") < stream_batch)
 
+        if "_arrival" in batch.columns:
+            # Lines without ids are numbered after every committed request, in arrival order: file
+            # time, file, split, then position inside the split.
+            batch = batch.withColumn("_line", F.monotonically_increasing_id())
+            numbered = with_position(batch, ["_arrival", "_line"], "_pos").drop("_line")
+            batch = numbered.withColumn("request_id", F.lit(offset) + F.col("_pos") - 1).drop("_pos", "_arrival")
         requests = parse_requests(distinct_requests(batch.select("request_id", "received_at", "line")))
         if prior_log is not None:
             # Only logged ids at or above the batch's smallest id can be copies; the bound skips older files.

@@ -208,3 +208,22 @@ def test_request_ingest_restart_has_no_loss_or_repeats(spark, tmp_dir):
     ingest_request_stream(request_stream(spark, folder), out, ckpt)
     got = spark.read.parquet(out)
     assert got.count() == 80 and got.select("request_id").distinct().count() == 80
+
+
+def test_plain_request_lines_are_numbered_in_arrival_order(spark, model_version, tmp_dir):
+    from encore.streaming.server import line_request_stream
+
+    version, known = model_version
+    lines = request_lines(45, seed=4)
+    folder = os.path.join(tmp_dir, "lines")
+    os.makedirs(folder)
+    for part, chunk in enumerate([lines[:20], lines[20:]]):
+        path = os.path.join(folder, f"requests-{part:03d}.txt")
+        with open(path, "w", encoding="utf-8") as out:
+            out.write("\n".join(chunk) + "\n")
+        os.utime(path, (1_700_000_000 + part, 1_700_000_000 + part))  # the second file arrives later
+    server = RequestServer(os.path.join(tmp_dir, "state"), ServeSettings(batch_size=10, threshold=20), version)
+    server.initialize()
+    run_until_caught_up(line_request_stream(spark, folder), server, os.path.join(tmp_dir, "ckpt"))
+    got = {r[0]: (r[1], r[3]) for r in log_rows(server, spark)}
+    assert got == expected_statuses(lines, 10, 20, known)
