@@ -10,7 +10,6 @@ while the files of earlier attempts are left where they are.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -78,6 +77,3 @@ def read_committed(spark: SparkSession, path: str, commits: CommitLog,
         return None
     return data.join(visible, ["unit", "attempt"]).drop("attempt")
 
-
-def path_of(root: str, *parts: str) -> str:
-    return os.path.join(root, *parts)
