@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import quality_rules
+from encore.llm import near_dedup, quality_rules
 from encore.sources.tables import read_table
 
 
@@ -18,3 +18,9 @@ def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                        (~base).alias("base_failed"),
                        (base & quality_rules.kept_by(quality_rules.STANDARD_POLICY)).alias("kept"),
                        "failures", F.lit(quality_rules.STANDARD_POLICY.version).alias("policy"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its group of near-duplicates, and keep the one with the smallest id."""
+    groups = near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))

@@ -21,6 +21,11 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Mark a written table of narrow rows for broadcast if it has at most `max_rows`; a larger one is shuffled."""
+    return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Bind `value` once and use it any number of times in `body`, also inside lambdas."""
     return F.transform(F.array(value), body)[0]
