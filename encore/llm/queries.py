@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import near_dedup, quality_rules
+from encore.llm import decontaminate, near_dedup, quality_rules
 from encore.sources.tables import read_table
 
 
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words of every document that stand in benchmark passages, and name the items by a digest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    rows = decontaminate.contamination(docs, read_table(spark, data_dir, "benchmark"))
+    return rows.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
+                       F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
 def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and say whether the base rules and the standard policy keep it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
