@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontaminate, near_dedup, quality_rules
+from encore.llm import decontaminate, near_dedup, quality_rules, secret_scan, sharding
 from encore.sources.tables import read_table
 
 
@@ -28,6 +28,28 @@ def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                        "failures", F.lit(quality_rules.STANDARD_POLICY.version).alias("policy"))
 
 
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the secrets of every document: counts and a digest of the certain kinds, and all spans with their verdict."""
+    rows = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.BASE_KINDS))
+    counts = {f"n_{kind}": F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("bigint")
+              for kind in secret_scan.BASE_KINDS}
+    return rows.select("doc_id", *[n.alias(name) for name, n in counts.items()], F.sha2(joined(base), 256).alias("base_sha256"),
+                       joined(F.col("secrets")).alias("spans"),
+                       F.size(F.filter("secrets", lambda s: s["live"])).cast("bigint").alias("n_live"))
+
+
+def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents over eight shards of nearly equal bytes, numbered within each shard."""
+    rows, slots = sharding.shard_documents(read_table(spark, data_dir, "documents"), shards=8)
+    return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
+                       F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", F.lit(slots.version).alias("map_version"))
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its group of near-duplicates, and keep the one with the smallest id."""
     groups = near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
