@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontaminate, near_dedup, quality_rules, secret_scan, sharding
+from encore.llm import decontaminate, near_dedup, packing, quality_rules, secret_scan, sharding
 from encore.sources.tables import read_table
 
 
@@ -43,6 +46,17 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.size(F.filter("secrets", lambda s: s["live"])).cast("bigint").alias("n_live"))
 
 
+def tokenizer_definition(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file from the folder that the environment variable TOKENIZER_DIR names, read on the driver."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokenize all documents and pack them into sequences of 4096 tokens: where each piece went, and its checksum."""
+    docs = read_table(spark, data_dir, "documents")
+    return packing.pack_documents(docs, tokenizer_definition(), capacity=4096, end_id=2, with_ids=False).drop("ids")
+
+
 def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents over eight shards of nearly equal bytes, numbered within each shard."""
     rows, slots = sharding.shard_documents(read_table(spark, data_dir, "documents"), shards=8)
