@@ -38,10 +38,11 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     base = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.BASE_KINDS))
-    counts = {f"n_{kind}": F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("bigint")
-              for kind in secret_scan.BASE_KINDS}
-    return rows.select("doc_id", *[n.alias(name) for name, n in counts.items()], F.sha2(joined(base), 256).alias("base_sha256"),
+    return rows.select("doc_id", *map(count, secret_scan.BASE_KINDS), F.sha2(joined(base), 256).alias("base_sha256"),
                        joined(F.col("secrets")).alias("spans"),
                        F.size(F.filter("secrets", lambda s: s["live"])).cast("bigint").alias("n_live"))
 
