@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontaminate, near_dedup, packing, quality_rules, secret_scan, sharding
+from encore.llm import decontaminate, language_id, near_dedup, packing, quality_rules, secret_scan, sharding, toxicity
 from encore.sources.tables import read_table
 
 
@@ -47,6 +47,24 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.size(F.filter("secrets", lambda s: s["live"])).cast("bigint").alias("n_live"))
 
 
+def _held_out() -> Column:
+    """A quarter of the documents, by a checksum of the id: their labels are kept for measuring."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document, learned from those that are not held out."""
+    rows = language_id.identify_languages(read_table(spark, data_dir, "documents"), ~_held_out())
+    return rows.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the toxicity of every document, learned from confirmed toxic ones that are not held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    rows = toxicity.score_toxicity(docs, labels, ~_held_out())
+    return rows.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def tokenizer_definition(name: str = "word_bpe_49k.json") -> str:
     """A tokenizer file from the folder that the environment variable TOKENIZER_DIR names, read on the driver."""
     return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
