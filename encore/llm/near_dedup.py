@@ -22,12 +22,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
 from encore.llm.word_arrays import mixed, shingle_sets, text_slices, whole_groups
-from encore.llm.work_tables import broadcast_if_small, materialise, text_key
+from encore.llm.work_tables import broadcast_if_small, deal_pairs, materialise, text_key
 from encore.session import ship_package
 
 CHUNKS, CHUNK = 6, 5
@@ -164,17 +164,6 @@ def _true_links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return confirm
 
 
-def _deal(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
-    """Deal each group over blocks, a row to every pair of blocks that its own is in; `task` names the pair.
-
-    Every two rows of a group meet in at least one task. A group of one block is one task.
-    """
-    own = F.pmod(F.xxhash64("node"), blocks)
-    pairs = F.transform(F.sequence(F.lit(0).cast("bigint"), blocks - 1), lambda other: F.xxhash64(
-        F.col(group), F.least(own, other), F.greatest(own, other)))
-    return rows.withColumn("task", F.explode(F.when(blocks == 1, F.array(group)).otherwise(pairs)))
-
-
 def near_duplicates(docs: DataFrame, percent: int = 85, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Group the documents whose sets of 3-word shingles have a Jaccard similarity of at least `percent` / 100.
 
@@ -206,7 +195,7 @@ def _families(classes: DataFrame) -> DataFrame:
     """Classes that may have near-duplicates, with the family that holds all their candidates."""
     keyed = classes.select("node", "signature").mapInArrow(_buckets, "key bigint, node bigint, signature binary")
     large = materialise(keyed.groupBy("key").count().where(F.col("count") > BUCKET_BLOCK), "large_buckets")
-    dealt = _deal(keyed.join(broadcast_if_small(large), "key", "left"), "key",
+    dealt = deal_pairs(keyed.join(broadcast_if_small(large), "key", "left"), "key", "node",
                   F.ceil(F.coalesce("count", F.lit(1)) / BUCKET_BLOCK))
     found = (dealt.select("task", "node", "signature").repartition("task").sortWithinPartitions("task")
              .mapInArrow(_near_signatures, "a bigint, b bigint"))
@@ -221,5 +210,5 @@ def _confirmed(texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     sized = members.join(blocks, "family").select("node", "family", "key", "blocks")
     one_each = (texts.select("key", "text").join(broadcast_if_small(materialise(sized, "sized_families")), "key")
                 .groupBy("node", "family", "blocks").agg(F.first("text").alias("text")))
-    return (_deal(one_each, "family", F.col("blocks")).select("task", "node", "text")
+    return (deal_pairs(one_each, "family", "node", F.col("blocks")).select("task", "node", "text")
             .repartition("task").sortWithinPartitions("task").mapInArrow(_true_links(percent), "a bigint, b bigint"))

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontaminate, language_id, near_dedup, packing, quality_rules, secret_scan, sharding, toxicity
+from encore.llm import decontaminate, language_id, near_dedup, packing, quality_rules, secret_scan, sharding, substring_dedup, toxicity
 from encore.sources.tables import read_table
 
 
@@ -76,6 +76,11 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(docs, tokenizer_definition(), capacity=4096, end_id=2, with_ids=False).drop("ids")
 
 
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what is left of every document without the passages of 200 bytes and more that repeat in the corpus."""
+    return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+
+
 def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents over eight shards of nearly equal bytes, numbered within each shard."""
     rows, slots = sharding.shard_documents(read_table(spark, data_dir, "documents"), shards=8)

@@ -26,6 +26,17 @@ def broadcast_if_small(table: DataFrame, max_rows: int = 200_000) -> DataFrame:
     return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
 
 
+def deal_pairs(rows: DataFrame, group: str, member: str, blocks: Column) -> DataFrame:
+    """Deal each group over `blocks`, a row to every pair of blocks that its own is in; `task` names the pair.
+
+    Every two rows of a group meet in at least one task. A group of one block is one task.
+    """
+    own = F.pmod(F.xxhash64(member), blocks)
+    pairs = F.transform(F.sequence(F.lit(0).cast("bigint"), blocks - 1), lambda other: F.xxhash64(
+        F.col(group), F.least(own, other), F.greatest(own, other)))
+    return rows.withColumn("task", F.explode(F.when(blocks == 1, F.array(group)).otherwise(pairs)))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Bind `value` once and use it any number of times in `body`, also inside lambdas."""
     return F.transform(F.array(value), body)[0]
