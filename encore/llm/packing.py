@@ -10,70 +10,31 @@ beyond the capacity, the block is divided anew into more windows.
 from __future__ import annotations
 
 import heapq
-import json
-import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from encore.llm.token_ids import token_ids
 from encore.llm.word_arrays import text_slices, whole_groups
 from encore.llm.work_tables import materialise
 from encore.session import ship_package
 
 BLOCK_TOKENS = 1_000_000
-CACHED_WORDS = 400_000
-
-
-class WordIds:
-    """Token ids of whole texts as little-endian 32-bit bytes, with words encoded once.
-
-    Works for tokenizers that lower-case, split by a pattern and then encode each word by itself; for any other, and
-    for texts that contain a special token, the tokenizer sees the whole text. The ids are those of `Tokenizer.encode`.
-    """
-
-    def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        parts = json.loads(definition)
-        kinds = [n["type"] for n in (parts["normalizer"] or {}).get("normalizers", [])]
-        first = ((parts["pre_tokenizer"] or {}).get("pretokenizers") or [{}])[0]
-        by_word = kinds == ["NFC", "Replace", "Lowercase"] and first.get("type") == "Split" and first["invert"]
-        self.pattern = regex.compile(first["pattern"]["Regex"]) if by_word else None
-        self.special = [token["content"] for token in parts["added_tokens"]]
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        plain = [self.pattern is not None and not any(s in t for s in self.special) for t in texts]
-        split = [self._words(t) if own else [] for t, own in zip(texts, plain, strict=True)]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = list(set().union(*split) - self.known.keys())
-        self.known.update(zip(new, self._encode(new), strict=True))
-        return [b"".join(map(self.known.__getitem__, words)) if own else self._encode([text])[0]
-                for text, words, own in zip(texts, split, plain, strict=True)]
-
-    def _words(self, text: str) -> list[str]:
-        # str.lower() treats a final sigma by its context, the tokenizer does not
-        return self.pattern.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def _pieces(definition: str, capacity: int, end_id: int, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordIds(definition)
-        for part in text_slices(batches, "text"):
+        encode = token_ids(definition)
+        for part in text_slices(batches, "text", 1_000_000):
             rows, start, length, total, crc, kept = [], [], [], [], [], []
             for row, ids in enumerate(encode([t or "" for t in part.column("text").to_pylist()])):
-                ids += end
+                ids = ids.tobytes() + end
                 for at in range(0, len(ids), 4 * capacity):
                     piece = ids[at:at + 4 * capacity]
                     rows.append(row)

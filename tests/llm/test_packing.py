@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from encore.llm import packing
+from encore.llm import packing, token_ids
 
 
 @pytest.fixture(scope="module")
@@ -23,11 +23,13 @@ def texts():
 
 
 def test_ids_are_those_of_the_tokenizer(definition, monkeypatch):
-    monkeypatch.setattr(packing, "CACHED_WORDS", 20)
-    own, tokenizer = packing.WordIds(definition), Tokenizer.from_str(definition)
+    monkeypatch.setattr(token_ids, "CACHED_WORDS", 20)
+    own, tokenizer = token_ids.TokenIds(definition), Tokenizer.from_str(definition)
+    rng = random.Random(1)
+    given = texts()[1:] + ["".join(rng.choice("a's ret'lvmd.1é\n\u3000😀") for _ in range(40)) for _ in range(300)]
     for _ in range(2):
-        for text in texts()[1:]:
-            assert np.frombuffer(own([text])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+        for text, ids in zip(given, own(given), strict=True):
+            assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
 @pytest.mark.parametrize("block_tokens", [3_000, 1_000_000])
