@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontaminate, language_id, near_dedup, packing, quality_rules, secret_scan, sharding, substring_dedup, toxicity
+from encore.llm import decontaminate, language_id, near_dedup, ngram_quality, packing, quality_rules, secret_scan, sharding, substring_dedup, toxicity
+from encore.llm.work_tables import broadcast_if_small, materialise
 from encore.sources.tables import read_table
 
 
@@ -65,6 +66,13 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def rate_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the documents that read like those labelled as good, by perplexity within their language."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    good = materialise(labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct(), "good_documents")
+    return ngram_quality.rate_perplexity(docs.join(broadcast_if_small(good), "doc_id", "left"), F.col("good"))
+
+
 def tokenizer_definition(name: str = "word_bpe_49k.json") -> str:
     """A tokenizer file from the folder that the environment variable TOKENIZER_DIR names, read on the driver."""
     return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
