@@ -1,11 +1,11 @@
 """Near-duplicate documents: b-bit MinHash signatures joined under a Hamming distance, links confirmed on full sets.
 
-1. Each text becomes its set of word shingles, and a signature of 30 MinHash values cut to 16 bits.
+1. Each text becomes its set of word shingles, and a signature of 40 MinHash values cut to 16 bits.
    Documents with the same set form one class and are handled as one from here on.
-2. The signature is cut into 6 chunks of 5 values. If two signatures differ in at most 11 values, some chunk
+2. The signature is cut into 8 chunks of 5 values. If two signatures differ in at most 15 values, some chunk
    differs in at most one (pigeonhole), so enumerating the one allowed error - five keys per chunk, each
-   leaving out one value - puts every such pair into a common bucket. At a similarity of 0.85 a pair misses
-   all 30 buckets with a chance of about 2 in 100,000.
+   leaving out one value - puts every such pair into a common bucket. A pair with a similarity of 0.8 shares
+   none of its 40 buckets with a chance of about 2 in 100,000, one with 0.85 in 2,000,000.
 3. Buckets compare signatures and pass on only a spanning forest of the pairs within `ACCEPTED` differences;
    its components are families, which hold every candidate pair.
 4. Within a family, full shingle sets are intersected (as a matrix product) and the true links found. Again only
@@ -30,10 +30,10 @@ from encore.llm.word_arrays import mixed, shingle_sets, text_slices, whole_group
 from encore.llm.work_tables import broadcast_if_small, deal_pairs, materialise, text_key
 from encore.session import ship_package
 
-CHUNKS, CHUNK = 6, 5
+CHUNKS, CHUNK = 8, 5
 VALUES = CHUNKS * CHUNK
 GUARANTEED = 2 * CHUNKS - 1  # differing values up to which a common bucket is certain
-ACCEPTED = 15  # pairs beyond the guarantee that happen to meet count up to here
+ACCEPTED = 20  # pairs beyond the guarantee that happen to meet count up to here
 BUCKET_BLOCK = 2_000  # signatures of a bucket that a task compares with as many others
 FAMILY_BLOCK, FAMILY_SHINGLES = 1_000, 1_000_000  # texts of a family, and shingles in them
 _COLUMNS = 4_096  # shingles per step of the matrix product
@@ -57,21 +57,24 @@ def bucket_keys(signatures: np.ndarray) -> np.ndarray:
     return keys.reshape(len(signatures), VALUES).view(np.int64)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in text_slices(batches, "text"):
-        shingles, bounds = shingle_sets(part.column("text"))
-        size = np.diff(bounds)
-        full = size > 0
-        one, two, signature = np.zeros(len(size), np.uint64), np.zeros(len(size), np.uint64), [None] * len(size)
-        if full.any():
-            at = bounds[:-1][full]
-            one[full], two[full] = np.add.reduceat(shingles, at), np.add.reduceat(mixed(shingles), at)
-            for i, row in zip(np.flatnonzero(full), minhash(shingles, at), strict=True):
-                signature[i] = row.tobytes()
-        yield pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), part.column("key"), pa.array(size.astype(np.int64)), pa.array(one.view(np.int64)),
-             pa.array(two.view(np.int64)), pa.array(signature, pa.binary())],
-            ["doc_id", "key", "n_shingles", "set1", "set2", "signature"])
+def _sketch(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            shingles, bounds = shingle_sets(part.column("text"), words)
+            size = np.diff(bounds)
+            full = size > 0
+            one, two, signature = np.zeros(len(size), np.uint64), np.zeros(len(size), np.uint64), [None] * len(size)
+            if full.any():
+                at = bounds[:-1][full]
+                one[full], two[full] = np.add.reduceat(shingles, at), np.add.reduceat(mixed(shingles), at)
+                for i, row in zip(np.flatnonzero(full), minhash(shingles, at), strict=True):
+                    signature[i] = row.tobytes()
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("key"), pa.array(size.astype(np.int64)), pa.array(one.view(np.int64)),
+                 pa.array(two.view(np.int64)), pa.array(signature, pa.binary())],
+                ["doc_id", "key", "n_shingles", "set1", "set2", "signature"])
+
+    return sketch
 
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,12 +148,12 @@ def shared_counts(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _true_links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _true_links(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "task"):
             sets = []
             for part in text_slices(table.to_batches(), "text"):
-                shingles, bounds = shingle_sets(part.column("text"))
+                shingles, bounds = shingle_sets(part.column("text"), words)
                 sets += np.split(shingles, bounds[1:-1])
             task, nodes, found = table.column("task").to_numpy(), table.column("node").to_numpy(), []
             starts = np.flatnonzero(np.concatenate([[True], task[1:] != task[:-1]]))
@@ -164,31 +167,56 @@ def _true_links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return confirm
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Group the documents whose sets of 3-word shingles have a Jaccard similarity of at least `percent` / 100.
+def near_duplicates(docs: DataFrame, words: int = 3, percent: int = 85) -> DataFrame:
+    """Group the rows of (doc_id, text) whose sets of word shingles have a Jaccard similarity of at least `percent` / 100.
 
     One row per row of `docs`: doc_id, n_shingles, component_id (the smallest doc_id that links reach, its own
-    included). Words are separated by ASCII white space and compared with A-Z as a-z; fewer than three words are
+    included). Words are separated by ASCII white space and compared with A-Z as a-z; a text of fewer than `words` words is
     one shingle. A text without words, or null, is linked with nothing. A row with a null doc_id takes part, and
     has a null component_id if its group has no other id; rows that repeat a doc_id are documents of their own.
     """
+    rows = _grouped(docs, words, percent)
+    smallest = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    own = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    return rows.join(smallest, "component", "left").select("doc_id", "n_shingles", own.alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of each group of near-duplicates, that with the smallest doc_id, and every text without words.
+
+    Columns stay as they are. Of rows that are equal in doc_id and text one is left; a null doc_id comes last.
+    """
+    rows = _grouped(docs, words, percent)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    first = (rows.where("component is not null").groupBy("component", "doc_id", "key").agg(F.count("*").alias("n"))
+             .groupBy("component").agg(F.min_by(F.struct("doc_id", "key", "n"), order).alias("first")).select("first.*"))
+    first = materialise(first.select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), "n"), "first_documents")
+    keyed = docs.withColumn("_own_key", text_key(F.col("text")))
+
+    def chosen(which: DataFrame) -> DataFrame:
+        same = keyed["doc_id"].eqNullSafe(which["_id"]) & (keyed["_own_key"] == which["_key"])
+        return keyed.join(broadcast_if_small(which), same)
+
+    single = chosen(first.where("n = 1")).select(docs.columns)
+    repeated = chosen(first.where("n > 1")).dropDuplicates(["_id", "_key"]).select(docs.columns)
+    wordless = docs.where(~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^ \t-\r]"))
+    return single.union(repeated).union(wordless)
+
+
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """doc_id, key (of the text), n_shingles and component of every row; component is null for texts without words."""
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"), text_key(F.col(text)).alias("key"))
-    pair = "struct<k1:bigint,k2:bigint>"
-    rows = materialise(texts.mapInArrow(
-        _sketch, f"doc_id bigint, key {pair}, n_shingles bigint, set1 bigint, set2 bigint, signature binary"), "sketches")
+    texts = docs.select("doc_id", "text", text_key(F.col("text")).alias("key"))
+    id_type, pair = docs.schema["doc_id"].dataType.simpleString(), "struct<k1:bigint,k2:bigint>"
+    rows = materialise(texts.mapInArrow(_sketch(words), f"doc_id {id_type}, key {pair}, n_shingles bigint, set1 bigint, "
+                                                        "set2 bigint, signature binary"), "sketches")
     classes = materialise(
-        rows.where("n_shingles > 0").groupBy("set1", "set2")
-        .agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("key", "n_shingles", "signature")).alias("one"))
-        .select(F.monotonically_increasing_id().alias("node"), "set1", "set2", "doc_id", "one.*"), "classes")
+        rows.where("n_shingles > 0").groupBy("set1", "set2").agg(F.min(F.struct("key", "n_shingles", "signature")).alias("one"))
+        .select(F.monotonically_increasing_id().alias("node"), "set1", "set2", "one.*"), "classes")
     members = materialise(_families(classes), "families")
-    links = _confirmed(texts, members, percent)
-    groups = connected_components(links)
-    labelled = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    of_class = labelled.join(smallest, "component").select("set1", "set2", "component_id")
-    own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return rows.join(of_class, ["set1", "set2"], "left").select("doc_id", "n_shingles", own.alias("component_id"))
+    groups = connected_components(_confirmed(texts, members, words, percent))
+    of_class = classes.join(groups, "node", "left").select("set1", "set2", F.coalesce("component", "node").alias("component"))
+    return rows.join(of_class, ["set1", "set2"], "left").select("doc_id", "key", "n_shingles", "component")
 
 
 def _families(classes: DataFrame) -> DataFrame:
@@ -203,7 +231,7 @@ def _families(classes: DataFrame) -> DataFrame:
     return families.join(classes, "node").select("node", "family", "key", "n_shingles")
 
 
-def _confirmed(texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def _confirmed(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """A spanning forest of the true links inside the families."""
     blocks = members.groupBy("family").agg(F.greatest(
         F.ceil(F.count("*") / FAMILY_BLOCK), F.ceil(F.sum("n_shingles") / FAMILY_SHINGLES)).alias("blocks"))
@@ -211,4 +239,4 @@ def _confirmed(texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     one_each = (texts.select("key", "text").join(broadcast_if_small(materialise(sized, "sized_families")), "key")
                 .groupBy("node", "family", "blocks").agg(F.first("text").alias("text")))
     return (deal_pairs(one_each, "family", "node", F.col("blocks")).select("task", "node", "text")
-            .repartition("task").sortWithinPartitions("task").mapInArrow(_true_links(percent), "a bigint, b bigint"))
+            .repartition("task").sortWithinPartitions("task").mapInArrow(_true_links(words, percent), "a bigint, b bigint"))

@@ -88,3 +88,16 @@ def test_repeated_and_null_ids_and_an_empty_table(spark, documents):
     got = sorted(((r.doc_id, r.n_shingles, r.component_id) for r in nd.near_duplicates(docs).collect()), key=str)
     assert got == [(3, 0, 3), (7, 3, 7), (7, 3, 7), (None, 1, None), (None, 3, 7)]
     assert nd.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_document_of_each_group_stays(documents, texts):
+    groups = {}
+    for doc_id, text in texts:
+        groups.setdefault(frozenset(shingles(text)), []).append(doc_id)
+    docs = documents([*texts, *texts[:20], (None, texts[-1][1]), (None, "only here"), (None, "only here")])
+    kept = nd.drop_near_duplicates(docs, words=3, percent=85)
+    assert kept.schema.simpleString() == docs.schema.simpleString()
+    want = brute_force(texts)
+    wordless = [i for i, t in [*texts, *texts[:20]] if not shingles(t)]
+    expected = [i for i, (size, component) in want.items() if size and i == component] + wordless + [None]
+    assert sorted(map(str, expected)) == sorted(str(r.doc_id) for r in kept.collect())
