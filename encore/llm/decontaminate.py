@@ -27,52 +27,68 @@ _AT_BITS = 30  # a fingerprint carries its word position in the low bits, so tha
 
 def words_of(text: Column) -> Column:
     """The words of a text in order; none for null."""
+    text = F.coalesce(text, F.lit(""))
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), upper, lower), _SEPARATORS), "")
+    only_ascii = F.octet_length(text) == F.char_length(text)
+    lowered = F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, upper, lower))
+    return F.array_remove(F.split(lowered, _SEPARATORS), "")
+
+
+def _gram(span: int) -> int:
+    """Words per hash: the first and the last hash in a window of `span` words cover it."""
+    return (span + 1) // 2
+
+
+def _at_bits(span: int) -> int:
+    """Low bits of a hash that hold its word position; a window with a single hash has no ties to settle."""
+    return _AT_BITS if span > _gram(span) else 0
 
 
 def fingerprints(words: Column, span: int = SPAN) -> Column:
-    """The winnowed hashes of a word array, each with the windows of `span` words that chose it.
+    """The winnowed hashes of a word array, each with the hashes in the windows that chose it.
 
-    An array of (hash, at, windows): `windows` holds one hash per window, the first of which begins at word `at`.
-    Null if there are fewer than `span` words.
+    An array of (hash, at, grams): the windows of `span` words that chose `hash` begin at word `at` and after, and
+    `grams` holds the hash at each word that these windows cover whole. Null if there are fewer than `span` words.
     """
-    gram = (span + 1) // 2
-    last = span - gram
+    more, bits = span - _gram(span), _at_bits(span)
 
     def packed(i: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*[F.get(words, i + k) for k in range(gram)]), _AT_BITS).bitwiseOR(i)
+        hashed = F.xxhash64(*[F.get(words, i + k) for k in range(_gram(span))])
+        return F.shiftleft(hashed, bits).bitwiseOR(i) if bits else hashed
 
     def chosen(grams: Column) -> Column:
         def lowest(i: Column) -> Column:
-            return F.least(*[F.get(grams, i + k) for k in range(last + 1)]) if last else F.get(grams, i)
-
-        def window(i: Column) -> Column:
-            ends = [F.shiftright(F.get(grams, i + k), _AT_BITS) for k in (0, last)]
-            return F.xxhash64(F.get(words, i), *ends)
+            return F.least(*[F.get(grams, i + k) for k in range(more + 1)]) if more else F.get(grams, i)
 
         def runs(low: Column) -> Column:
             heads = F.filter(F.sequence(F.lit(0), F.size(low) - 1),
                              lambda i: (i == 0) | (F.get(low, i) != F.get(low, i - 1)))
             return let(heads, lambda h: F.transform(h, lambda at, n: F.struct(
-                F.shiftright(F.get(low, at), _AT_BITS).alias("hash"), at.alias("at"),
-                F.transform(F.sequence(at, F.coalesce(F.get(h, n + 1), F.size(low)) - 1), window).alias("windows"))))
+                F.shiftright(F.get(low, at), bits).alias("hash"), at.alias("at"),
+                F.slice(grams, at + 1, F.coalesce(F.get(h, n + 1), F.size(low)) - at + more).alias("grams"))))
 
         return let(F.transform(F.sequence(F.lit(0), F.size(words) - span), lowest), runs)
 
-    grams = F.transform(F.sequence(F.lit(0), F.size(words) - gram), lambda i: packed(i).cast("bigint"))
+    grams = F.transform(F.sequence(F.lit(0), F.size(words) - _gram(span)), lambda i: packed(i).cast("bigint"))
     return F.when(F.size(words) >= span, let(grams, chosen))
 
 
+def _windows(grams: str, span: int) -> Column:
+    """One hash per window of a fingerprint, from the hashes of its first and its last words."""
+    more = span - _gram(span)
+    return F.transform(F.sequence(F.lit(0), F.size(grams) - 1 - more), lambda i: F.xxhash64(
+        *[F.shiftright(F.get(F.col(grams), i + k), _at_bits(span)) for k in (0, more)]))
+
+
 def _exploded(rows: DataFrame, keep: str, span: int) -> DataFrame:
     return rows.select(keep, F.explode(let(F.col("words"), lambda w: fingerprints(w, span))).alias("f")).select(keep, "f.*")
 
 
 def _hits(texts: DataFrame, items: DataFrame, span: int) -> DataFrame:
     """Windows of the texts that also stand in an item: key, item_id, span, starts."""
-    tests = materialise(_exploded(items, "item_id", span).select("item_id", "hash", F.col("windows").alias("tested")), "fingerprints")
+    tests = materialise(_exploded(items, "item_id", span).select("item_id", "hash", _windows("grams", span).alias("tested")), "fingerprints")
     shared = _exploded(texts, "key", span).join(tests, "hash")
-    starts = F.filter(F.transform("windows", lambda w, i: F.when(F.array_contains("tested", w), F.col("at") + i)),
+    starts = F.filter(F.transform(_windows("grams", span), lambda w, i: F.when(F.array_contains("tested", w), F.col("at") + i)),
                       lambda start: start.isNotNull())
     return shared.select("key", "item_id", F.lit(span).alias("span"), starts.alias("starts")).where(F.size("starts") > 0)
 
