@@ -20,14 +20,14 @@ RATING_SEP = ":##:"
 REQUEST_SEP = "::"
 
 # An optional sign, then decimal digits (leading zeros allowed).
-INT_LITERAL = r"^[+-]?[0-9]+$"
+INT_LITERAL = r"^[+-]?[0-9]+\z"  # `$` would also match before a final line break
 
 # A Java floating-point literal: NaN, Infinity, decimal with optional exponent and
 # type suffix, or hexadecimal with a binary exponent. White space up to U+0020 may
 # surround it.
 _DEC = r"([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?"
 _HEX = r"0[xX]([0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?"
-DOUBLE_LITERAL = r"^[+-]?(NaN|Infinity|" + _DEC + "|" + _HEX + ")$"
+DOUBLE_LITERAL = r"^[+-]?(NaN|Infinity|" + _DEC + "|" + _HEX + r")\z"
 
 
 def _c(col: Column | str) -> Column:

@@ -12,9 +12,9 @@ from encore.operators.snapshots import SnapshotStore
 from encore.plans import sql_fragments as q
 from encore.plans.ingest import stored_plays
 from encore.session import new_work_dir
-from encore.sources.plays import ingest_plays
+from encore.sources.plays import ingest_plays, play_line_rejects
 from encore.sources.request_log import latest_epoch, logged_plays
-from encore.sources.tables import read_table
+from encore.sources.tables import read_table, set_aside, written
 from encore.sources.text import play_line, write_lines
 
 _CLEAN = q.clean_plays()
@@ -85,9 +85,11 @@ MERGE_PLAYS_SQL = _merged_sql()
 
 def merge_feedback(spark: SparkSession, data_dir: str, epoch: int | None = None) -> DataFrame:
     """The request log merged into the prepared play file, rewritten as a new folder of tab-separated lines."""
-    stored = ingest_plays(read_table(spark, data_dir, "play_lines")).select("user_name", "artist_name", "plays")
+    lines = read_table(spark, data_dir, "play_lines")
+    set_aside(play_line_rejects(lines), "merge_feedback")
+    stored = ingest_plays(lines).select("user_name", "artist_name", "plays")
     merged = merge_ops.merge_plays(stored, _epoch_plays(spark, data_dir, epoch))
-    out = merged.withColumn("line", play_line())
+    out = written(merged.withColumn("line", play_line()), "merge_feedback")
     write_lines(out, os.path.join(new_work_dir(spark, "merge_feedback"), "plays"))
     return out
 
@@ -112,9 +114,7 @@ def merged_ratings(spark: SparkSession, data_dir: str, epoch: int | None = None)
     table, so the merge is not recomputed for the per-listener maxima.
     """
     merged = merge_ops.merge_plays(stored_plays(spark, data_dir), _epoch_plays(spark, data_dir, epoch))
-    path = os.path.join(new_work_dir(spark, "merged_plays"), "plays")
-    merged.write.parquet(path)
-    return scale_ratings(spark.read.parquet(path))
+    return scale_ratings(written(merged, "merged_plays"))
 
 
 def merge_and_rate(spark: SparkSession, data_dir: str, epoch: int | None = None) -> DataFrame:

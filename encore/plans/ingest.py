@@ -14,7 +14,7 @@ from encore.session import new_work_dir
 from encore.sources import plays as play_src
 from encore.sources import ratings as rating_src
 from encore.sources.request_log import ingest_request_log as parse_log
-from encore.sources.tables import read_table
+from encore.sources.tables import read_table, set_aside, written
 from encore.sources.text import play_line, rating_line, write_lines
 
 
@@ -25,7 +25,9 @@ def stored_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed plays from raw or prepared tab-separated play lines; invalid lines are set aside."""
-    return play_src.ingest_plays(read_table(spark, data_dir, "play_lines"))
+    lines = read_table(spark, data_dir, "play_lines")
+    set_aside(play_src.play_line_rejects(lines), "ingest_plays")
+    return play_src.ingest_plays(lines)
 
 
 INGEST_PLAYS_SQL = f"SELECT line_id, user_name, artist_name, plays FROM ({q.parsed_play_lines()}) WHERE valid"
@@ -33,6 +35,7 @@ INGEST_PLAYS_SQL = f"SELECT line_id, user_name, artist_name, plays FROM ({q.pars
 
 def clean_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play-count export with trimmed names, rows without an artist or count set aside."""
+    set_aside(play_src.play_count_rejects(read_table(spark, data_dir, "play_counts")), "clean_play_counts")
     return stored_plays(spark, data_dir)
 
 
@@ -40,8 +43,15 @@ CLEAN_PLAY_COUNTS_SQL = q.clean_plays()
 
 
 def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rating lines with names and ids; malformed lines become zero rows."""
-    return rating_src.ingest_ratings(read_table(spark, data_dir, "rating_lines"), mode="sentinel")
+    """Stored rating lines with names and ids; malformed lines become zero rows and are reported."""
+    return rating_src.ingest_ratings(_reported_rating_lines(spark, data_dir, "ingest_ratings"), mode="sentinel")
+
+
+def _reported_rating_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The stored rating lines, after the malformed ones were written to a report."""
+    lines = read_table(spark, data_dir, "rating_lines")
+    set_aside(rating_src.rating_line_rejects(lines), name)
+    return lines
 
 
 def _rating_fields_sql() -> str:
@@ -63,8 +73,8 @@ INGEST_RATINGS_SQL = (
 
 
 def ingest_rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rating lines as (user id, artist id, rating) triples; zeros for malformed lines."""
-    return rating_src.ingest_rating_triples(read_table(spark, data_dir, "rating_lines"), mode="sentinel")
+    """Stored rating lines as (user id, artist id, rating) triples; zeros for malformed lines, which are reported."""
+    return rating_src.ingest_rating_triples(_reported_rating_lines(spark, data_dir, "ingest_rating_triples"), mode="sentinel")
 
 
 INGEST_RATING_TRIPLES_SQL = f"SELECT line_id, user_id, artist_id, rating FROM ({INGEST_RATINGS_SQL})"
@@ -96,7 +106,7 @@ INGEST_REQUEST_LOG_SQL = (
 def export_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed play lines written back as prepared lines (artist id in field 1) to a new text folder."""
     plays = with_ids(play_src.ingest_plays(read_table(spark, data_dir, "play_lines")))
-    lines = plays.select("line_id", play_line().alias("line"))
+    lines = written(plays.select("line_id", play_line().alias("line")), "export_plays")
     write_lines(lines, os.path.join(new_work_dir(spark, "export_plays"), "plays"))
     return lines
 
@@ -109,7 +119,7 @@ EXPORT_PLAYS_SQL = (
 def export_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Computed ratings written as five-field rating lines to a new text folder; null ratings are skipped."""
     ratings = compute_ratings(stored_plays(spark, data_dir)).where(F.col("rating").isNotNull())
-    out = ratings.withColumn("line", rating_line(F.col("rating").cast("string")))
+    out = written(ratings.withColumn("line", rating_line(F.col("rating").cast("string"))), "export_ratings")
     write_lines(out, os.path.join(new_work_dir(spark, "export_ratings"), "ratings"))
     return out
 

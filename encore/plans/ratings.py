@@ -61,7 +61,7 @@ def ratings_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ratings = rating_ops.compute_ratings(stored_plays(spark, data_dir))
     order = [F.col("user_name").desc(), F.col("artist_name").asc(), F.col("rating").asc_nulls_first()]
-    return with_position(ratings, order, "pos").orderBy("pos")
+    return with_position(ratings, order, "pos")
 
 
 RATINGS_SORTED_SQL = (

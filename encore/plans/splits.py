@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from encore.functions import with_ids
 from encore.operators.ratings import scale_ratings
 from encore.operators.scoring import score_pairs
-from encore.operators.split import split_rows
+from encore.operators.split import SPLITS, split_rows
 from encore.plans import sql_fragments as q
 from encore.session import new_work_dir
-from encore.sources.plays import ingest_plays
-from encore.sources.tables import read_table
+from encore.sources.plays import ingest_plays, play_line_rejects
+from encore.sources.tables import read_table, set_aside, written
 from encore.sources.text import play_line, write_lines
 
 SEED = 0
@@ -42,13 +42,13 @@ SPLIT_PLAYS_SQL = _split_sql()
 def prepare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play lines parsed, split 60/20/20 and written as one prepared text folder per part.
 
-    One write produces `split=train`, `split=validation` and `split=test` folders; the
-    result is read back from them.
+    One write produces `split=train`, `split=validation` and `split=test` folders. The result has one row per
+    play, also where a name contains a line break; lines that cannot be parsed are set aside.
     """
-    out = with_ids(split_plays_df(spark, data_dir)).withColumn("line", play_line())
-    path = os.path.join(new_work_dir(spark, "prepare_splits"), "plays")
-    write_lines(out, path, partition_by=["split"])
-    return spark.read.text(path).select("split", F.col("value").alias("line"))
+    set_aside(play_line_rejects(read_table(spark, data_dir, "play_lines")), "prepare_splits")
+    out = written(with_ids(split_plays_df(spark, data_dir)).select("split", play_line().alias("line")), "prepare_splits")
+    write_lines(out, os.path.join(new_work_dir(spark, "prepare_splits"), "plays"), partition_by=["split"])
+    return out
 
 
 PREPARE_SPLITS_SQL = (
@@ -84,10 +84,13 @@ def split_mse_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_pairs(ratings, read_table(spark, data_dir, "user_factors"),
                          read_table(spark, data_dir, "artist_factors"))
     err = (F.col("rating") - F.col("prediction"))
-    return scored.groupBy("split").agg(F.count("*").alias("n_scored"), F.avg(err * err).alias("mse"))
+    errors = scored.groupBy("split").agg(F.count("*").alias("n_scored"), F.avg(err * err).alias("mse"))
+    splits = spark.createDataFrame([(name,) for name in SPLITS], "split string")
+    return splits.join(errors, "split", "left").select("split", F.coalesce("n_scored", F.lit(0)).cast("bigint").alias("n_scored"), "mse")
 
 
 SPLIT_MSE_FIXED_SQL = (
+    "SELECT n.split, coalesce(e.n_scored, 0)::BIGINT AS n_scored, e.mse FROM (VALUES ('train'), ('validation'), ('test')) n(split) LEFT JOIN ("
     f"SELECT r.split, count(*)::BIGINT AS n_scored, avg(pow(r.rating - {q.dot('u.features', 'a.features')}, 2)) AS mse "
     f"FROM ({_split_ratings_sql()}) r JOIN user_factors u ON u.id = r.user_id JOIN artist_factors a "
-    f"ON a.id = r.artist_id WHERE r.rating IS NOT NULL GROUP BY r.split")
+    f"ON a.id = r.artist_id WHERE r.rating IS NOT NULL GROUP BY r.split) e USING (split)")
