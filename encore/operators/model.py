@@ -77,36 +77,26 @@ class FactorModel:
         return cls(user, artist, rank)
 
 
-RATINGS_PER_BLOCK = 25_000
-
-
-def default_blocks(triples: DataFrame) -> int:
-    """User and item block count: about one block per 25k ratings, at most one per core of the cluster."""
-    n = triples.count()
-    cores = triples.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, -(-n // RATINGS_PER_BLOCK)))
+NUM_BLOCKS = 10
 
 
 def train_als(triples: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM,
-              seed: int = SEED, num_blocks: int | None = None) -> ALSModel:
+              seed: int = SEED, num_blocks: int = NUM_BLOCKS) -> ALSModel:
     """Fit explicit ALS on `user_id, artist_id, rating` rows (null or non-finite ratings must be removed).
 
-    Without `num_blocks` the block count follows the data size (`default_blocks`).
+    Listeners and artists are each dealt over `num_blocks` blocks. The blocks decide the starting factors, so
+    the number is fixed and never taken from the data or the cluster: one seed gives one model everywhere.
+    Raise it for large catalogs, so that a block's factors and ratings fit in a task.
     """
     checkpoint_root(triples.sparkSession)
-    triples = triples.persist()
-    num_blocks = num_blocks or default_blocks(triples)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, implicitPrefs=False, nonnegative=False,
               userCol="user_id", itemCol="artist_id", ratingCol="rating", coldStartStrategy="drop", seed=seed)
-    als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
-    model = als.fit(triples)
-    triples.unpersist()
-    return model
+    return als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks).fit(triples)
 
 
 def train_factor_model(triples: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER,
-                       reg_param: float = REG_PARAM, seed: int = SEED) -> FactorModel:
-    return FactorModel.from_als(train_als(triples, rank, max_iter, reg_param, seed))
+                       reg_param: float = REG_PARAM, seed: int = SEED, num_blocks: int = NUM_BLOCKS) -> FactorModel:
+    return FactorModel.from_als(train_als(triples, rank, max_iter, reg_param, seed, num_blocks))
 
 
 def finite_ratings(triples: DataFrame) -> DataFrame:

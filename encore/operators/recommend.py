@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.operators.topk import DEFAULT_BROADCAST_BYTES, top_k_items
+from encore.operators.topk import DEFAULT_BROADCAST_BYTES, Catalog, top_k_items
+from encore.sources.tables import written
 
 TOP_K = 10
 
@@ -22,7 +23,7 @@ def factor_rows(user_ids: DataFrame, user_factors: DataFrame) -> DataFrame:
             .withColumn("_frow", F.xxhash64("user_id", "features")))
 
 
-def recommend_unheard(users: DataFrame, user_factors: DataFrame, item_factors: DataFrame, history: DataFrame,
+def recommend_unheard(users: DataFrame, user_factors: DataFrame, item_factors: DataFrame | Catalog, history: DataFrame,
                       dictionary: DataFrame, k: int = TOP_K,
                       max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Up to k unplayed artists per listener: `user_name, user_id, rank, artist_id, artist_name, score`.
@@ -31,8 +32,10 @@ def recommend_unheard(users: DataFrame, user_factors: DataFrame, item_factors: D
     `dictionary` names artist ids (a missing name stays null). Listeners without factors
     get no rows.
     """
-    top = top_k_items(factor_rows(users, user_factors), item_factors, k, "artist_id", max_broadcast_bytes)
-    kept = top.join(history.select("user_id", "artist_id"), ["user_id", "artist_id"], "left_anti")
+    top = written(top_k_items(factor_rows(users, user_factors), item_factors, k, "artist_id", max_broadcast_bytes), "top_k")
+    pair = ["user_id", "artist_id"]
+    heard = history.select(pair).join(top.select(pair), pair, "left_semi")  # few candidates, so the history isn't shuffled
+    kept = top.join(heard, pair, "left_anti")
     w = Window.partitionBy("user_id", "_frow").orderBy("rank")
     ranked = kept.withColumn("rank", F.row_number().over(w).cast("int")).drop("_frow")
     named = ranked.join(dictionary.select("artist_id", "artist_name"), "artist_id", "left")

@@ -77,8 +77,8 @@ def fold_cells(writes: DataFrame, order: list[str]) -> DataFrame:
 
 
 def wide_view(current: DataFrame) -> DataFrame:
-    """One row per listener with an artist-to-score map and its size."""
-    return (current.groupBy("user_name")
+    """One row per listener with a map of named artists to scores and its size."""
+    return (current.where(F.col("artist_name").isNotNull()).groupBy("user_name")
             .agg(F.map_from_entries(F.collect_list(F.struct("artist_name", "score"))).alias("recs"))
             .withColumn("n_artists", F.size("recs").cast("bigint")))
 

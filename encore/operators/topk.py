@@ -12,22 +12,27 @@ Two physical paths:
   once to every executor and the listener table is scored where it lies, with no shuffle;
 * blocked: a larger catalog is cut into blocks that each fit the budget; listener
   blocks and artist blocks meet in a cogroup, each pair of blocks emits k candidates per
-  listener, and a final per-listener merge keeps the k best of those candidates.
+  listener, and a final per-listener merge keeps the k best of those candidates. Listener blocks
+  follow the number of listeners, and each row has a number of its own, so both paths give the same lists.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.session import ship_package
+from encore.sources.tables import written
 
 DEFAULT_BROADCAST_BYTES = 256 << 20
+USER_BLOCK_ROWS = 50_000  # listeners that meet one block of a large catalog in a task
 _USER_CHUNK = 512
 _ITEM_CHUNK = 8192
 
@@ -103,21 +108,39 @@ def _output_schema(users: DataFrame, id_col: str) -> T.StructType:
                                   T.StructField("score", T.DoubleType())])
 
 
-def top_k_items(users: DataFrame, items: DataFrame, k: int = 10, id_col: str = "artist_id",
+@dataclass(frozen=True)
+class Catalog:
+    """Item factors ready for scoring: broadcast once if within the budget, else cut into blocks."""
+
+    items: DataFrame
+    n_blocks: int
+    shared: Broadcast | None
+
+
+def prepare_catalog(items: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> Catalog:
+    """Size the catalog (`id`, `features`) and broadcast it if it fits; the result serves any number of listings."""
+    stats = items.agg(F.count("*").alias("n"), F.max(F.size("features")).alias("r")).first()
+    size = int(stats.n) * (8 * int(stats.r or 0) + 16)
+    if size > max_broadcast_bytes:
+        return Catalog(items, math.ceil(size / max_broadcast_bytes), None)
+    table = items.select("id", "features").toPandas()
+    factors = table["id"].to_numpy(dtype=np.int64), _matrix(table["features"])
+    return Catalog(items, 1, items.sparkSession.sparkContext.broadcast(factors))
+
+
+def top_k_items(users: DataFrame, items: DataFrame | Catalog, k: int = 10, id_col: str = "artist_id",
                 max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """For every row of `users` (any key columns plus `features`), the k best `items` (`id`, `features`).
 
     Returns the key columns with `rank` (1..k), the item id as `id_col`, and `score`.
     Every user row gets min(k, catalog size) rows; duplicate user rows get their own lists.
+    A prepared `Catalog` can be given instead of the item table.
     """
     ship_package(users.sparkSession)
-    stats = items.agg(F.count("*").alias("n"), F.max(F.size("features")).alias("r")).first()
-    n_items, rank = int(stats.n), int(stats.r or 0)
-    catalog_bytes = n_items * (8 * rank + 16)
-    if catalog_bytes <= max_broadcast_bytes:
-        return _broadcast_top_k(_spread(users), items, k, id_col)
-    n_blocks = math.ceil(catalog_bytes / max_broadcast_bytes)
-    return _blocked_top_k(users, items, k, id_col, n_blocks)
+    catalog = items if isinstance(items, Catalog) else prepare_catalog(items, max_broadcast_bytes)
+    if catalog.shared is not None:
+        return _broadcast_top_k(_spread(users), catalog.shared, k, id_col)
+    return _blocked_top_k(users, catalog.items, k, id_col, catalog.n_blocks)
 
 
 def _spread(users: DataFrame) -> DataFrame:
@@ -126,16 +149,11 @@ def _spread(users: DataFrame) -> DataFrame:
     An explicit partition count is kept as is by adaptive execution, which would otherwise
     coalesce a small listener table into a single task.
     """
-    cores = users.sparkSession.sparkContext.defaultParallelism
-    return users.repartition(max(cores, users.rdd.getNumPartitions()))
+    spark = users.sparkSession
+    return users.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
-def _broadcast_top_k(users: DataFrame, items: DataFrame, k: int, id_col: str) -> DataFrame:
-    # The catalog's size was checked by the caller, so collecting it for a broadcast is bounded.
-    table = items.select("id", "features").toPandas()
-    ids = table["id"].to_numpy(dtype=np.int64)
-    mat = _matrix(table["features"])
-    bc = users.sparkSession.sparkContext.broadcast((ids, mat))
+def _broadcast_top_k(users: DataFrame, bc: Broadcast, k: int, id_col: str) -> DataFrame:
     schema = _output_schema(users, id_col)
     keys = [f.name for f in schema.fields[:-3]]
 
@@ -151,12 +169,11 @@ def _broadcast_top_k(users: DataFrame, items: DataFrame, k: int, id_col: str) ->
 
 
 def _blocked_top_k(users: DataFrame, items: DataFrame, k: int, id_col: str, n_blocks: int) -> DataFrame:
-    spark = users.sparkSession
-    n_user_blocks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // n_blocks)
     key_cols = [c for c in users.columns if c != "features"]
-    row_key = F.xxhash64(*[F.col(c) for c in users.columns])
-    u = (users.withColumn("_row", row_key)
-         .withColumn("_ub", F.pmod(F.col("_row"), F.lit(n_user_blocks)))
+    numbered = written(users.withColumn("_row", F.monotonically_increasing_id()), "top_k_listeners")
+    n_user_blocks = max(1, math.ceil(numbered.count() / USER_BLOCK_ROWS))
+    u = (numbered
+         .withColumn("_ub", F.pmod(F.xxhash64("_row"), F.lit(n_user_blocks)))
          .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
     a = (items.select("id", "features")
          .withColumn("_ib", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,13 @@ from encore.operators.model import CANDIDATE_SETTINGS, FactorModel, finite_ratin
 from encore.operators.recommend import TOP_K, recommend_unheard
 from encore.operators.scoring import mean_squared_error, score_pairs
 from encore.operators.snapshots import SnapshotStore
+from encore.operators.split import SPLITS
 from encore.plans.feedback import merged_ratings
 from encore.plans.ingest import stored_plays
 from encore.plans.splits import split_ratings_df
 from encore.session import new_work_dir
 from encore.sources import ratings as rating_src
-from encore.sources.tables import read_table
+from encore.sources.tables import read_table, written
 
 
 def _triples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +58,11 @@ def als_recommend(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFra
     return spark.read.parquet(os.path.join(work, "report"))
 
 
-def _split_triples(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    ratings = split_ratings_df(spark, data_dir)
-    return ratings.where((F.col("split") == split) & F.col("rating").isNotNull()).select(
-        "user_id", "artist_id", "rating")
-
-
-def _fit_candidates(spark: SparkSession, data_dir: str) -> list[FactorModel]:
-    train = _split_triples(spark, data_dir, "train").persist()
-    models = [train_factor_model(train, rank, iters, reg) for rank, iters, reg in CANDIDATE_SETTINGS]
-    train.unpersist()
-    return models
+def _split_triples(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The rated rows of each split, parsed and rated once."""
+    ratings = split_ratings_df(spark, data_dir).where(F.col("rating").isNotNull())
+    stored = written(ratings.select("split", "user_id", "artist_id", "rating"), "split_ratings")
+    return {split: stored.where(F.col("split") == split).drop("split") for split in SPLITS}
 
 
 def _evaluate(model: FactorModel, rows: DataFrame) -> tuple[int, float | None]:
@@ -81,19 +77,16 @@ _COMPARE_SCHEMA = T.StructType([
 ])
 
 
-def _comparison(spark: SparkSession, data_dir: str):
-    models = _fit_candidates(spark, data_dir)
-    validation = _split_triples(spark, data_dir, "validation")
-    rows = []
-    for i, ((rank, iters, reg), model) in enumerate(zip(CANDIDATE_SETTINGS, models)):
-        n, err = _evaluate(model, validation)
-        rows.append((i, rank, iters, float(reg), n, err))
+def _comparison(parts: dict[str, DataFrame]):
+    models = [train_factor_model(parts["train"], rank, iters, reg) for rank, iters, reg in CANDIDATE_SETTINGS]
+    rows = [(i, rank, iters, float(reg), *_evaluate(model, parts["validation"]))
+            for i, ((rank, iters, reg), model) in enumerate(zip(CANDIDATE_SETTINGS, models, strict=True))]
     return models, rows
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three settings trained on the train split and compared by validation mean squared error."""
-    _, rows = _comparison(spark, data_dir)
+    _, rows = _comparison(_split_triples(spark, data_dir))
     return spark.createDataFrame(rows, _COMPARE_SCHEMA)
 
 
@@ -105,11 +98,24 @@ def choose_model(rows: list[tuple], choice: int | None = None) -> int:
     return min(scored)[1] if scored else 0
 
 
+def als_block_scaling(spark: SparkSession, data_dir: str, blocks: tuple[int, ...] = (1, 2, 4, 8, 16)) -> DataFrame:
+    """Fit time and validation error of the production setting for several numbers of listener and artist blocks."""
+    parts = _split_triples(spark, data_dir)
+    n_ratings, rows = parts["train"].count(), []
+    for n in blocks:
+        begun = time.perf_counter()
+        model = train_factor_model(parts["train"], num_blocks=n)
+        seconds = time.perf_counter() - begun
+        rows.append((n, n_ratings, seconds, *_evaluate(model, parts["validation"])))
+    return spark.createDataFrame(rows, "num_blocks int, n_ratings bigint, fit_seconds double, n_scored bigint, val_mse double")
+
+
 def evaluate_final(spark: SparkSession, data_dir: str, choice: int | None = None) -> DataFrame:
     """The chosen model's test mean squared error, without refitting it."""
-    models, rows = _comparison(spark, data_dir)
+    parts = _split_triples(spark, data_dir)
+    models, rows = _comparison(parts)
     index = choose_model(rows, choice)
-    n, err = _evaluate(models[index], _split_triples(spark, data_dir, "test"))
+    n, err = _evaluate(models[index], parts["test"])
     schema = "model_index int, n_scored bigint, test_mse double"
     return spark.createDataFrame([(index, n, err)], schema)
 

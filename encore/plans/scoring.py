@@ -123,7 +123,7 @@ def store_cells(recs: DataFrame, store: CellStore) -> CellStore:
     cells = recs.select("user_name", "artist_name", "score", F.lit(0).alias("epoch"),
                         F.lit(0).cast("bigint").alias("batch_id"), F.col("rank").cast("bigint").alias("seq"),
                         F.lit(0).alias("commit"))
-    store.write(cells.where(F.col("artist_name").isNotNull()))
+    store.write(cells)
     return store
 
 
