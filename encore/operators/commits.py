@@ -37,7 +37,7 @@ class CommitLog:
     def commit(self, spark: SparkSession, unit: int, attempt: str, **extra) -> None:
         cols = [F.lit(unit).cast("bigint").alias("unit"), F.lit(attempt).alias("attempt"),
                 F.current_timestamp().alias("committed_at")]
-        cols += [F.lit(v).alias(k) for k, v in extra.items()]
+        cols += [(F.array(*map(F.lit, v)).cast("array<int>") if isinstance(v, list) else F.lit(v)).alias(k) for k, v in extra.items()]
         spark.range(1).select(*cols).write.mode("append").parquet(self.path)
 
     def records(self, spark: SparkSession) -> DataFrame | None:

@@ -34,8 +34,9 @@ class SnapshotStore:
         versions = self.committed(spark)
         return versions[-1] if versions else None
 
-    def publish(self, tables: dict[str, DataFrame], version: int | None = None, models: dict | None = None) -> int:
-        """Write the tables (and models with a `save(path)` method) as one version, then commit it."""
+    def publish(self, tables: dict[str, DataFrame], version: int | None = None, models: dict | None = None,
+                **facts) -> int:
+        """Write the tables (and models with a `save(path)` method) as one version, then commit it with `facts` about it."""
         spark = next(iter(tables.values())).sparkSession
         if version is None:
             last = self.latest(spark)
@@ -45,7 +46,7 @@ class SnapshotStore:
             df.write.mode("errorifexists").parquet(self._path(name, version, attempt))
         for name, model in (models or {}).items():
             model.save(self._path(name, version, attempt))
-        self.commits.commit(spark, version, attempt)
+        self.commits.commit(spark, version, attempt, **facts)
         self._attempts[version] = attempt
         return version
 

@@ -17,35 +17,46 @@ Each micro-batch goes through `foreachBatch`:
    the ratings are recomputed, the model retrained and the artist dictionary rebuilt,
    and the three are published together as the next snapshot version.
 
-Every write is appended as an attempt of its micro-batch (log, recommendations and
-cells) or of its version (snapshots), and the micro-batch's commit record is appended
-last. Readers see only the newest committed attempt of each micro-batch, so a replayed
-or restarted micro-batch replaces exactly its own output for readers without deleting
-files, and ordinals depend only on records committed by earlier micro-batches.
+Every micro-batch writes one partition of each output, and its commit record last. A
+replay of a committed micro-batch changes nothing; one that failed half-way is written
+anew, and readers never see what the failed attempt left.
+
+What the next micro-batch needs - its first ordinal, the largest request id, and which
+partitions belong to the epoch still open - is kept between micro-batches and read from
+the commit records only at a start, so the cost of serving does not grow with the history.
 """
 
 from __future__ import annotations
 
 import math
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions import java_hash, with_ids
 from encore.operators import ratings as rating_ops
-from encore.operators.merge import merge_plays
+from encore.operators.merge import merge_plays, sum_plays
 from encore.operators.model import FactorModel, train_factor_model
 from encore.operators.commits import CommitLog, new_attempt, read_committed, write_attempt
 from encore.operators.ordinal import with_position
 from encore.operators.recommend import recommend_unheard
 from encore.operators.snapshots import SnapshotStore
 from encore.operators.store import CellStore
+from encore.operators.topk import Catalog, prepare_catalog
 from encore.sources.requests import REQUEST_EVENT_SCHEMA, distinct_requests, parse_requests
+from encore.sources.tables import written
 from encore.sources.text import rating_line
 
 SERVED, UNKNOWN, REPEAT, REJECTED, LOGGED = "served", "unknown", "repeat", "rejected", "logged"
+LOG_SCHEMA = ("request_id bigint, received_at timestamp, ordinal bigint, status string, user_name string, user_id int, "
+              "artist_name string, artist_id int, line string, epoch bigint, batch_id bigint, stream_batch bigint")
+RECOMMENDATION_SCHEMA = ("request_id bigint, epoch bigint, batch_id bigint, user_name string, rank int, artist_id int, "
+                         "artist_name string, score double, stream_batch bigint")
+VERSION_SCHEMA = ("version bigint, epoch bigint, merged_plays bigint, total_plays bigint, n_users bigint, "
+                  "n_artists bigint, committed_at timestamp")
 PRIOR_UNIT = -1  # the commit unit of cells written before the stream started
 
 
@@ -86,12 +97,27 @@ def request_stream(spark: SparkSession, folder: str, file_glob: str | None = Non
 
 @dataclass
 class ModelVersion:
-    """What one epoch serves with: the plays (with ids), the factor model and the artist dictionary."""
+    """What one epoch serves with: the plays (with ids), the factor model and the artist dictionary.
+
+    What serving looks up again and again is prepared at its first use and kept as long as the version.
+    """
 
     plays: DataFrame
     model: FactorModel
     dictionary: DataFrame
 
+    @cached_property
+    def history(self) -> DataFrame:
+        return written(rating_ops.play_history(self.plays), "history")
+
+    @cached_property
+    def names(self) -> DataFrame:
+        return written(self.dictionary, "names")
+
+    @cached_property
+    def catalog(self) -> Catalog:
+        return prepare_catalog(self.model.item_factors)
+
     @classmethod
     def from_plays(cls, plays: DataFrame, model: FactorModel) -> "ModelVersion":
         """A version over `user_name, artist_name, plays` rows; ids and dictionary are derived."""
@@ -124,6 +150,16 @@ def line_request_stream(spark: SparkSession, folder: str | None = None, host: st
                         arrival.alias("_arrival"))
 
 
+@dataclass
+class Progress:
+    """The state between micro-batches; `parts` has the log folders of the epoch still open, or of later ones."""
+
+    last_unit: int = PRIOR_UNIT
+    next_ordinal: int = 0
+    max_request_id: int | None = None
+    parts: list[tuple[int, str]] = field(default_factory=list)  # (last epoch in the folder, folder)
+
+
 class RequestServer:
     """The `foreachBatch` handler of the request stream, with its state under `root`."""
 
@@ -138,6 +174,8 @@ class RequestServer:
         self.versions = SnapshotStore(os.path.join(root, "versions"))
         self._loaded: dict[int, ModelVersion] = {}
         self._base_commit: int | None = None
+        self._progress: Progress | None = None
+        self._published: set[int] | None = None
 
     # -- setup ---------------------------------------------------------------------------
 
@@ -166,10 +204,35 @@ class RequestServer:
             self._base_commit = 0 if row is None or row.cell_commit_base is None else int(row.cell_commit_base)
         return self._base_commit
 
-    def _publish(self, version: int, plays: DataFrame, model: FactorModel) -> None:
-        plays = plays.select("user_name", "user_id", "artist_name", "artist_id", "plays")
+    def progress(self, spark: SparkSession) -> Progress:
+        """Where the stream stands, from the commit records at the first call."""
+        if self._progress is None:
+            self._progress = Progress()
+            records = self.commits.records(spark)
+            done = None if records is None else records.where(F.col("unit") > PRIOR_UNIT)
+            if done is not None and not done.isEmpty():
+                newest = done.agg(F.max("unit").alias("unit"), F.max(F.col("first_ordinal") + F.col("n")).alias("next"),
+                                  F.max("max_request_id").alias("max_id")).first()
+                first_open = newest.next // self.settings.requests_per_epoch
+                parts = done.where(F.col("last_epoch") >= first_open).select("last_epoch", "unit", "attempt").collect()
+                self._progress = Progress(newest.unit, newest.next, newest.max_id,
+                                          [(r.last_epoch, self._log_part(r.unit, r.attempt)) for r in parts])
+        return self._progress
+
+    def _log_part(self, unit: int, attempt: str) -> str:
+        return os.path.join(self.log_path, f"unit={unit}", f"attempt={attempt}")
+
+    def _versions_published(self, spark: SparkSession) -> set[int]:
+        if self._published is None:
+            self._published = set(self.versions.committed(spark))
+        return self._published
+
+    def _publish(self, epoch: int, merged: DataFrame, model: FactorModel, merged_plays: int) -> None:
+        plays = merged.select("user_name", "user_id", "artist_name", "artist_id", "plays")
         tables = {"plays": plays, "dictionary": rating_ops.artist_dictionary(plays)}
-        self.versions.publish(tables, version=version, models={"model": model})
+        self.versions.publish(tables, version=epoch + 1, models={"model": model}, epoch=epoch, merged_plays=merged_plays,
+                              total_plays=plays.agg(F.sum("plays")).first()[0], n_users=model.user_factors.count(),
+                              n_artists=model.item_factors.count())
 
     def _version(self, spark: SparkSession, version: int) -> ModelVersion | None:
         """Version 0 is the stored input; later versions come from the snapshot store."""
@@ -189,12 +252,12 @@ class RequestServer:
     def process(self, batch: DataFrame, stream_batch: int) -> None:
         spark = batch.sparkSession
         s = self.settings
-        attempt = new_attempt()
-        records = self.commits.records(spark)
-        earlier = None if records is None else records.where(F.col("unit") < stream_batch)
-        offset = 0 if earlier is None else int(earlier.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
-        log = self._committed_log(spark)
-        prior_log = None if log is None else log.where(F.col("stream_batch") < stream_batch)
+        state = self.progress(spark)
+        if stream_batch <= state.last_unit:
+            return
+        attempt, offset = new_attempt(), state.next_ordinal
+        started = [path for last_epoch, path in state.parts if last_epoch >= offset // s.requests_per_epoch]
+        prior_log = spark.read.parquet(*started) if started and offset % s.requests_per_epoch else None
 
         if "_arrival" in batch.columns:
             # Lines without ids are numbered after every committed request, in arrival order: file
@@ -203,15 +266,11 @@ class RequestServer:
             numbered = with_position(batch, ["_arrival", "_line"], "_pos").drop("_line")
             batch = numbered.withColumn("request_id", F.lit(offset) + F.col("_pos") - 1).drop("_pos", "_arrival")
         requests = parse_requests(distinct_requests(batch.select("request_id", "received_at", "line")))
-        if prior_log is not None:
-            # Only logged ids at or above the batch's smallest id can be copies; the bound skips older files.
-            lowest = batch.agg(F.min("request_id")).first()[0]
-            if lowest is not None:
-                logged = prior_log.where(F.col("request_id") >= F.lit(lowest)).select("request_id")
-                requests = requests.join(logged, "request_id", "left_anti")
-            # Repeats are decided within an epoch, so earlier epochs' partitions are never read.
-            first_epoch = (offset // s.batch_size) // s.batches_per_epoch
-            prior_log = prior_log.where(F.col("epoch") >= F.lit(first_epoch))
+        lowest = batch.agg(F.min("request_id")).first()[0]
+        if lowest is not None and state.max_request_id is not None and lowest <= state.max_request_id:
+            # Copies of earlier requests are possible only in a batch that goes back in request ids.
+            logged = self.log(spark).where(F.col("request_id") >= F.lit(lowest)).select("request_id")
+            requests = requests.join(logged, "request_id", "left_anti")
         requests = with_position(requests, ["request_id"], "pos")
         n_new = requests.count()
         if n_new == 0:
@@ -224,22 +283,22 @@ class RequestServer:
                     .withColumn("artist_id", java_hash("artist_name"))
                     .drop("pos"))
         total = offset + n_new
-        epochs = sorted(int(r.epoch) for r in requests.select("epoch").distinct().collect())
+        first_epoch, last_epoch = offset // s.requests_per_epoch, (total - 1) // s.requests_per_epoch
         unit = (stream_batch, attempt)
+        parts = [*state.parts, (last_epoch, self._log_part(*unit))]
 
         if s.refresh:
-            for epoch in epochs:
-                self._ensure_version(spark, epoch, unit)
+            for epoch in range(first_epoch, last_epoch + 1):
                 self._serve(spark, requests.where(F.col("epoch") == epoch), prior_log, unit, epoch)
                 if total >= (epoch + 1) * s.requests_per_epoch:
-                    self._refresh(spark, epoch, unit)
+                    self._refresh(spark, epoch, [path for last, path in parts if last >= epoch])
         else:
             self._serve(spark, requests, prior_log, unit, 0)
-        self.commits.commit(spark, stream_batch, attempt, first_ordinal=offset, n=n_new)
-
-    def _committed_log(self, spark: SparkSession, pending: tuple[int, str] | None = None) -> DataFrame | None:
-        log = read_committed(spark, self.log_path, self.commits, pending)
-        return None if log is None else log.withColumnRenamed("unit", "stream_batch")
+        newest = requests.agg(F.max("request_id")).first()[0]
+        max_id = newest if state.max_request_id is None else max(newest, state.max_request_id)
+        self.commits.commit(spark, stream_batch, attempt, first_ordinal=offset, n=n_new, last_epoch=last_epoch, max_request_id=max_id)
+        open_epoch = total // s.requests_per_epoch
+        self._progress = Progress(stream_batch, total, max_id, [part for part in parts if part[0] >= open_epoch])
 
     def _statuses(self, requests: DataFrame, prior_log: DataFrame | None, known: DataFrame | None) -> DataFrame:
         valid = F.col("valid")
@@ -275,15 +334,14 @@ class RequestServer:
             served = statuses.where(F.col("status") == SERVED).select("request_id", "ordinal", "epoch", "batch_id",
                                                                       "user_name", "user_id")
             users = served.select("user_name", "user_id").distinct()
-            history = current.plays.select("user_id", "artist_id").distinct()
-            lists = recommend_unheard(users, current.model.user_factors, current.model.item_factors, history,
-                                      current.dictionary, s.k)
+            lists = recommend_unheard(users, current.model.user_factors, current.catalog, current.history,
+                                      current.names, s.k)
             recs = served.join(lists.drop("user_id"), "user_name").withColumn(
                 "stream_batch", F.lit(stream_batch).cast("bigint")).persist()
             write_attempt(recs.select("request_id", "epoch", "batch_id", "user_name", "rank", "artist_id",
                                       "artist_name", "score"), self.recs_path, stream_batch, attempt)
             base = self._cell_base(spark)
-            cells = recs.where(F.col("artist_name").isNotNull()).select(
+            cells = recs.select(
                 "user_name", "artist_name", "score", "epoch", "batch_id",
                 (F.col("ordinal") * (s.k + 1) + F.col("rank")).alias("seq"),
                 (F.lit(base) + F.col("stream_batch")).alias("commit"))
@@ -293,45 +351,48 @@ class RequestServer:
         line = F.when(F.col("valid"), rating_line(F.lit("1")))
         rows = statuses.select("request_id", "received_at", "ordinal", "status", "user_name", "user_id",
                                "artist_name", "artist_id", line.alias("line"), "epoch", "batch_id")
-        write_attempt(rows.repartition("epoch", "batch_id"), self.log_path, stream_batch, attempt,
-                      partition_by=["epoch", "batch_id"])
+        write_attempt(rows, self.log_path, stream_batch, attempt)
         statuses.unpersist()
 
-    def _ensure_version(self, spark: SparkSession, epoch: int, unit: tuple[int, str]) -> None:
-        if epoch == 0 or epoch in self._loaded or epoch in self.versions.committed(spark):
+    def _refresh(self, spark: SparkSession, epoch: int, parts: list[str]) -> None:
+        """Merge epoch `epoch`'s valid requests, rerate, retrain and publish version epoch + 1, once."""
+        if epoch + 1 in self._versions_published(spark):
             return
-        self._ensure_version(spark, epoch - 1, unit)
-        self._refresh(spark, epoch - 1, unit)
-
-    def _refresh(self, spark: SparkSession, epoch: int, unit: tuple[int, str]) -> None:
-        """Merge epoch `epoch`'s valid requests, rerate, retrain and publish version epoch + 1."""
-        plays = self._version(spark, epoch).plays
-        log = self._committed_log(spark, pending=unit)
-        log = log.where((F.col("epoch") == epoch) & (F.col("status") != REJECTED))
+        log = spark.read.parquet(*parts).where((F.col("epoch") == epoch) & (F.col("status") != REJECTED))
         logged = log.select("user_name", "artist_name", F.lit(1).cast("bigint").alias("plays"))
-        merged = merge_plays(plays.select("user_name", "artist_name", "plays"), logged).persist()
+        plays = self._version(spark, epoch).plays.select("user_name", "artist_name", "plays")
+        merged = written(merge_plays(plays, logged), "merged_plays")
         model = train_factor_model(rating_ops.rating_triples(rating_ops.scale_ratings(merged)))
-        self._publish(epoch + 1, merged, model)
-        merged.unpersist()
-        self._loaded.pop(epoch + 1, None)
-        self._version(spark, epoch + 1)
+        self._publish(epoch, merged, model, logged.count())
+        self._versions_published(spark).add(epoch + 1)
 
     # -- results -------------------------------------------------------------------------
 
     def log(self, spark: SparkSession) -> DataFrame:
-        return self._committed_log(spark)
+        """Every committed request once; no rows before the first one."""
+        log = read_committed(spark, self.log_path, self.commits)
+        if log is None:
+            return spark.createDataFrame([], LOG_SCHEMA)
+        return log.withColumnRenamed("unit", "stream_batch")
 
     def recommendations(self, spark: SparkSession) -> DataFrame:
         recs = read_committed(spark, self.recs_path, self.commits)
-        if recs is None:
-            schema = ("request_id bigint, epoch bigint, batch_id bigint, user_name string, rank int, artist_id int, "
-                      "artist_name string, score double")
-            return spark.createDataFrame([], schema)
-        return recs.withColumnRenamed("unit", "stream_batch")
+        return spark.createDataFrame([], RECOMMENDATION_SCHEMA) if recs is None else recs.withColumnRenamed("unit", "stream_batch")
 
     def latest_plays(self, spark: SparkSession) -> DataFrame:
+        """The plays of the newest version, one row per listener and artist."""
         latest = self.versions.latest(spark)
-        return self.base.plays if latest is None else self.versions.read(latest, "plays", spark)
+        if latest is None:
+            return sum_plays(self.base.plays)
+        return self.versions.read(latest, "plays", spark)
+
+    def published(self, spark: SparkSession) -> DataFrame:
+        """One row per published version, with what was merged and trained."""
+        records = self.versions.commits.records(spark)
+        if records is None:
+            return spark.createDataFrame([], VERSION_SCHEMA)
+        return records.select(F.col("unit").alias("version"), *[F.col(name).cast("bigint").alias(name) for name in (
+            "epoch", "merged_plays", "total_plays", "n_users", "n_artists")], "committed_at")
 
 
 def run_until_caught_up(stream: DataFrame, server: RequestServer, checkpoint: str):

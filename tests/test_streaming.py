@@ -120,10 +120,11 @@ def test_restart_and_replay_leave_one_copy(spark, model_version, tmp_dir):
     after = log_rows(restarted, spark)
     assert after[:len(first_part)] == first_part and len(after) == 120
 
-    # Replaying micro-batch 0 rewrites only its own output.
+    # Replaying a committed micro-batch changes nothing, also for a plain reader of the files.
     batch0 = spark.read.parquet(os.path.join(folder, "requests-000.parquet"))
     restarted.process(batch0, 0)
     assert log_rows(restarted, spark) == after
+    assert spark.read.parquet(restarted.log_path).count() == len(after)
     cells_before = restarted.cells.current(spark).count()
     assert cells_before > 0
 
