@@ -9,7 +9,9 @@ repeated lines and repeated (user, artist) pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions import TAB, field, int32, jtrim, split_fields
@@ -48,6 +50,20 @@ def ingest_plays(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     return parsed.where("valid").select("line_id", "user_name", "artist_name", "plays")
 
 
+def load_play_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Plays and rejected lines from a text file of tab-separated lines, or from a folder of them.
+
+    Plays have `file, user_name, artist_name, plays`, rejects `file, line`. A line ends at a line feed alone. `file` is the
+    folder's partition value of that name if it has one, else the path below `path`. Raw and prepared files load alike.
+    """
+    text = spark.read.option("lineSep", "\n").text(path)
+    source = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    name = F.col("file") if "file" in text.columns else F.element_at(F.split(source, F.lit(re.escape(path.rstrip("/")) + "/?")), -1)
+    parsed = parse_play_lines(text.select(name.alias("file"), F.col("value").alias("line")))
+    return (parsed.where("valid").select("file", "user_name", "artist_name", "plays"),
+            parsed.where(~F.col("valid")).select("file", "line"))
+
+
 def play_line_rejects(lines: DataFrame) -> DataFrame:
     """The play lines that fail to parse: `line_id, file, line`."""
     return parse_play_lines(lines).where(~F.col("valid")).select("line_id", "file", "line")
