@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions import TAB, field, int32, jtrim, split_fields
@@ -54,11 +54,16 @@ def load_play_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     """Plays and rejected lines from a text file of tab-separated lines, or from a folder of them.
 
     Plays have `file, user_name, artist_name, plays`, rejects `file, line`. A line ends at a line feed alone. `file` is the
-    folder's partition value of that name if it has one, else the path below `path`. Raw and prepared files load alike.
+    path below `path`, or the value of a `file=...` folder on the way, as a partitioned write leaves it. Raw and
+    prepared files load alike, at any depth.
     """
-    text = spark.read.option("lineSep", "\n").text(path)
-    source = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    name = F.col("file") if "file" in text.columns else F.element_at(F.split(source, F.lit(re.escape(path.rstrip("/")) + "/?")), -1)
+    def decoded(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    below = F.element_at(F.split(decoded(F.col("_metadata.file_path")), re.escape(path.rstrip("/")) + "/?"), -1)
+    folder = F.regexp_extract(below, "(?:^|/)file=([^/]+)/", 1)
+    name = F.when(folder != "", decoded(folder)).otherwise(below)
     parsed = parse_play_lines(text.select(name.alias("file"), F.col("value").alias("line")))
     return (parsed.where("valid").select("file", "user_name", "artist_name", "plays"),
             parsed.where(~F.col("valid")).select("file", "line"))

@@ -67,13 +67,37 @@ def test_als_recommend_laws(spark, sf0001):
         assert not any((ids[user], a) in played for a in g.artist_id)
 
 
-def test_compare_and_final_evaluation(spark, sf0001):
-    rows = models.compare_models(spark, sf0001).orderBy("model_index").collect()
-    assert [(r.model_index, r.rank, r.max_iter, r.reg_param) for r in rows] == [
-        (0, 10, 10, 0.01), (1, 10, 10, 0.1), (2, 5, 10, 0.1)]
-    assert all(r.n_scored >= 0 for r in rows)
-    final = models.evaluate_final(spark, sf0001, choice=0).first()
-    assert final.model_index == 0 and final.n_scored >= 0
+def test_model_errors_are_those_of_the_fitted_factors(spark, sf0001):
+    from encore.operators.model import CANDIDATE_SETTINGS, train_factor_model
+    from encore.plans.splits import split_ratings
+
+    rated = split_ratings(spark, sf0001).where("rating is not null").toPandas()
+    train = spark.createDataFrame(rated[rated.split == "train"][["user_id", "artist_id", "rating"]])
+    compared = models.compare_models(spark, sf0001).orderBy("model_index").collect()
+    final = models.evaluate_final(spark, sf0001, choice=1).first()
+    for row, (rank, iters, reg) in zip(compared, CANDIDATE_SETTINGS, strict=True):
+        assert (row.rank, row.max_iter, row.reg_param) == (rank, iters, reg)
+        factors = train_factor_model(train, rank, iters, reg).factors().collect()
+        vectors = {(f.kind, f.id): np.array(f.features, np.float64) for f in factors}
+
+        def errors(split, vectors=vectors):
+            return [(r.rating - vectors["user", r.user_id] @ vectors["artist", r.artist_id]) ** 2
+                    for r in rated[rated.split == split].itertuples()
+                    if ("user", r.user_id) in vectors and ("artist", r.artist_id) in vectors]
+
+        found = errors("validation")
+        assert row.n_scored == len(found) > 0 and row.val_mse == pytest.approx(np.mean(found), rel=0.02)
+        if row.model_index == 1:
+            assert final.n_scored == len(errors("test")) > 0 and final.test_mse == pytest.approx(np.mean(errors("test")), rel=0.02)
+
+
+def test_training_leaves_the_callers_cache_alone(spark, sf0001):
+    from encore.operators.model import train_factor_model
+
+    triples = ratings.rating_triples(spark, sf0001).persist()
+    train_factor_model(triples, max_iter=1)
+    assert triples.storageLevel.useMemory
+    triples.unpersist()
 
 
 def test_model_roundtrip_is_exact(spark, sf0001):

@@ -228,3 +228,29 @@ def test_plain_request_lines_are_numbered_in_arrival_order(spark, model_version,
     run_until_caught_up(line_request_stream(spark, folder), server, os.path.join(tmp_dir, "ckpt"))
     got = {r[0]: (r[1], r[3]) for r in log_rows(server, spark)}
     assert got == expected_statuses(lines, 10, 20, known)
+
+
+def test_an_empty_stream_and_one_below_an_epoch(spark, model_version, tmp_dir):
+    version, _ = model_version
+    settings = ServeSettings(batch_size=100, threshold=5, refresh=True)
+    server = RequestServer(os.path.join(tmp_dir, "state"), settings, version)
+    server.initialize()
+    server.process(spark.createDataFrame([], REQUEST_EVENTS), 0)
+    assert server.log(spark).count() == 0 and server.recommendations(spark).count() == 0
+    assert dict(server.log(spark).dtypes)["epoch"] == dict(server.log(spark).dtypes)["batch_id"] == "bigint"
+    server.process(spark.createDataFrame(request_rows(request_lines(30)), REQUEST_EVENTS), 1)
+    assert dict(server.log(spark).dtypes)["epoch"] == "bigint" and server.published(spark).count() == 0
+    plays = server.latest_plays(spark)
+    assert plays.count() == plays.select("user_name", "artist_name").distinct().count() == 8 * 4 + len(ARTISTS)
+
+
+def test_a_late_micro_batch_reads_only_the_open_epoch(spark, model_version, tmp_dir):
+    version, _ = model_version
+    server = RequestServer(os.path.join(tmp_dir, "state"), ServeSettings(batch_size=10, threshold=10, recommend=False), version)
+    server.initialize()
+    requests = request_rows(request_lines(75, seed=2))
+    for unit in range(5):
+        server.process(spark.createDataFrame(requests[unit * 15:(unit + 1) * 15], REQUEST_EVENTS), unit)
+    assert len(server.progress(spark).parts) == 1
+    fresh = RequestServer(server.root, server.settings, version).progress(spark)
+    assert fresh == server.progress(spark) and fresh.next_ordinal == 75

@@ -72,3 +72,13 @@ def test_scores_equal_left_to_right_dot_product(spark):
               .join(a.select(F.col("id").alias("artist_id"), F.col("features").alias("af")), "artist_id"))
     from encore.functions import dot
     assert joined.where(F.col("score") != dot("uf", "af")).count() == 0
+
+
+def test_equal_listener_rows_keep_a_list_each_on_both_paths(spark, monkeypatch):
+    from encore.operators import topk
+
+    monkeypatch.setattr(topk, "USER_BLOCK_ROWS", 2)
+    _, _, u, a = make(spark, n_users=3)
+    twice = u.unionAll(u.where("user_id = 1"))
+    small, large = rows(top_k_items(twice, a, 5)), rows(top_k_items(twice, a, 5, max_broadcast_bytes=900))
+    assert len(small) == 20 and small == large
