@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.work_tables import let, materialise, text_key
+from encore.llm.work_tables import broadcast_if_small, let, materialise, text_key
 
 SPAN = 10
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -117,7 +117,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     by_text = (reduce(DataFrame.union, found).select("key", "item_id", covered.alias("covered")).groupBy("key")
                .agg(F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("n_hit"),
                     F.collect_set("item_id").alias("item_ids")))
-    return (rows.join(by_text.withColumnRenamed("key", "_key"), "_key", "left").drop("_key")
+    by_text = materialise(by_text.withColumnRenamed("key", "_key"), "benchmark_hits")
+    return (rows.join(broadcast_if_small(by_text), "_key", "left").drop("_key")
             .withColumns({"n_hit": F.coalesce("n_hit", F.lit(0)).cast("bigint"),
                           "item_ids": F.sort_array(F.coalesce("item_ids", F.array().cast("array<string>"))),
                           "contaminated": F.col("n_hit").isNotNull()}))
