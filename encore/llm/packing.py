@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from encore.llm.token_ids import token_ids
 from encore.llm.word_arrays import text_slices, whole_groups
-from encore.llm.work_tables import materialise
 from encore.session import ship_package
+from encore.sources.tables import written
 
 BLOCK_TOKENS = 1_000_000
 
@@ -78,10 +78,10 @@ def near_equal_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
     windows = max(1, -(-int(sizes.sum()) // capacity))
     while True:
         window = differencing(sizes, windows)
-        over = int((np.bincount(window, sizes, windows) > capacity).sum())
-        if not over:
+        fullest = int(np.bincount(window, sizes, windows).max())
+        if fullest <= capacity:
             return window
-        windows = min(len(sizes), windows + max(1, over // 4))
+        windows = min(len(sizes), max(windows + 1, windows * fullest // capacity))
 
 
 def _pack(capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -112,7 +112,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
     """
     ship_package(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    pieces = materialise(docs.select("doc_id", "text").mapInArrow(
+    pieces = written(docs.select("doc_id", "text").mapInArrow(
         _pieces(tokenizer, capacity, end_id, with_ids),
         f"doc_id {id_type}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, ids binary")
         .withColumn("piece", F.monotonically_increasing_id()), "pieces")
