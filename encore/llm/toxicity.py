@@ -4,7 +4,7 @@ Few texts are ever confirmed as toxic, and what nobody labelled is a mixture. Po
 clean examples: given the share of toxic texts (the class prior), the risk on clean text is the risk on unlabelled text
 less the toxic part of it. That difference is kept from going below zero, where it would only reward overfitting.
 
-The classifier is a logistic model of the distinct words of a text, trained in numpy on a bounded sample and sent
+The classifier is a logistic model of the distinct words and word beginnings of a text, trained in numpy on a bounded sample and sent
 to the tasks, which score every whole text.
 """
 
@@ -23,7 +23,9 @@ from encore.session import ship_package
 
 MAX_TOXIC, MAX_UNLABELLED = 1_500, 4_000  # texts the classifier is trained on
 TRAINING_CHARS = 50_000  # of each of them; scoring reads whole texts
-MIN_TEXTS, MIN_DEVIATION = 5, 6.0  # a known word stands in this many texts, and in toxic ones oftener than by chance
+MIN_TEXTS, MIN_DEVIATION = 5, 5.0  # a known word stands in this many texts, and in toxic ones oftener than by chance
+MIN_CHANCE = 0.5  # and by the class prior, this share of the texts with the word is toxic
+BEGINNINGS = (6, 8)  # bytes of a word that count by themselves
 EPOCHS, RATE, SHRINK = 300, 0.05, 1e-4
 
 
@@ -35,10 +37,19 @@ def _separators() -> np.ndarray:
 
 
 def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct word hashes of each text, A-Z as a-z, and where each text's begin."""
+    """Sorted distinct hashes of each text's words and word beginnings, A-Z as a-z, and where each text's begin.
+
+    The first 6 and 8 bytes of longer words stand for their inflected forms.
+    """
     data, offsets = utf8(texts)
     starts, ends, first = words(data, offsets, _separators())
-    hashes = span_hashes(byte_codes()[data], starts, ends)
+    codes = byte_codes()[data]
+    whole = span_hashes(codes, starts, ends)
+    parts = [whole]
+    for size in BEGINNINGS:
+        cut = np.minimum(starts + size, ends)
+        parts.append(np.where(cut < ends, span_hashes(codes, starts, cut) + np.uint64(size), whole))
+    hashes, first = np.stack(parts, 1).ravel(), first * len(parts)
     for a, b in zip(first[:-1], first[1:], strict=True):
         hashes[a:b].sort()
     fresh = np.ones(len(hashes), bool)
@@ -66,8 +77,12 @@ class WordModel:
         return 1 / (1 + np.exp(-np.clip(np.diff(total) + self.bias, -30, 30)))
 
 
-def telling_words(toxic: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.ndarray:
-    """Sorted hashes of the words whose share of toxic texts is `MIN_DEVIATION` standard errors from that of the others."""
+def telling_words(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> np.ndarray:
+    """Sorted hashes of the words that tell toxic texts.
+
+    Their share of toxic texts is `MIN_DEVIATION` standard errors above that of unlabelled ones, and by the prior at least
+    `MIN_CHANCE` of the texts with the word are toxic: a word that is merely common in them says little.
+    """
     none = np.zeros(0, np.uint64)
     known, place = np.unique(np.concatenate([none, *toxic, *unlabelled]), return_inverse=True)
     from_toxic = np.arange(len(place)) < sum(map(len, toxic))
@@ -75,7 +90,8 @@ def telling_words(toxic: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.n
     n, m = max(1, len(toxic)), max(1, len(unlabelled))
     share = (one + other) / (n + m)
     error = np.sqrt(share * (1 - share) * (1 / n + 1 / m)) + 1e-9
-    return known[(one + other >= MIN_TEXTS) & (np.abs(one / n - other / m) >= MIN_DEVIATION * error)]
+    likely = prior * one / n >= MIN_CHANCE * other / m
+    return known[(one + other >= MIN_TEXTS) & (one / n - other / m >= MIN_DEVIATION * error) & likely]
 
 
 def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> WordModel:
@@ -85,7 +101,7 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -
     """
     texts = [*toxic, *unlabelled]
     flat = np.concatenate([np.zeros(0, np.uint64), *texts])
-    known = telling_words(toxic, unlabelled)
+    known = telling_words(toxic, unlabelled, prior)
     base = float(np.log(prior / (1 - prior)))
     if not toxic or not unlabelled or not len(known):
         return WordModel(known[:0], np.zeros(0), base)
