@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from encore.llm import decontaminate, near_dedup, packing, quality_rules, secret_scan
 from encore.llm.queries import tokenizer_definition
-from encore.llm.work_tables import materialise
-from encore.sources.tables import read_table
+from encore.sources.tables import read_table, written
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,5 +53,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder; each stage is written before the next one reads it."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, data_dir), name)
+        docs = written(stage(spark, docs, data_dir), name)
     return docs

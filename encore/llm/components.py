@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.work_tables import materialise
+from encore.sources.tables import written
+
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -17,10 +18,10 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     work and a lost executor repeats one round at most. Nodes that are null or without links are left out.
     """
     high, low = F.greatest(a, b).cast("bigint"), F.least(a, b).cast("bigint")
-    edges = materialise(links.where(F.col(a) != F.col(b)).select(high.alias("a"), low.alias("b")).distinct(), "links")
+    edges = written(links.where(F.col(a) != F.col(b)).select(high.alias("a"), low.alias("b")).distinct(), "links")
     seen = None
     while (now := _fingerprint(edges)) != seen:
-        edges, seen = materialise(_small_star(_large_star(edges)), "links"), now
+        edges, seen = written(_small_star(_large_star(edges)), "links"), now
     nodes = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.union(edges.select("b", "b").distinct())
 

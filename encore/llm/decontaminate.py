@@ -17,7 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.work_tables import broadcast_if_small, let, materialise, text_key
+from encore.llm.work_tables import broadcast_if_small, let, text_key
+from encore.sources.tables import written
 
 SPAN = 10
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -86,7 +87,7 @@ def _exploded(rows: DataFrame, keep: str, span: int) -> DataFrame:
 
 def _hits(texts: DataFrame, items: DataFrame, span: int) -> DataFrame:
     """Windows of the texts that also stand in an item: key, item_id, span, starts."""
-    tests = materialise(_exploded(items, "item_id", span).select("item_id", "hash", _windows("grams", span).alias("tested")), "fingerprints")
+    tests = written(_exploded(items, "item_id", span).select("item_id", "hash", _windows("grams", span).alias("tested")), "fingerprints")
     shared = _exploded(texts, "key", span).join(tests, "hash")
     starts = F.filter(F.transform(_windows("grams", span), lambda w, i: F.when(F.array_contains("tested", w), F.col("at") + i)),
                       lambda start: start.isNotNull())
@@ -102,7 +103,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     items have no words. Items that share an id count once, and items with a null id have hits but no entry in
     `item_ids`. Other columns pass through, except input columns named as the new ones.
     """
-    items = materialise(benchmark.select(F.col(item_id).cast("string").alias("item_id"), words_of(F.col(item_text)).alias("words"))
+    items = written(benchmark.select(F.col(item_id).cast("string").alias("item_id"), words_of(F.col(item_text)).alias("words"))
                         .where(F.size("words") > 0), "items")
     lengths = [r.n for r in items.select(F.least(F.size("words"), F.lit(SPAN)).alias("n")).distinct().collect()]
     texts = docs.select(text_key(F.col(text)).alias("key"), words_of(F.col(text)).alias("words"))
@@ -117,7 +118,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     by_text = (reduce(DataFrame.union, found).select("key", "item_id", covered.alias("covered")).groupBy("key")
                .agg(F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("n_hit"),
                     F.collect_set("item_id").alias("item_ids")))
-    by_text = materialise(by_text.withColumnRenamed("key", "_key"), "benchmark_hits")
+    by_text = written(by_text.withColumnRenamed("key", "_key"), "benchmark_hits")
     return (rows.join(broadcast_if_small(by_text), "_key", "left").drop("_key")
             .withColumns({"n_hit": F.coalesce("n_hit", F.lit(0)).cast("bigint"),
                           "item_ids": F.sort_array(F.coalesce("item_ids", F.array().cast("array<string>"))),

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
 from encore.llm.word_arrays import mixed, shingle_sets, text_slices, whole_groups
-from encore.llm.work_tables import broadcast_if_small, deal_pairs, materialise, text_key
+from encore.llm.work_tables import broadcast_if_small, deal_pairs, text_key
 from encore.session import ship_package
+from encore.sources.tables import written
 
 CHUNKS, CHUNK = 8, 5
 VALUES = CHUNKS * CHUNK
@@ -190,7 +191,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
     first = (rows.where("component is not null").groupBy("component", "doc_id", "key").agg(F.count("*").alias("n"))
              .groupBy("component").agg(F.min_by(F.struct("doc_id", "key", "n"), order).alias("first")).select("first.*"))
-    first = materialise(first.select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), "n"), "first_documents")
+    first = written(first.select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), "n"), "first_documents")
     keyed = docs.withColumn("_own_key", text_key(F.col("text")))
 
     def chosen(which: DataFrame) -> DataFrame:
@@ -208,12 +209,12 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     ship_package(docs.sparkSession)
     texts = docs.select("doc_id", "text", text_key(F.col("text")).alias("key"))
     id_type, pair = docs.schema["doc_id"].dataType.simpleString(), "struct<k1:bigint,k2:bigint>"
-    rows = materialise(texts.mapInArrow(_sketch(words), f"doc_id {id_type}, key {pair}, n_shingles bigint, set1 bigint, "
+    rows = written(texts.mapInArrow(_sketch(words), f"doc_id {id_type}, key {pair}, n_shingles bigint, set1 bigint, "
                                                         "set2 bigint, signature binary"), "sketches")
-    classes = materialise(
+    classes = written(
         rows.where("n_shingles > 0").groupBy("set1", "set2").agg(F.min(F.struct("key", "n_shingles", "signature")).alias("one"))
         .select(F.monotonically_increasing_id().alias("node"), "set1", "set2", "one.*"), "classes")
-    members = materialise(_families(classes), "families")
+    members = written(_families(classes), "families")
     groups = connected_components(_confirmed(texts, members, words, percent))
     of_class = classes.join(groups, "node", "left").select("set1", "set2", F.coalesce("component", "node").alias("component"))
     return rows.join(of_class, ["set1", "set2"], "left").select("doc_id", "key", "n_shingles", "component")
@@ -222,7 +223,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def _families(classes: DataFrame) -> DataFrame:
     """Classes that may have near-duplicates, with the family that holds all their candidates."""
     keyed = classes.select("node", "signature").mapInArrow(_buckets, "key bigint, node bigint, signature binary")
-    large = materialise(keyed.groupBy("key").count().where(F.col("count") > BUCKET_BLOCK), "large_buckets")
+    large = written(keyed.groupBy("key").count().where(F.col("count") > BUCKET_BLOCK), "large_buckets")
     dealt = deal_pairs(keyed.join(broadcast_if_small(large), "key", "left"), "key", "node",
                   F.ceil(F.coalesce("count", F.lit(1)) / BUCKET_BLOCK))
     found = (dealt.select("task", "node", "signature").repartition("task").sortWithinPartitions("task")
@@ -236,7 +237,7 @@ def _confirmed(texts: DataFrame, members: DataFrame, words: int, percent: int) -
     blocks = members.groupBy("family").agg(F.greatest(
         F.ceil(F.count("*") / FAMILY_BLOCK), F.ceil(F.sum("n_shingles") / FAMILY_SHINGLES)).alias("blocks"))
     sized = members.join(blocks, "family").select("node", "family", "key", "blocks")
-    one_each = (texts.select("key", "text").join(broadcast_if_small(materialise(sized, "sized_families")), "key")
+    one_each = (texts.select("key", "text").join(broadcast_if_small(written(sized, "sized_families")), "key")
                 .groupBy("node", "family", "blocks").agg(F.first("text").alias("text")))
     return (deal_pairs(one_each, "family", "node", F.col("blocks")).select("task", "node", "text")
             .repartition("task").sortWithinPartitions("task").mapInArrow(_true_links(words, percent), "a bigint, b bigint"))

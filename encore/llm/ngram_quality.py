@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.word_arrays import text_slices
-from encore.llm.work_tables import materialise
 from encore.session import ship_package
+from encore.sources.tables import written
 
 ORDER, BITS = 4, 5
 SYMBOLS = 1 << BITS
@@ -79,10 +79,10 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
 
 def probabilities(spark: SparkSession, counts: DataFrame) -> DataFrame:
     """The interpolated probability of every possible n-gram given its first characters: gram and p."""
-    levels = [materialise(counts, "ngram_counts")]
+    levels = [written(counts, "ngram_counts")]
     for order in range(ORDER - 1, 0, -1):
         shorter = F.col("gram") % (1 << BITS * order)
-        levels.append(materialise(levels[-1].groupBy(shorter.alias("gram")).agg(F.count("*").alias("n")), "ngram_counts"))
+        levels.append(written(levels[-1].groupBy(shorter.alias("gram")).agg(F.count("*").alias("n")), "ngram_counts"))
     p = spark.range(SYMBOLS).select(F.col("id").alias("gram"), F.lit(1 / SYMBOLS).alias("p"))
     for order, level in enumerate(reversed(levels), 1):
         p = _interpolated(spark, order, level, p)
@@ -137,7 +137,7 @@ def rate_perplexity(docs: DataFrame, trusted: Column, quantile: float = QUANTILE
     Perplexity is per character, with short texts drawn towards the usual value. Texts that are null or empty have none
     and are not kept. Without any trusted text every other document is kept.
     """
-    rows = materialise(perplexities(docs, trusted), "perplexities")
+    rows = written(perplexities(docs, trusted), "perplexities")
     known = rows.where("trusted and n_chars > 0")
     usual = known.groupBy("lang").agg((F.sum("bits") / F.sum("n_chars")).alias("usual"))
     overall = known.agg(F.sum("bits") / F.sum("n_chars")).first()[0]

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import decontaminate, language_id, near_dedup, ngram_quality, packing, quality_rules, secret_scan, sharding, substring_dedup, toxicity
-from encore.llm.work_tables import broadcast_if_small, materialise
-from encore.sources.tables import read_table
+from encore.llm.work_tables import broadcast_if_small
+from encore.sources.tables import read_table, written
 
 
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the documents that read like those labelled as good, by perplexity within their language."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    good = materialise(labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct(), "good_documents")
+    good = written(labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct(), "good_documents")
     return ngram_quality.rate_perplexity(docs.join(broadcast_if_small(good), "doc_id", "left"), F.col("good"))
 
 

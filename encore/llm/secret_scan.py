@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from encore.llm.word_arrays import text_slices
-from encore.llm.work_tables import materialise
 from encore.session import ship_package
+from encore.sources.tables import written
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -92,7 +92,7 @@ def find_secrets(docs: DataFrame, text: str = "text", repository: str = "doc_id"
                       F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("_owner"))
     carried = [*keep, "_repository", "_owner"]
     schema = StructType([own.schema[c] for c in carried]).add("_spans", DataType.fromDDL(_SPANS))
-    rows = materialise(own.mapInArrow(_scan(carried), schema).withColumn("_row", F.monotonically_increasing_id()), "secrets")
+    rows = written(own.mapInArrow(_scan(carried), schema).withColumn("_row", F.monotonically_increasing_id()), "secrets")
     each = rows.where(F.size("_spans") > 0).select("_row", "_repository", "_owner", F.inline("_spans"))
     counts = (each.select("value", "_repository", "_owner").distinct().groupBy("value")
               .agg(F.count_distinct("_repository").alias("n_repositories"), F.count_distinct("_owner").alias("n_owners")))

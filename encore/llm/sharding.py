@@ -13,7 +13,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.llm.work_tables import materialise
+from encore.sources.tables import written
+
 
 SLOTS = 4096
 CELL_ROWS = 50_000
@@ -134,7 +135,7 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> tuple[DataFrame, SlotMa
     `size` counts UTF-8 bytes and one more; null texts count as empty. Rows equal in both doc_id and text stay together.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    slim = materialise(docs.select(
+    slim = written(docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", size_of(text).alias("size"),
         F.crc32(text).alias("text_crc32"), text_hash(text).alias("text_hash")), "shard_sizes")
     slots = balanced_map(slim, first_map(shards))

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from encore.llm.suffix_sort import common_prefix, common_prefixes
 from encore.llm.word_arrays import mixed, span_hashes, text_slices, utf8, whole_groups
-from encore.llm.work_tables import broadcast_if_small, deal_pairs, materialise, text_key
+from encore.llm.work_tables import broadcast_if_small, deal_pairs, text_key
 from encore.session import ship_package
+from encore.sources.tables import written
 
 LENGTH, GRAM = 200, 32
 BLOCK = 1_000  # contexts of one hash that a task compares with as many others
@@ -134,14 +135,14 @@ def repeated_runs(docs: DataFrame, text: str = "text") -> DataFrame:
     """The maximal runs of bytes to remove from each text that has any: key (see `text_key`) and runs of start and end."""
     ship_package(docs.sparkSession)
     texts = docs.where(F.octet_length(text) >= LENGTH).select(text_key(F.col(text)).alias("key"), F.col(text).alias("text"))
-    copied = materialise(texts.groupBy("key").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("size"))
+    copied = written(texts.groupBy("key").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("size"))
                          .where("n > 1"), "copied_texts")
     flagged = texts.join(broadcast_if_small(copied.select("key", "n")), "key", "left")
     once = flagged.where("n is null").select("key", "text").union(
         flagged.where("n is not null").groupBy("key").agg(F.first("text").alias("text")))
-    members = materialise(_members(once), "contexts")
+    members = written(_members(once), "contexts")
     contexts = (members.groupBy("gram", "digest").agg(F.count("*").alias("n"), F.first("before").alias("before"), F.first("context").alias("context")))
-    contexts = materialise(contexts, "distinct_contexts")
+    contexts = written(contexts, "distinct_contexts")
     many = contexts.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
     dealt = deal_pairs(contexts.join(many, "gram"), "gram", "digest", F.ceil(F.col("kinds") / BLOCK))
     compared = (dealt.select("task", "gram", "digest", "before", "context").repartition("task").sortWithinPartitions("task")
@@ -158,7 +159,7 @@ def repeated_runs(docs: DataFrame, text: str = "text") -> DataFrame:
 def _members(texts: DataFrame) -> DataFrame:
     """Every anchor whose hash stands elsewhere too, with the bytes of all strings that it stands for."""
     places = texts.mapInArrow(_find_anchors, f"{_KEY}, gram bigint, place bigint, first bigint, last bigint")
-    shared = materialise(places.groupBy("gram").count().where("count > 1").select("gram"), "shared_anchors")
+    shared = written(places.groupBy("gram").count().where("count > 1").select("gram"), "shared_anchors")
     by_text = places.join(shared, "gram").groupBy("key").agg(F.collect_list(F.struct("gram", "place", "first", "last")).alias("anchors"))
     cut = texts.join(by_text, "key").mapInArrow(_cut_contexts, f"{_KEY}, gram bigint, place bigint, before bigint, context binary")
     return cut.withColumn("digest", F.xxhash64("gram", "before", "context"))
@@ -187,7 +188,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     are binary, because a run may begin or end inside a character. A null text is empty. Rows of equal text are copies
     of each other, also if they share a doc_id.
     """
-    runs = materialise(repeated_runs(docs), "repeated_runs")
+    runs = written(repeated_runs(docs), "repeated_runs")
     rows = docs.select("doc_id", "text", text_key(F.col("text")).alias("key")).join(broadcast_if_small(runs), "key", "left")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return rows.select("doc_id", "text", "runs").mapInArrow(

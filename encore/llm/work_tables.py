@@ -1,4 +1,4 @@
-"""Small helpers shared by the corpus jobs: intermediate tables, row-local names, text identity."""
+"""Small helpers shared by the corpus jobs: size-checked broadcasts, dealt groups, row-local names, text identity."""
 
 from __future__ import annotations
 
@@ -7,19 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.session import new_work_dir
-
-
-def materialise(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` to a fresh folder on shared storage and read it back.
-
-    Cuts the lineage, so that later steps reread the files instead of repeating the work, also after an
-    executor is lost. The optimizer sees the real size of the written table and broadcasts it only when small.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def broadcast_if_small(table: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """Mark a written table of narrow rows for broadcast if it has at most `max_rows`; a larger one is shuffled."""
