@@ -87,7 +87,8 @@ def _exploded(rows: DataFrame, keep: str, span: int) -> DataFrame:
 
 def _hits(texts: DataFrame, items: DataFrame, span: int) -> DataFrame:
     """Windows of the texts that also stand in an item: key, item_id, span, starts."""
-    tests = written(_exploded(items, "item_id", span).select("item_id", "hash", _windows("grams", span).alias("tested")), "fingerprints")
+    tests = written(_exploded(items, "item_id", span).select(
+        "item_id", "hash", _windows("grams", span).alias("tested")), "fingerprints")
     shared = _exploded(texts, "key", span).join(tests, "hash")
     starts = F.filter(F.transform(_windows("grams", span), lambda w, i: F.when(F.array_contains("tested", w), F.col("at") + i)),
                       lambda start: start.isNotNull())
@@ -110,7 +111,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     found = [_hits(texts, items.where((F.size("words") == n) if n < SPAN else (F.size("words") >= n)), n)
              for n in sorted(lengths)]
     rows = docs.drop("n_words", "n_hit", "item_ids", "contaminated").withColumns({
-        "_key": text_key(F.col(text)), "n_words": F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(_WORD)).cast("bigint")})
+        "_key": text_key(F.col(text)),
+        "n_words": F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(_WORD)).cast("bigint")})
     if not found:
         return rows.drop("_key").withColumns({
             "n_hit": F.lit(0).cast("bigint"), "item_ids": F.array().cast("array<string>"), "contaminated": F.lit(False)})

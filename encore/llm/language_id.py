@@ -144,7 +144,8 @@ def language_samples(labelled: DataFrame) -> tuple[tuple[str, bytes], ...]:
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    chosen = usable.select("lang", "doc_id", F.row_number().over(order).alias("n")).where(F.col("n") <= SAMPLE_TEXTS).drop("n").distinct()
+    ranked = usable.select("lang", "doc_id", F.row_number().over(order).alias("n"))
+    chosen = ranked.where(F.col("n") <= SAMPLE_TEXTS).drop("n").distinct()
     rows = (usable.select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
             .join(F.broadcast(chosen), ["lang", "doc_id"]).groupBy("lang", "doc_id").agg(F.min("text").alias("text")).collect())
     texts: dict[str, list[bytes]] = {}

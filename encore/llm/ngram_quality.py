@@ -93,14 +93,18 @@ def _interpolated(spark: SparkSession, order: int, level: DataFrame, lower: Data
     """Discount the counts of one order and give what is left to the order below."""
     one, two, three, four = level.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()
     ratio = one / (one + 2 * two) if one and two else 0.5
-    discounts = [min(max(k - (k + 1) * ratio * b / a, 0.05), k - 0.05) if a and b else 0.5 for k, a, b in ((1, one, two), (2, two, three), (3, three, four))]
+    discounts = [min(max(k - (k + 1) * ratio * b / a, 0.05), k - 0.05) if a and b else 0.5
+                 for k, a, b in ((1, one, two), (2, two, three), (3, three, four))]
     taken = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
-    discounted = level.select("gram", F.shiftright("gram", BITS).alias("context"), (F.col("n") - taken).alias("kept"), taken.alias("taken"), "n")
+    discounted = level.select("gram", F.shiftright("gram", BITS).alias("context"), "n",
+                              (F.col("n") - taken).alias("kept"), taken.alias("taken"))
     contexts = discounted.groupBy("context").agg(F.sum("n").alias("total"), F.sum("taken").alias("free"))
     every = spark.range(1 << BITS * order).select(
-        F.col("id").alias("gram"), F.shiftright("id", BITS).alias("context"), (F.col("id") % (1 << BITS * max(1, order - 1))).alias("shorter"))
+        F.col("id").alias("gram"), F.shiftright("id", BITS).alias("context"),
+        (F.col("id") % (1 << BITS * max(1, order - 1))).alias("shorter"))
     below = lower.select(F.col("gram").alias("shorter"), F.col("p").alias("below"))
-    joined = every.join(discounted.select("gram", "kept"), "gram", "left").join(contexts, "context", "left").join(below, "shorter")
+    joined = (every.join(discounted.select("gram", "kept"), "gram", "left").join(contexts, "context", "left")
+              .join(below, "shorter"))
     own = (F.coalesce("kept", F.lit(0.0)) + F.col("free") * F.col("below")) / F.col("total")
     return joined.select("gram", F.coalesce(own, "below").alias("p"))
 
@@ -111,8 +115,9 @@ def _bits(table: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             codes, size = ngrams([t or "" for t in part.column("text").to_pylist()])
             total = np.concatenate([[0], np.cumsum(table[codes], dtype=np.float64)])
             ends = np.cumsum(size)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("lang"), part.column("trusted"), pa.array(size),
-                                              pa.array(total[ends] - total[ends - size])], ["doc_id", "lang", "trusted", "n_chars", "bits"])
+            names = ["doc_id", "lang", "trusted"]
+            yield pa.RecordBatch.from_arrays([*map(part.column, names), pa.array(size), pa.array(total[ends] - total[ends - size])],
+                                             [*names, "n_chars", "bits"])
 
     return measure
 
@@ -141,7 +146,8 @@ def rate_perplexity(docs: DataFrame, trusted: Column, quantile: float = QUANTILE
     known = rows.where("trusted and n_chars > 0")
     usual = known.groupBy("lang").agg((F.sum("bits") / F.sum("n_chars")).alias("usual"))
     overall = known.agg(F.sum("bits") / F.sum("n_chars")).first()[0]
-    smooth = (F.col("bits") + PRIOR_CHARS * F.coalesce("usual", F.lit(overall).cast("double"), F.lit(0.0))) / (F.col("n_chars") + PRIOR_CHARS)
+    expected = F.coalesce("usual", F.lit(overall).cast("double"), F.lit(0.0))
+    smooth = (F.col("bits") + PRIOR_CHARS * expected) / (F.col("n_chars") + PRIOR_CHARS)
     scored = rows.join(usual, "lang", "left").withColumn("perplexity", F.when(F.col("n_chars") > 0, F.pow(F.lit(2.0), smooth)))
     limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)) * slack
     known = scored.where("trusted and n_chars > 0")

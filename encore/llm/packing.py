@@ -26,7 +26,8 @@ from encore.sources.tables import written
 BLOCK_TOKENS = 1_000_000
 
 
-def _pieces(definition: str, capacity: int, end_id: int, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _pieces(definition: str, capacity: int, end_id: int,
+            with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,7 +45,8 @@ def _pieces(definition: str, capacity: int, end_id: int, with_ids: bool) -> Call
                     crc.append(zlib.crc32(piece))
                     kept.append(piece if with_ids else None)
             longs = [pa.array(x, pa.int64()) for x in (start, length, crc, total)]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(rows, pa.int32())), *longs, pa.array(kept, pa.binary())],
+            doc_ids = part.column("doc_id").take(pa.array(rows, pa.int32()))
+            yield pa.RecordBatch.from_arrays([doc_ids, *longs, pa.array(kept, pa.binary())],
                                              ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
 
     return cut
@@ -119,9 +121,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
     full = F.col("length") == capacity
     loose = pieces.where(~full)
     blocks = max(1, round((loose.agg(F.sum("length")).first()[0] or 0) / BLOCK_TOKENS))
-    dealt = loose.withColumn("block", F.pmod(F.xxhash64("piece"), F.lit(blocks)).cast("bigint")).repartition("block").sortWithinPartitions("block", "piece")
+    dealt = (loose.withColumn("block", F.pmod(F.xxhash64("piece"), F.lit(blocks)).cast("bigint"))
+             .repartition("block").sortWithinPartitions("block", "piece"))
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids", "sequence_id", "offset"]
-    packed = dealt.select(*columns[:6], "block").mapInArrow(_pack(capacity), ", ".join(
-        f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema if f.name != "piece") + ", sequence_id bigint, offset bigint")
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema if f.name != "piece")
+    packed = dealt.select(*columns[:6], "block").mapInArrow(_pack(capacity), f"{kept}, sequence_id bigint, offset bigint")
     whole = pieces.where(full).withColumns({"sequence_id": 2 * F.col("piece") + 1, "offset": F.lit(0).cast("bigint")})
     return packed.select(columns).union(whole.select(columns))

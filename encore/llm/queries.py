@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontaminate, language_id, near_dedup, ngram_quality, packing, quality_rules, secret_scan, sharding, substring_dedup, toxicity
+from encore.llm import (decontaminate, language_id, near_dedup, ngram_quality, packing, quality_rules, secret_scan, sharding,
+                        substring_dedup, toxicity)
 from encore.llm.work_tables import broadcast_if_small
 from encore.sources.tables import read_table, written
 

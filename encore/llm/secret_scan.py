@@ -88,7 +88,8 @@ def find_secrets(docs: DataFrame, text: str = "text", repository: str = "doc_id"
     `owned`. A null text has no spans; rows without a repository or an owner count as one repository or owner.
     """
     ship_package(docs.sparkSession)
-    own = docs.select(*keep, F.col(text).alias("_text"), F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("_repository"),
+    own = docs.select(*keep, F.col(text).alias("_text"),
+                      F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("_repository"),
                       F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("_owner"))
     carried = [*keep, "_repository", "_owner"]
     schema = StructType([own.schema[c] for c in carried]).add("_spans", DataType.fromDDL(_SPANS))

@@ -118,7 +118,8 @@ def with_place(rows: DataFrame, row: str) -> DataFrame:
     cells = F.lit(max(1, -(-rows.count() // CELL_ROWS)))
     celled = rows.withColumn("_cell", F.pmod(F.xxhash64(row), cells))
     before = Window.partitionBy("shard").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = celled.groupBy("shard", "_cell").count().select("shard", "_cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    offsets = celled.groupBy("shard", "_cell").count().select(
+        "shard", "_cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
     place = F.row_number().over(Window.partitionBy("shard", "_cell").orderBy(row)) - 1
     return (celled.withColumn("_place", place).join(offsets, ["shard", "_cell"])
             .withColumn("place", F.col("_before") + F.col("_place")).drop("_cell", "_place", "_before"))

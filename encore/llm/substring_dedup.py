@@ -19,7 +19,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.suffix_sort import common_prefix, common_prefixes
@@ -131,6 +131,10 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(runs, kind)], ["key", "runs"])
 
 
+def _stretch(start: Column, end: Column) -> Column:
+    return F.struct(start.cast("bigint").alias("start"), end.cast("bigint").alias("end")).alias("found")
+
+
 def repeated_runs(docs: DataFrame, text: str = "text") -> DataFrame:
     """The maximal runs of bytes to remove from each text that has any: key (see `text_key`) and runs of start and end."""
     ship_package(docs.sparkSession)
@@ -141,8 +145,8 @@ def repeated_runs(docs: DataFrame, text: str = "text") -> DataFrame:
     once = flagged.where("n is null").select("key", "text").union(
         flagged.where("n is not null").groupBy("key").agg(F.first("text").alias("text")))
     members = written(_members(once), "contexts")
-    contexts = (members.groupBy("gram", "digest").agg(F.count("*").alias("n"), F.first("before").alias("before"), F.first("context").alias("context")))
-    contexts = written(contexts, "distinct_contexts")
+    contexts = written(members.groupBy("gram", "digest").agg(
+        F.count("*").alias("n"), F.first("before").alias("before"), F.first("context").alias("context")), "distinct_contexts")
     many = contexts.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
     dealt = deal_pairs(contexts.join(many, "gram"), "gram", "digest", F.ceil(F.col("kinds") / BLOCK))
     compared = (dealt.select("task", "gram", "digest", "before", "context").repartition("task").sortWithinPartitions("task")
@@ -150,8 +154,8 @@ def repeated_runs(docs: DataFrame, text: str = "text") -> DataFrame:
     equal = contexts.where("n > 1").select("gram", "digest", F.col("before").cast("bigint").alias("left"),
                                            (F.octet_length("context") - F.col("before")).alias("right"))
     found = (members.select("key", "gram", "digest", "place").join(compared.union(equal), ["gram", "digest"])
-             .select("key", F.struct((F.col("place") - F.col("left")).alias("start"), (F.col("place") + F.col("right")).alias("end")).alias("found")))
-    whole = copied.select("key", F.struct(F.lit(0).cast("bigint").alias("start"), F.col("size").cast("bigint").alias("end")).alias("found"))
+             .select("key", _stretch(F.col("place") - F.col("left"), F.col("place") + F.col("right"))))
+    whole = copied.select("key", _stretch(F.lit(0), F.col("size")))
     return found.union(whole).groupBy("key").agg(F.collect_set("found").alias("found")).mapInArrow(
         _merge, f"{_KEY}, runs array<struct<start:bigint,end:bigint>>")
 
@@ -160,15 +164,18 @@ def _members(texts: DataFrame) -> DataFrame:
     """Every anchor whose hash stands elsewhere too, with the bytes of all strings that it stands for."""
     places = texts.mapInArrow(_find_anchors, f"{_KEY}, gram bigint, place bigint, first bigint, last bigint")
     shared = written(places.groupBy("gram").count().where("count > 1").select("gram"), "shared_anchors")
-    by_text = places.join(shared, "gram").groupBy("key").agg(F.collect_list(F.struct("gram", "place", "first", "last")).alias("anchors"))
-    cut = texts.join(by_text, "key").mapInArrow(_cut_contexts, f"{_KEY}, gram bigint, place bigint, before bigint, context binary")
+    by_text = places.join(shared, "gram").groupBy("key").agg(
+        F.collect_list(F.struct("gram", "place", "first", "last")).alias("anchors"))
+    cut = texts.join(by_text, "key").mapInArrow(
+        _cut_contexts, f"{_KEY}, gram bigint, place bigint, before bigint, context binary")
     return cut.withColumn("digest", F.xxhash64("gram", "before", "context"))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches, "text"):
         kept, removed = [], []
-        for text, runs in zip(part.column("text").cast(pa.large_binary()).to_pylist(), part.column("runs").to_pylist(), strict=True):
+        texts = part.column("text").cast(pa.large_binary()).to_pylist()
+        for text, runs in zip(texts, part.column("runs").to_pylist(), strict=True):
             text, at, pieces = text or b"", 0, []
             for run in runs or []:
                 pieces.append(text[at:run["start"]])
@@ -178,7 +185,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, gone, spans, digests = zip(*removed, strict=True)
         yield pa.RecordBatch.from_arrays(
             [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(gone, pa.int64()), pa.array(spans, pa.int64()),
-             pa.array(digests), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+             pa.array(digests), pa.array(kept, pa.binary())],
+            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

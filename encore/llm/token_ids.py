@@ -93,12 +93,14 @@ class TokenIds:
         joined = "".join(lowered)
         points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         starts, ends = split_words(points)
-        hashes, first, word = np.unique(span_hashes(points.astype(np.uint64) + np.uint64(1), starts, ends), return_index=True, return_inverse=True)
+        spelled = span_hashes(points.astype(np.uint64) + np.uint64(1), starts, ends)
+        hashes, first, word = np.unique(spelled, return_index=True, return_inverse=True)
         keys = hashes.tolist()
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         new = [i for i, key in enumerate(keys) if key not in self.known]
-        fresh = self._encode_words([joined[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)])
+        spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
+        fresh = self._encode_words([joined[a:b] for a, b in spans])
         self.known.update(zip([keys[i] for i in new], fresh, strict=True))
         found = [self.known[key] for key in keys]
         size = np.array([len(ids) for ids in found], np.int64)

@@ -4,8 +4,8 @@ Few texts are ever confirmed as toxic, and what nobody labelled is a mixture. Po
 clean examples: given the share of toxic texts (the class prior), the risk on clean text is the risk on unlabelled text
 less the toxic part of it. That difference is kept from going below zero, where it would only reward overfitting.
 
-The classifier is a logistic model of the distinct words and word beginnings of a text, trained in numpy on a bounded sample and sent
-to the tasks, which score every whole text.
+The classifier is a logistic model of the distinct words and word beginnings of a text, trained in numpy on a bounded
+sample and sent to the tasks, which score every whole text.
 """
 
 from __future__ import annotations
@@ -95,7 +95,9 @@ def telling_words(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior:
 
 
 def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> WordModel:
-    """Minimise the non-negative risk: prior * risk(toxic as toxic) + max(0, risk(unlabelled as clean) - prior * risk(toxic as clean)).
+    """Minimise the non-negative risk.
+
+    It is prior * risk(toxic as toxic) + max(0, risk(unlabelled as clean) - prior * risk(toxic as clean)).
 
     Each text is an array of distinct word hashes. Where the difference is below zero, the step ascends it instead.
     """
