@@ -71,7 +71,8 @@ def fold_in(ratings: DataFrame, item_factors: DataFrame, reg_param: float = REG_
     y = [F.get("y", i) for i in range(rank)]
     sums = [F.sum(y[i] * y[j]) for i in range(rank) for j in range(i, rank)]
     systems = ratings.join(known, "artist_id").groupBy(F.col("user_id").alias("id")).agg(
-        F.count("*").alias("n"), F.array(*sums).alias("products"), F.array(*[F.sum(v * F.col("rating")) for v in y]).alias("target"),
+        F.count("*").alias("n"), F.array(*sums).alias("products"),
+        F.array(*[F.sum(v * F.col("rating")) for v in y]).alias("target"),
         F.max(F.abs("rating")).alias("largest")).where("largest > 0").drop("largest")
 
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -94,7 +95,8 @@ def recommend_new_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     new = plays.join(users.select(F.col("id").alias("user_id")), "user_id", "left_anti")
     ratings = rating_ops.rating_triples(rating_ops.scale_ratings(new))
     names = new.select("user_name", "user_id").distinct()
-    recs = recommend_unheard(names, fold_in(ratings, items), items, rating_ops.play_history(new), rating_ops.artist_dictionary(plays))
+    recs = recommend_unheard(names, fold_in(ratings, items), items, rating_ops.play_history(new),
+                             rating_ops.artist_dictionary(plays))
     return recs.select(_LIST_COLUMNS)
 
 
@@ -108,7 +110,8 @@ def similar_artists(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataF
     place = F.row_number().over(Window.partitionBy("artist_id").orderBy("rank"))
     names = written(rating_ops.artist_dictionary(stored_plays(spark, data_dir)), "names")
     other = names.select(F.col("artist_id").alias("similar_id"), F.col("artist_name").alias("similar_name"))
-    return (near.withColumn("rank", place).where(F.col("rank") <= k).join(names, "artist_id", "left").join(other, "similar_id", "left")
+    return (near.withColumn("rank", place).where(F.col("rank") <= k)
+            .join(names, "artist_id", "left").join(other, "similar_id", "left")
             .select("artist_id", "rank", "artist_name", "similar_id", "similar_name", F.col("score").alias("similarity")))
 
 
@@ -150,15 +153,21 @@ def unify_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
         "mbid", F.when(F.col("mbid").isNotNull(), F.struct(-F.col("count"), "mbid"))).alias("mbid")).where("mbid is not null")
     common = names.groupBy("mbid").agg(F.min_by("artist_name", F.struct(-F.col("n"), "artist_name")).alias("common"))
     spelling = written(names.join(common, "mbid").where("artist_name <> common").select("artist_name", "common"), "spellings")
-    unified = plays.join(spelling, "artist_name", "left").select("user_name", F.coalesce("common", "artist_name").alias("artist_name"), "plays")
+    unified = plays.join(spelling, "artist_name", "left").select(
+        "user_name", F.coalesce("common", "artist_name").alias("artist_name"), "plays")
     return unified.groupBy("user_name", "artist_name").agg(F.sum("plays").alias("plays"))
 
 
-UNIFY_SPELLINGS_SQL = (
-    f"WITH p AS (SELECT {q.jtrim('user_name')} AS user_name, {q.jtrim('artist_name')} AS artist_name, nullif(artist_mbid, '') AS mbid, plays "
-    "FROM play_counts WHERE artist_name IS NOT NULL AND plays IS NOT NULL), c AS (SELECT artist_name, mbid, count(*) AS n FROM p "
-    "WHERE mbid IS NOT NULL GROUP BY 1, 2), o AS (SELECT artist_name, mbid FROM (SELECT *, row_number() OVER (PARTITION BY artist_name "
-    "ORDER BY n DESC, mbid) AS r FROM c) WHERE r = 1), t AS (SELECT artist_name, count(*) AS n FROM p GROUP BY 1), u AS (SELECT mbid, "
-    "artist_name AS common FROM (SELECT o.mbid, o.artist_name, row_number() OVER (PARTITION BY o.mbid ORDER BY t.n DESC, o.artist_name) AS r "
-    "FROM o JOIN t USING (artist_name)) WHERE r = 1) SELECT p.user_name, coalesce(u.common, p.artist_name) AS artist_name, "
-    "sum(p.plays)::BIGINT AS plays FROM p LEFT JOIN o USING (artist_name) LEFT JOIN u ON u.mbid = o.mbid GROUP BY 1, 2")
+UNIFY_SPELLINGS_SQL = f"""
+WITH p AS (SELECT {q.jtrim('user_name')} AS user_name, {q.jtrim('artist_name')} AS artist_name,
+                  nullif(artist_mbid, '') AS mbid, plays
+           FROM play_counts WHERE artist_name IS NOT NULL AND plays IS NOT NULL),
+     c AS (SELECT artist_name, mbid, count(*) AS n FROM p WHERE mbid IS NOT NULL GROUP BY 1, 2),
+     o AS (SELECT artist_name, mbid FROM (
+               SELECT *, row_number() OVER (PARTITION BY artist_name ORDER BY n DESC, mbid) AS r FROM c) WHERE r = 1),
+     t AS (SELECT artist_name, count(*) AS n FROM p GROUP BY 1),
+     u AS (SELECT mbid, artist_name AS common FROM (
+               SELECT o.mbid, o.artist_name, row_number() OVER (PARTITION BY o.mbid ORDER BY t.n DESC, o.artist_name) AS r
+               FROM o JOIN t USING (artist_name)) WHERE r = 1)
+SELECT p.user_name, coalesce(u.common, p.artist_name) AS artist_name, sum(p.plays)::BIGINT AS plays
+FROM p LEFT JOIN o USING (artist_name) LEFT JOIN u ON u.mbid = o.mbid GROUP BY 1, 2"""

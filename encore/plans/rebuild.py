@@ -55,7 +55,8 @@ def merge_epochs(spark: SparkSession, data_dir: str, store: SnapshotStore | None
 
 
 MERGE_EPOCHS_SQL = (
-    f"SELECT user_name, {q.jhash('user_name')} AS user_id, artist_name, {q.jhash('artist_name')} AS artist_id, sum(plays)::BIGINT AS plays "
+    f"SELECT user_name, {q.jhash('user_name')} AS user_id, artist_name, {q.jhash('artist_name')} AS artist_id, "
+    "sum(plays)::BIGINT AS plays "
     f"FROM (SELECT user_name, artist_name, plays FROM ({q.clean_plays()}) UNION ALL SELECT user_name, artist_name, plays FROM "
     f"({q.logged_plays()})) GROUP BY user_name, artist_name")
 

@@ -86,11 +86,13 @@ def split_mse_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     err = (F.col("rating") - F.col("prediction"))
     errors = scored.groupBy("split").agg(F.count("*").alias("n_scored"), F.avg(err * err).alias("mse"))
     splits = spark.createDataFrame([(name,) for name in SPLITS], "split string")
-    return splits.join(errors, "split", "left").select("split", F.coalesce("n_scored", F.lit(0)).cast("bigint").alias("n_scored"), "mse")
+    return splits.join(errors, "split", "left").select(
+        "split", F.coalesce("n_scored", F.lit(0)).cast("bigint").alias("n_scored"), "mse")
 
 
 SPLIT_MSE_FIXED_SQL = (
-    "SELECT n.split, coalesce(e.n_scored, 0)::BIGINT AS n_scored, e.mse FROM (VALUES ('train'), ('validation'), ('test')) n(split) LEFT JOIN ("
+    "SELECT n.split, coalesce(e.n_scored, 0)::BIGINT AS n_scored, e.mse "
+    "FROM (VALUES ('train'), ('validation'), ('test')) n(split) LEFT JOIN ("
     f"SELECT r.split, count(*)::BIGINT AS n_scored, avg(pow(r.rating - {q.dot('u.features', 'a.features')}, 2)) AS mse "
     f"FROM ({_split_ratings_sql()}) r JOIN user_factors u ON u.id = r.user_id JOIN artist_factors a "
     f"ON a.id = r.artist_id WHERE r.rating IS NOT NULL GROUP BY r.split) e USING (split)")

@@ -296,7 +296,8 @@ class RequestServer:
             self._serve(spark, requests, prior_log, unit, 0)
         newest = requests.agg(F.max("request_id")).first()[0]
         max_id = newest if state.max_request_id is None else max(newest, state.max_request_id)
-        self.commits.commit(spark, stream_batch, attempt, first_ordinal=offset, n=n_new, last_epoch=last_epoch, max_request_id=max_id)
+        self.commits.commit(spark, stream_batch, attempt, first_ordinal=offset, n=n_new, last_epoch=last_epoch,
+                            max_request_id=max_id)
         open_epoch = total // s.requests_per_epoch
         self._progress = Progress(stream_batch, total, max_id, [part for part in parts if part[0] >= open_epoch])
 
@@ -377,7 +378,9 @@ class RequestServer:
 
     def recommendations(self, spark: SparkSession) -> DataFrame:
         recs = read_committed(spark, self.recs_path, self.commits)
-        return spark.createDataFrame([], RECOMMENDATION_SCHEMA) if recs is None else recs.withColumnRenamed("unit", "stream_batch")
+        if recs is None:
+            return spark.createDataFrame([], RECOMMENDATION_SCHEMA)
+        return recs.withColumnRenamed("unit", "stream_batch")
 
     def latest_plays(self, spark: SparkSession) -> DataFrame:
         """The plays of the newest version, one row per listener and artist."""

@@ -28,10 +28,3 @@ def sf001(data_root):
 @pytest.fixture()
 def tmp_dir():
     return tempfile.mkdtemp(prefix="encore-test-")
-
-
-def write_tables(spark, folder, tables):
-    """Write small test tables as `<folder>/<name>.parquet`, the layout the jobs read."""
-    for name, (rows, schema) in tables.items():
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
-    return folder

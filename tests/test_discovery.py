@@ -6,11 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import write_tables
 from encore.operators.snapshots import SnapshotStore
 from encore.plans import discovery, rebuild
 from encore.sources.plays import load_play_files
-from fixtures import java_hash
+from fixtures import java_hash, write_tables
 
 PLAYS = "user_name string, artist_mbid string, artist_name string, plays bigint"
 FACTORS = "id int, features array<float>"
