@@ -41,8 +41,8 @@ def kneser_ney(grams):
     return p
 
 
-def unpack(code):
-    return tuple(code >> q.BITS * k & q.SYMBOLS - 1 for k in range(q.ORDER - 1, -1, -1))
+def unpack(high, low):
+    return tuple(half >> q.BITS * k & (1 << q.BITS) - 1 for half in (high, low) for k in range(q.HALF - 1, -1, -1))
 
 
 @pytest.fixture()
@@ -52,17 +52,50 @@ def prose():
     return lambda n: " ".join(rng.choice(words) for _ in range(n))
 
 
-def test_probabilities_equal_the_textbook_recursion(spark, documents, prose):
+def test_probabilities_equal_the_textbook_recursion(spark, prose):
     texts = [prose(30) for _ in range(10)] + ["", None]
-    codes, size = q.ngrams([t or "" for t in texts])
+    others = ["The stone 石 reads #1", prose(5).upper(), "tea tea"]
+    high, low, size = q.ngrams([t or "" for t in texts])
     assert size.tolist() == [len(t or "") for t in texts]
-    p = kneser_ney([unpack(int(c)) for c in codes])
-    found = q.probabilities(spark, q.count_ngrams(documents(texts))).toArrow()
-    table = np.zeros(1 << q.BITS * q.ORDER)
-    table[found.column("gram").to_numpy()] = found.column("p").to_numpy()
-    assert np.allclose(table.reshape(-1, q.SYMBOLS).sum(1), 1)
-    for code in [*codes.tolist(), *random.Random(1).sample(range(len(table)), 300)]:
-        assert abs(table[code] - p(unpack(code))) < 1e-12
+    grams = [unpack(int(a), int(b)) for a, b in zip(high, low, strict=True)]
+    p = kneser_ney(grams)
+    contexts = random.Random(1).sample(sorted({g[:-1] for g in grams}), 30)
+    letters = {g[-1] for g in grams}
+    for context in contexts:
+        unseen = (q.SYMBOLS - len(letters)) * p((*context, 0))
+        assert abs(sum(p((*context, c)) for c in letters) + unseen - 1) < 1e-9
+    rows = [(t, True) for t in texts] + [(t, False) for t in others]
+    found = q.probabilities(q.count_ngrams(spark.createDataFrame(rows, "text string, learned boolean"))).collect()
+    more = [unpack(int(a), int(b)) for a, b in zip(*q.ngrams(others)[:2], strict=True)]
+    assert {unpack(r.high, r.low): r.n_all for r in found} == Counter(grams + more)
+    for r in found:
+        expected = p(unpack(r.high, r.low))
+        assert abs(r.p - expected) < 1e-12
+
+
+def test_ngrams_left_in_the_shards_count_like_shared_ones(spark, prose):
+    rows = [(i, prose(40), "en") for i in range(30)] + [(30, None, "en"), (None, "Tea 石", None), (None, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+
+    def bits(**options):
+        found = q.perplexities(docs, F.col("doc_id") < 20, **options).collect()
+        return sorted((r.doc_id is None, r.doc_id or 0, r.n_chars, r.bits) for r in found)
+
+    whole, parted = bits(), bits(shared=50)
+    assert [r[:3] for r in whole] == [r[:3] for r in parted] and len(whole) == len(rows)
+    assert np.allclose([r[3] for r in whole], [r[3] for r in parted], rtol=1e-5)
+
+
+def test_spelling_and_longer_contexts_count(spark, prose):
+    """Capitals inside words, and pieces of four characters in another order, are unlike the trusted text."""
+    rng = random.Random(3)
+    good = [prose(60) for _ in range(120)]
+    capitals = ["".join(c.upper() if i % 2 else c for i, c in enumerate(t)) for t in good[:10]]
+    pieces = [[t[i:i + 4] for i in range(0, len(t), 4)] for t in good[:10]]
+    mixed = ["".join(rng.sample(p, len(p))) for p in pieces]
+    docs = spark.createDataFrame(list(enumerate(good + capitals + mixed)), "doc_id int, text string").withColumn("lang", F.lit("en"))
+    kept = {r.doc_id for r in q.rate_perplexity(docs, F.col("doc_id") < 100).collect() if r.kept}
+    assert len(kept & set(range(120))) >= 117 and not kept & set(range(120, 140))
 
 
 def test_noise_is_dropped_and_prose_kept(spark, prose):
