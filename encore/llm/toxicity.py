@@ -22,7 +22,6 @@ from encore.llm.word_arrays import byte_codes, span_hashes, text_slices, utf8, w
 from encore.session import ship_package
 
 MAX_TOXIC, MAX_UNLABELLED = 1_500, 4_000  # texts the classifier is trained on
-TRAINING_CHARS = 50_000  # of each of them; scoring reads whole texts
 MIN_TEXTS, MIN_DEVIATION = 5, 5.0  # a known word stands in this many texts, and in toxic ones oftener than by chance
 MIN_CHANCE = 0.5  # and by the class prior, this share of the texts with the word is toxic
 BEGINNINGS = (6, 8)  # bytes of a word that count by themselves
@@ -140,7 +139,7 @@ def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def training_texts(docs: DataFrame, labels: DataFrame) -> tuple[list[np.ndarray], list[np.ndarray], float]:
-    """Distinct words of a bounded sample of confirmed toxic and of arbitrary texts, and the share of toxic labels.
+    """Distinct words of a bounded number of confirmed toxic and of arbitrary whole texts, and the share of toxic labels.
 
     Samples are chosen by a hash of doc_id. Arbitrary texts stay unlabelled, whatever `labels` says about them.
     """
@@ -150,8 +149,8 @@ def training_texts(docs: DataFrame, labels: DataFrame) -> tuple[list[np.ndarray]
     order = [F.xxhash64("doc_id"), "doc_id"]
     chosen = (known.where("toxic = 1").orderBy(*order).limit(MAX_TOXIC).select("doc_id", F.lit(True).alias("toxic"))
               .union(ids.orderBy(*order).limit(MAX_UNLABELLED).select("doc_id", F.lit(False))))
-    texts = docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(
-        F.min(F.substring("text", 1, TRAINING_CHARS)).alias("text")).orderBy("doc_id", "toxic")
+    texts = (docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+             .orderBy("doc_id", "toxic"))
     rows = texts.select("toxic", "text").mapInArrow(_word_rows, "toxic boolean, words binary").collect()
     sets = [(r.toxic, np.frombuffer(r.words, np.uint64)) for r in rows]
     return [s for toxic, s in sets if toxic], [s for toxic, s in sets if not toxic], min(0.5, max(0.001, prior or 0.0))

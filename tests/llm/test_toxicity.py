@@ -34,3 +34,12 @@ def test_without_labels_or_rows(documents, spark):
     docs = documents(["a b", None])
     assert [r.score < 0.3 for r in toxicity.score_toxicity(docs, labels, F.lit(True)).collect()] == [True, True]
     assert toxicity.score_toxicity(docs.limit(0), labels, F.lit(True)).count() == 0
+
+
+def test_words_late_in_long_texts_are_learned_from(spark):
+    docs = spark.createDataFrame([(1, "tea " * 20_000 + "grobian"), (2, "tea")], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id bigint, toxic int")
+    toxicity.ship_package(spark)
+    (toxic,), _, _ = toxicity.training_texts(docs, labels)
+    _, (alone,), _ = toxicity.training_texts(docs.where("doc_id = 2"), labels)
+    assert set(alone) < set(toxic)
