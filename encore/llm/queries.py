@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import (decontaminate, language_id, near_dedup, ngram_quality, packing, quality_rules, secret_scan, sharding,
-                        substring_dedup, toxicity)
+from encore.llm import (decontaminate, language_id, near_dedup, ngram_quality, packing, quality_rules, repeated_windows,
+                        secret_scan, sharding, substring_dedup, target_sampling, toxicity, vector_codes)
 from encore.llm.work_tables import broadcast_if_small
 from encore.sources.tables import read_table, written
 
@@ -101,3 +101,23 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its group of near-duplicates, and keep the one with the smallest id."""
     groups = near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
     return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
+def sample_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, favouring those whose words are like the benchmark's."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    rows = target_sampling.resample(docs, target, percent=25, min_words=20, seed=7)
+    return rows.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def encode_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every embedding in eight bytes, and report what each one and each label loses by it."""
+    codes, codebooks = vector_codes.compress(read_table(spark, data_dir, "embeddings"), parts=8, entries=16, rounds=6)
+    return codes.select("vec_id", "code", "error", "label_error",
+                        F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def remove_repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what is left of every document without the windows of 20 words that an earlier place has."""
+    rows = repeated_windows.remove_repeated_windows(read_table(spark, data_dir, "documents"))
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
