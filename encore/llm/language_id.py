@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from encore.llm.word_arrays import text_slices
 from encore.session import ship_package
 
-SAMPLE_TEXTS, SAMPLE_CHARS = 40, 1_000  # texts per language, and characters of each, that the automata are built from
+SAMPLE_TEXTS, SAMPLE_BYTES = 40, 40_000  # whole texts per language that its automaton is built from, and their size
+LONG_TEXT = 4_000  # bytes; longer texts are taken only where a language has too few others
 ROW = 512
 _PAD, _SPACE, _OTHER = 0, 1, 2
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def suffix_automaton(text: list[int]) -> list[dict[int, int]]:
@@ -122,7 +122,7 @@ def _predict(samples: tuple[tuple[str, bytes], ...]) -> Callable[[Iterator[pa.Re
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             texts = [t or "" for t in part.column("text").to_pylist()]
-            named = np.array([bool(samples and _LETTER.search(t)) for t in texts])
+            named = np.array([bool(samples) and any(map(str.isalpha, t)) for t in texts])
             best, score = np.full(len(texts), "und", object), np.zeros(len(texts))
             if named.any():
                 parser = _parser(samples)
@@ -140,13 +140,15 @@ def _predict(samples: tuple[tuple[str, bytes], ...]) -> Callable[[Iterator[pa.Re
 def language_samples(labelled: DataFrame) -> tuple[tuple[str, bytes], ...]:
     """Sample text per language from rows of (doc_id, text, lang) with a non-null lang.
 
-    At most `SAMPLE_TEXTS` texts of each language, chosen by a hash of doc_id, give up to `SAMPLE_CHARS` characters each.
+    Whole texts of each language in the order of a hash of doc_id, those above `LONG_TEXT` bytes last: at most
+    `SAMPLE_TEXTS`, and none after `SAMPLE_BYTES` bytes are reached.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    ranked = usable.select("lang", "doc_id", F.row_number().over(order).alias("n"))
-    chosen = ranked.where(F.col("n") <= SAMPLE_TEXTS).drop("n").distinct()
-    rows = (usable.select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    order = Window.partitionBy("lang").orderBy(F.col("size") > LONG_TEXT, F.xxhash64("doc_id"), "doc_id")
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("size", F.octet_length("text"))
+    ranked = usable.select("lang", "doc_id", "size", F.row_number().over(order).alias("n")).where(F.col("n") <= SAMPLE_TEXTS)
+    before = F.sum("size").over(Window.partitionBy("lang").orderBy("n").rowsBetween(Window.unboundedPreceding, -1))
+    chosen = ranked.withColumn("before", before).where(F.coalesce("before", F.lit(0)) < SAMPLE_BYTES).select("lang", "doc_id").distinct()
+    rows = (usable.select("lang", "doc_id", "text")
             .join(F.broadcast(chosen), ["lang", "doc_id"]).groupBy("lang", "doc_id").agg(F.min("text").alias("text")).collect())
     texts: dict[str, list[bytes]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.doc_id)):

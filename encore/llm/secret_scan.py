@@ -31,7 +31,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 RANDOM = re.compile(r"[A-Za-z0-9+_=]{20,}")
 BASE_KINDS = ("assign", "access", "hex")
 MAX_OWNERS = 2  # a value of more owners is an example
-MASK = "[SECRET]"
+MASK, EXAMPLE_MASK = "[SECRET]", "[EXAMPLE]"
 _SPANS = "array<struct<kind:string,start:bigint,end:bigint,value:bigint>>"
 _ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.int64())]))
 
@@ -108,25 +108,37 @@ def find_secrets(docs: DataFrame, text: str = "text", repository: str = "doc_id"
 
 
 def masked(text: str, spans: list[dict]) -> str:
-    """The text with each run of overlapping spans replaced by `MASK`; spans are sorted by start."""
+    """The text with each run of overlapping spans replaced; spans are sorted by start.
+
+    The mask is `MASK` where a span of the run looks live, and `EXAMPLE_MASK` where all are values that many owners have.
+    """
     parts, at = [], 0
     for span in spans:
         if span["start"] >= at:
-            parts += [text[at:span["start"]], MASK]
+            parts += [text[at:span["start"]], EXAMPLE_MASK]
+        if span["live"]:
+            parts[-1] = MASK
         at = max(at, span["end"])
     return "".join([*parts, text[at:]])
 
 
 def mask_secrets(docs: DataFrame, text: str = "text", repository: str = "doc_id", owner: str = "source") -> DataFrame:
-    """The documents with every secret span masked; all other columns and texts stay as they are."""
-    found = find_secrets(docs, text, repository, owner, tuple(docs.columns))
-    place = docs.columns.index(text)
+    """The documents with every secret span masked; all other columns and texts stay as they are.
+
+    Live-looking values and examples get different masks. The input may have any further columns.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), F.col(repository).alias("repository"),
+                       F.col(owner).alias("owner"))
+    found = find_secrets(rows, "text", "repository", "owner", ("row",))
+    columns, place = docs.columns, docs.columns.index(text)
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, text):
-            pairs = zip(part.column(text).to_pylist(), part.column("secrets").to_pylist(), strict=True)
-            texts = pa.array([masked(t, spans) for t, spans in pairs], part.schema.field(text).type)
-            yield part.drop_columns(["secrets"]).set_column(place, text, texts)
+        for part in text_slices(batches, "text"):
+            pairs = zip(part.column("text").to_pylist(), part.column("secrets").to_pylist(), strict=True)
+            values = part.column("row").flatten()
+            values[place] = pa.array([masked(t, spans) for t, spans in pairs], values[place].type)
+            yield pa.RecordBatch.from_arrays(values, columns)
 
     has = F.size("secrets") > 0
-    return found.where(~has).drop("secrets").union(found.where(has).mapInArrow(mask, docs.schema))
+    hit = found.where(has).select("row", F.col("row")[text].alias("text"), "secrets")
+    return found.where(~has).select("row.*").union(hit.mapInArrow(mask, docs.schema))

@@ -6,11 +6,27 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+BROADCAST_BYTES = 32 << 20
 
-def broadcast_if_small(table: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Mark a written table of narrow rows for broadcast if it has at most `max_rows`; a larger one is shuffled."""
-    return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
+
+def size_in_bytes(value: Column, kind: T.DataType) -> Column:
+    """About how much memory a value takes; elements of arrays must be of fixed size."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 16
+    if isinstance(kind, T.StructType):
+        return sum((size_in_bytes(value[f.name], f.dataType) for f in kind.fields), F.lit(8))
+    if isinstance(kind, T.ArrayType):
+        width = 8 * (1 + len(kind.elementType.fields)) if isinstance(kind.elementType, T.StructType) else 8
+        return F.greatest(F.size(value), F.lit(0)) * width + 16
+    return F.lit(8)
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a written table for broadcast if its rows take at most `max_bytes` in memory; a larger one is shuffled."""
+    row = sum((size_in_bytes(F.col(f"`{f.name}`"), f.dataType) for f in table.schema.fields), F.lit(16))
+    return F.broadcast(table) if (table.agg(F.sum(row.cast("bigint"))).first()[0] or 0) <= max_bytes else table
 
 
 def deal_pairs(rows: DataFrame, group: str, member: str, blocks: Column) -> DataFrame:

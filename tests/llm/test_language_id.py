@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from encore.llm.language_id import Parser, identify_languages, letters, suffix_automaton
+from encore.llm.language_id import Parser, identify_languages, language_samples, letters, suffix_automaton
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "ru"], "bb": ["str", "en", "ung", "ch"], "cc": ["ção", "ê", "lho", "um"]}
 
@@ -42,7 +42,7 @@ def test_phrases_equal_a_plain_greedy_parse():
 def test_held_out_texts_are_recognised(spark):
     rng = random.Random(8)
     rows = [(i, made_up(rng, name, 40), name) for i, name in enumerate(list(SYLLABLES) * 40)]
-    rows += [(200, None, "aa"), (201, "", "aa"), (202, "12 ?! _", "aa"), (203, "kato miru", None), (None, "kato miru", None)]
+    rows += [(200, None, "aa"), (201, "", "aa"), (202, "12 ?! _ ½ ² Ⅻ", "aa"), (203, "kato miru", None), (None, "kato miru", None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     got = {r.doc_id: r for r in identify_languages(docs, F.col("doc_id") % 4 != 2).collect()}
     held = [(got[i].lang_pred, name) for i, _, name in rows[:120] if i % 4 == 2]
@@ -51,3 +51,12 @@ def test_held_out_texts_are_recognised(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
     assert {r.lang_pred for r in identify_languages(docs, F.lit(False)).collect()} == {"und"}
     assert identify_languages(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_samples_are_whole_texts_and_long_ones_come_last(spark):
+    long = "ka " * 3_000 + "end"
+    rows = [(1, long, "aa"), (2, "kato", "aa"), (3, long, "bb")] + [(i, "miru " * 600, "cc") for i in range(4, 60)]
+    samples = dict(language_samples(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")))
+    assert samples["aa"] == letters("kato") + b" " + letters(long) or samples["aa"] == letters(long) + b" " + letters("kato")
+    assert samples["bb"] == letters(long)
+    assert 40_000 <= len(samples["cc"]) < 45_000

@@ -1,6 +1,6 @@
 import re
 
-from encore.llm.secret_scan import MASK, candidates, find_secrets, mask_secrets
+from encore.llm.secret_scan import EXAMPLE_MASK, MASK, candidates, find_secrets, mask_secrets
 
 # All credentials below are made up for these tests.
 KEY = "AKIA" + "B7" * 8
@@ -45,6 +45,12 @@ def test_masking_leaves_everything_else(documents):
     assert not any(secret in (r.text or "") for r in got.values() for secret in (KEY, DIGEST, RANDOM))
 
 
+def test_examples_that_many_owners_have_get_a_mask_of_their_own(spark):
+    rows = [(i, f"token={DIGEST}", f"owner{i}") for i in range(5)] + [(8, f"token={KEY}", "owner0")]
+    masked = {r.doc_id: r.text for r in mask_secrets(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert masked[0] == EXAMPLE_MASK and masked[8] == MASK
+
+
 def test_empty_table_and_repeated_rows(documents):
     docs = documents([(1, f"x {KEY}"), (1, f"x {KEY}"), (None, "y")])
     assert sorted(len(r.secrets) for r in find_secrets(docs).collect()) == [0, 1, 1]
