@@ -85,8 +85,8 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             raw = part.column("signature")
             keys = bucket_keys(np.frombuffer(b"".join(raw.to_pylist()), "<u2").reshape(-1, VALUES))
             rows = pa.array(np.repeat(np.arange(part.num_rows), VALUES))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), part.column("node").take(rows), raw.take(rows)],
-                                             ["key", "node", "signature"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), part.column("node").take(rows)],
+                                             ["key", "node"])
 
 
 def forest(nodes: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
@@ -191,15 +191,15 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
     first = (rows.where("component is not null").groupBy("component", "doc_id", "key").agg(F.count("*").alias("n"))
              .groupBy("component").agg(F.min_by(F.struct("doc_id", "key", "n"), order).alias("first")).select("first.*"))
-    first = written(first.select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), "n"), "first_documents")
-    keyed = docs.withColumn("_own_key", text_key(F.col("text")))
+    first = written(first.select(F.col("doc_id").alias("first_id"), F.col("key").alias("first_key"), "n"), "first_documents")
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id", text_key(F.col("text")).alias("key"))
 
     def chosen(which: DataFrame) -> DataFrame:
-        same = keyed["doc_id"].eqNullSafe(which["_id"]) & (keyed["_own_key"] == which["_key"])
+        same = keyed["doc_id"].eqNullSafe(which["first_id"]) & (keyed["key"] == which["first_key"])
         return keyed.join(broadcast_if_small(which), same)
 
-    single = chosen(first.where("n = 1")).select(docs.columns)
-    repeated = chosen(first.where("n > 1")).dropDuplicates(["_id", "_key"]).select(docs.columns)
+    single = chosen(first.where("n = 1")).select("row.*")
+    repeated = chosen(first.where("n > 1")).dropDuplicates(["first_id", "first_key"]).select("row.*")
     wordless = docs.where(~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^ \t-\r]"))
     return single.union(repeated).union(wordless)
 
@@ -222,12 +222,11 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _families(classes: DataFrame) -> DataFrame:
     """Classes that may have near-duplicates, with the family that holds all their candidates."""
-    keyed = classes.select("node", "signature").mapInArrow(_buckets, "key bigint, node bigint, signature binary")
-    large = written(keyed.groupBy("key").count().where(F.col("count") > BUCKET_BLOCK), "large_buckets")
-    dealt = deal_pairs(keyed.join(broadcast_if_small(large), "key", "left"), "key", "node",
-                  F.ceil(F.coalesce("count", F.lit(1)) / BUCKET_BLOCK))
-    found = (dealt.select("task", "node", "signature").repartition("task").sortWithinPartitions("task")
-             .mapInArrow(_near_signatures, "a bigint, b bigint"))
+    keyed = classes.select("node", "signature").mapInArrow(_buckets, "key bigint, node bigint")
+    shared = written(keyed.groupBy("key").count().where("count > 1"), "shared_buckets")  # most buckets hold one signature
+    dealt = deal_pairs(keyed.join(shared, "key"), "key", "node", F.ceil(F.col("count") / BUCKET_BLOCK))
+    found = (dealt.select("task", "node").join(classes.select("node", "signature"), "node")
+             .repartition("task").sortWithinPartitions("task").mapInArrow(_near_signatures, "a bigint, b bigint"))
     families = connected_components(found).withColumnRenamed("component", "family")
     return families.join(classes, "node").select("node", "family", "key", "n_shingles")
 

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from encore.llm import near_dedup as nd
+from encore.llm.work_tables import broadcast_if_small
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -101,3 +102,10 @@ def test_one_document_of_each_group_stays(documents, texts):
     wordless = [i for i, t in [*texts, *texts[:20]] if not shingles(t)]
     expected = [i for i, (size, component) in want.items() if size and i == component] + wordless + [None]
     assert sorted(map(str, expected)) == sorted(str(r.doc_id) for r in kept.collect())
+
+
+def test_small_tables_are_told_by_their_bytes(spark):
+    few = spark.createDataFrame([(1, "x" * 1_000, [1, 2]), (2, None, None)], "a int, b string, c array<int>")
+    assert "broadcast" in broadcast_if_small(few, 2_000)._jdf.queryExecution().toString()
+    assert "broadcast" not in broadcast_if_small(few, 1_000)._jdf.queryExecution().toString()
+    assert "broadcast" in broadcast_if_small(few.limit(0), 0)._jdf.queryExecution().toString()
