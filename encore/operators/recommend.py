@@ -3,6 +3,7 @@
 The order matters: a listener gets the top k artists by score and then loses those they
 have played, so a list holds 0 to k artists. Recommendations are computed once per
 listener id (names that share an id share factors and history) and joined back to names.
+A listener gets one list, also if the model has several factor rows for the id.
 """
 
 from __future__ import annotations
@@ -16,11 +17,10 @@ from encore.sources.tables import written
 TOP_K = 10
 
 
-def factor_rows(user_ids: DataFrame, user_factors: DataFrame) -> DataFrame:
-    """Factor rows of the given listener ids, tagged with a key per factor row."""
+def factors_by_id(user_ids: DataFrame, user_factors: DataFrame) -> DataFrame:
+    """One factor row for each of the given listener ids that has any; of several rows the smallest by its features."""
     f = user_factors.select(F.col("id").alias("user_id"), "features")
-    return (user_ids.select("user_id").distinct().join(f, "user_id")
-            .withColumn("_frow", F.xxhash64("user_id", "features")))
+    return user_ids.select("user_id").distinct().join(f, "user_id").groupBy("user_id").agg(F.min("features").alias("features"))
 
 
 def recommend_unheard(users: DataFrame, user_factors: DataFrame, item_factors: DataFrame | Catalog, history: DataFrame,
@@ -32,12 +32,12 @@ def recommend_unheard(users: DataFrame, user_factors: DataFrame, item_factors: D
     `dictionary` names artist ids (a missing name stays null). Listeners without factors
     get no rows.
     """
-    top = written(top_k_items(factor_rows(users, user_factors), item_factors, k, "artist_id", max_broadcast_bytes), "top_k")
+    top = written(top_k_items(factors_by_id(users, user_factors), item_factors, k, "artist_id", max_broadcast_bytes), "top_k")
     pair = ["user_id", "artist_id"]
     heard = history.select(pair).join(top.select(pair), pair, "left_semi")  # few candidates, so the history isn't shuffled
     kept = top.join(heard, pair, "left_anti")
-    w = Window.partitionBy("user_id", "_frow").orderBy("rank")
-    ranked = kept.withColumn("rank", F.row_number().over(w).cast("int")).drop("_frow")
+    w = Window.partitionBy("user_id").orderBy("rank")
+    ranked = kept.withColumn("rank", F.row_number().over(w).cast("int"))
     named = ranked.join(dictionary.select("artist_id", "artist_name"), "artist_id", "left")
     return (users.select("user_name", "user_id").distinct().join(named, "user_id")
             .select("user_name", "user_id", "rank", "artist_id", "artist_name", "score"))

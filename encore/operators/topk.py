@@ -1,40 +1,38 @@
-"""Top-k artists per listener by factor dot product, without materialising all pairs.
-
-Every listener row is scored against the whole artist catalog, but only the k best
-artists per listener ever leave a task. Scores are computed in numpy in blocks of
-listeners by blocks of artists, summing the products dimension by dimension so each
-score equals the left-to-right double dot product exactly. Ties on score go to the
-smaller artist id.
-
-Two physical paths:
-
-* broadcast: when the catalog (count x rank) fits `max_broadcast_bytes`, it is shipped
-  once to every executor and the listener table is scored where it lies, with no shuffle;
-* blocked: a larger catalog is cut into blocks that each fit the budget; listener
-  blocks and artist blocks meet in a cogroup, each pair of blocks emits k candidates per
-  listener, and a final per-listener merge keeps the k best of those candidates. Listener blocks
-  follow the number of listeners, and each row has a number of its own, so both paths give the same lists.
+"""Top-k artists per listener by factor dot product, without scoring all pairs.
+
+The catalog is sorted by the length of its vectors, longest first. By Cauchy and Schwarz no artist scores more than its
+length times the listener's, so a listener is done as soon as the k-th best score so far is above that product for the next
+artist: all later ones are shorter. What is left out can't change a list, and `top_k_block` counts what was scored.
+
+Scores are computed in numpy for many listeners and artists at once, summing the products dimension by dimension, so each
+score equals the left-to-right double dot product exactly. Ties on score go to the smaller artist id.
+
+The catalog is broadcast in blocks of at most `max_broadcast_bytes`, and the listener table is scored where it lies, with no
+shuffle and no copy of the catalog per group of listeners. Most catalogs are one block. With more, the block of the longest
+vectors comes first, each listener takes the best artists so far along to the next one, and those that are done drop out.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.operators.ordinal import with_position
 from encore.session import ship_package
 from encore.sources.tables import written
 
 DEFAULT_BROADCAST_BYTES = 256 << 20
-USER_BLOCK_ROWS = 50_000  # listeners that meet one block of a large catalog in a task
 _USER_CHUNK = 512
-_ITEM_CHUNK = 8192
+_FIRST_ITEMS, _MOST_ITEMS = 256, 8192  # artists scored in one step: few at first, since many listeners need no more
+_SLACK = 1 + 1e-9  # a rounded score may exceed the rounded bound by some last digits
 
 
 def _scores(u: np.ndarray, a: np.ndarray) -> np.ndarray:
@@ -67,24 +65,52 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return np.take_along_axis(sel_s, order, axis=1), np.take_along_axis(sel_i, order, axis=1)
 
 
-def top_k_block(users: np.ndarray, items: np.ndarray, item_ids: np.ndarray, k: int):
-    """Top-k item ids and scores for every user vector against a block of items."""
-    m = users.shape[0]
-    kk = min(k, items.shape[0])
-    out_s = np.empty((m, kk))
-    out_i = np.empty((m, kk), dtype=np.int64)
-    for lo in range(0, m, _USER_CHUNK):
-        u = users[lo:lo + _USER_CHUNK]
-        best_s = np.empty((u.shape[0], 0))
-        best_i = np.empty((u.shape[0], 0), dtype=np.int64)
-        for jlo in range(0, items.shape[0], _ITEM_CHUNK):
-            a = items[jlo:jlo + _ITEM_CHUNK]
-            ids = np.broadcast_to(item_ids[jlo:jlo + _ITEM_CHUNK], (u.shape[0], a.shape[0]))
-            best_s, best_i = _best(np.concatenate([best_s, _scores(u, a)], axis=1),
-                                   np.concatenate([best_i, ids], axis=1), k)
-        out_s[lo:lo + u.shape[0]] = best_s
-        out_i[lo:lo + u.shape[0]] = best_i
-    return out_s, out_i
+@dataclass(frozen=True)
+class Items:
+    """Artists sorted by the length of their vectors, longest first, and the length of the longest one after them."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    lengths: np.ndarray
+    next_length: float = -1.0
+
+    @classmethod
+    def sort(cls, ids: np.ndarray, vectors: np.ndarray, next_length: float = -1.0) -> Items:
+        lengths = _lengths(vectors)
+        order = np.lexsort((ids, -lengths))
+        return cls(ids[order], vectors[order], lengths[order], next_length)
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.nan_to_num(np.sqrt((vectors * vectors).sum(1)), nan=np.inf)
+
+
+def top_k_block(users: np.ndarray, items: Items, k: int, best: tuple[np.ndarray, np.ndarray] | None = None):
+    """Scores and ids of the k best items for every user vector, whether later items may still matter, and pairs scored.
+
+    `best` has the scores and ids found in earlier blocks. Rows of fewer than k results are padded with -inf.
+    """
+    m, n = len(users), len(items.ids)
+    out_s, out_i = best if best is not None else (np.full((m, k), -np.inf), np.full((m, k), np.iinfo(np.int64).max))
+    out_s, out_i, own, n_scored = out_s.copy(), out_i.copy(), _lengths(users), 0
+
+    def may_matter(rows: np.ndarray, length: float) -> np.ndarray:
+        with np.errstate(invalid="ignore"):
+            return ~(own[rows] * length * _SLACK < out_s[rows, -1]) if length >= 0 else np.zeros(len(rows), bool)
+
+    for low in range(0, m, _USER_CHUNK):
+        rows, at, step = np.arange(low, min(m, low + _USER_CHUNK)), 0, _FIRST_ITEMS
+        while at < n:
+            rows = rows[may_matter(rows, items.lengths[at])]
+            if not len(rows):
+                break
+            vectors = items.vectors[at:at + step]
+            ids = np.broadcast_to(items.ids[at:at + step], (len(rows), len(vectors)))
+            out_s[rows], out_i[rows] = _best(np.concatenate([out_s[rows], _scores(users[rows], vectors)], axis=1),
+                                             np.concatenate([out_i[rows], ids], axis=1), k)
+            n_scored += len(rows) * len(vectors)
+            at, step = at + step, min(2 * step, _MOST_ITEMS)
+    return out_s, out_i, may_matter(np.arange(m), items.next_length), n_scored
 
 
 def _matrix(features: pd.Series) -> np.ndarray:
@@ -94,38 +120,53 @@ def _matrix(features: pd.Series) -> np.ndarray:
 
 
 def _expand(keys: pd.DataFrame, scores: np.ndarray, ids: np.ndarray, id_col: str) -> pd.DataFrame:
+    found = (ids != np.iinfo(np.int64).max).ravel()
     kk = scores.shape[1]
     out = keys.loc[keys.index.repeat(kk)].reset_index(drop=True)
     out["rank"] = np.tile(np.arange(1, kk + 1, dtype=np.int32), len(keys))
-    out[id_col] = ids.ravel().astype(np.int32)
+    out[id_col] = np.where(found, ids.ravel(), 0).astype(np.int32)
     out["score"] = scores.ravel()
-    return out
-
-
-def _output_schema(users: DataFrame, id_col: str) -> T.StructType:
-    fields = [f for f in users.schema.fields if f.name != "features"]
-    return T.StructType(fields + [T.StructField("rank", T.IntegerType()), T.StructField(id_col, T.IntegerType()),
-                                  T.StructField("score", T.DoubleType())])
+    return out[found]
 
 
 @dataclass(frozen=True)
 class Catalog:
-    """Item factors ready for scoring: broadcast once if within the budget, else cut into blocks."""
+    """Item factors ready for scoring, in blocks of descending vector length.
+
+    A single block is broadcast once and serves any number of listings. The blocks of a larger catalog are stored, and
+    broadcast one after the other while a listing needs them.
+    """
 
-    items: DataFrame
-    n_blocks: int
     shared: Broadcast | None
+    stored: DataFrame | None = None
+    longest: tuple[float, ...] = ()  # vector length that each stored block starts with
+
+    def blocks(self) -> Iterator[Broadcast]:
+        if self.shared is not None:
+            yield self.shared
+            return
+        for i in range(len(self.longest)):
+            table = self.stored.where(F.col("block") == i).select("id", "features").toPandas()  # within the byte budget
+            after = self.longest[i + 1] if i + 1 < len(self.longest) else -1.0
+            yield self.stored.sparkSession.sparkContext.broadcast(
+                Items.sort(table["id"].to_numpy(dtype=np.int64), _matrix(table["features"]), after))
 
 
 def prepare_catalog(items: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> Catalog:
-    """Size the catalog (`id`, `features`) and broadcast it if it fits; the result serves any number of listings."""
+    """Size the catalog (`id`, `features`) and broadcast it, or store it in blocks that each fit the budget."""
     stats = items.agg(F.count("*").alias("n"), F.max(F.size("features")).alias("r")).first()
-    size = int(stats.n) * (8 * int(stats.r or 0) + 16)
-    if size > max_broadcast_bytes:
-        return Catalog(items, math.ceil(size / max_broadcast_bytes), None)
-    table = items.select("id", "features").toPandas()
-    factors = table["id"].to_numpy(dtype=np.int64), _matrix(table["features"])
-    return Catalog(items, 1, items.sparkSession.sparkContext.broadcast(factors))
+    row_bytes = 8 * int(stats.r or 0) + 24
+    if int(stats.n) * row_bytes <= max_broadcast_bytes:
+        table = items.select("id", "features").toPandas()
+        sorted_items = Items.sort(table["id"].to_numpy(dtype=np.int64), _matrix(table["features"]))
+        return Catalog(items.sparkSession.sparkContext.broadcast(sorted_items))
+    in_block = max(1, max_broadcast_bytes // row_bytes)
+    squares = F.aggregate("features", F.lit(0.0), lambda total, v: total + v.cast("double") * v)
+    length = F.when(F.isnan(squares), float("inf")).otherwise(F.sqrt(squares))
+    placed = with_position(items.select("id", "features", length.alias("length")), [F.desc("length")])
+    stored = written(placed.withColumn("block", F.floor((F.col("pos") - 1) / in_block)).drop("pos"), "catalog_blocks")
+    longest = stored.groupBy("block").agg(F.max("length").alias("length")).orderBy("block").collect()
+    return Catalog(None, stored, tuple(r["length"] for r in longest))
 
 
 def top_k_items(users: DataFrame, items: DataFrame | Catalog, k: int = 10, id_col: str = "artist_id",
@@ -138,13 +179,30 @@ def top_k_items(users: DataFrame, items: DataFrame | Catalog, k: int = 10, id_co
     """
     ship_package(users.sparkSession)
     catalog = items if isinstance(items, Catalog) else prepare_catalog(items, max_broadcast_bytes)
+    keys = [f for f in users.schema.fields if f.name != "features"]
+    listed = T.StructType(keys + [T.StructField("rank", T.IntegerType()), T.StructField(id_col, T.IntegerType()),
+                                  T.StructField("score", T.DoubleType())])
     if catalog.shared is not None:
-        return _broadcast_top_k(_spread(users), catalog.shared, k, id_col)
-    return _blocked_top_k(users, catalog.items, k, id_col, catalog.n_blocks)
+        return _spread(users).mapInPandas(_list_all(catalog.shared, k, id_col, [f.name for f in keys]), listed)
+
+    state = T.StructType(users.schema.fields + [T.StructField("_scores", T.ArrayType(T.DoubleType())),
+                                                T.StructField("_ids", T.ArrayType(T.LongType())), T.StructField("_open", T.BooleanType())])
+    waiting, done = _spread(users).withColumns({"_scores": F.lit(None).cast("array<double>"), "_ids": F.lit(None).cast("array<bigint>")}), []
+    for block in catalog.blocks():
+        scored = written(waiting.drop("_open").mapInPandas(_take_along(block, k), state), "top_k_listeners")
+        done.append(scored.where("NOT _open"))
+        waiting = scored.where("_open")
+        if waiting.isEmpty():
+            break
+    ranked = reduce(DataFrame.union, done).select(
+        *[F.col(f.name) for f in keys], F.posexplode(F.arrays_zip("_scores", "_ids")).alias("_at", "_best"))
+    return ranked.where(F.col("_best._ids") != np.iinfo(np.int64).max).select(
+        *[F.col(f.name) for f in keys], (F.col("_at") + 1).alias("rank"), F.col("_best._ids").cast("int").alias(id_col),
+        F.col("_best._scores").alias("score"))
 
 
 def _spread(users: DataFrame) -> DataFrame:
-    """Give the scoring at least one task per core: each listener row costs a pass over the catalog.
+    """Give the scoring at least one task per core, and more with `spark.sql.shuffle.partitions`.
 
     An explicit partition count is kept as is by adaptive execution, which would otherwise
     coalesce a small listener table into a single task.
@@ -153,42 +211,40 @@ def _spread(users: DataFrame) -> DataFrame:
     return users.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
-def _broadcast_top_k(users: DataFrame, bc: Broadcast, k: int, id_col: str) -> DataFrame:
-    schema = _output_schema(users, id_col)
-    keys = [f.name for f in schema.fields[:-3]]
-
-    def score_partition(batches):
-        item_ids, item_mat = bc.value
-        for pdf in batches:
-            if len(pdf) == 0 or len(item_ids) == 0:
-                continue
-            s, i = top_k_block(_matrix(pdf["features"]), item_mat, item_ids, k)
-            yield _expand(pdf[keys].reset_index(drop=True), s, i, id_col)
-
-    return users.mapInPandas(score_partition, schema)
-
-
-def _blocked_top_k(users: DataFrame, items: DataFrame, k: int, id_col: str, n_blocks: int) -> DataFrame:
-    key_cols = [c for c in users.columns if c != "features"]
-    numbered = written(users.withColumn("_row", F.monotonically_increasing_id()), "top_k_listeners")
-    n_user_blocks = max(1, math.ceil(numbered.count() / USER_BLOCK_ROWS))
-    u = (numbered
-         .withColumn("_ub", F.pmod(F.xxhash64("_row"), F.lit(n_user_blocks)))
-         .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
-    a = (items.select("id", "features")
-         .withColumn("_ib", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
-         .withColumn("_ub", F.explode(F.sequence(F.lit(0), F.lit(n_user_blocks - 1)))))
-    base = _output_schema(users, id_col)
-    schema = T.StructType([T.StructField("_row", T.LongType())] + base.fields)
-
-    def score_blocks(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if len(left) == 0 or len(right) == 0:
-            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
-        s, i = top_k_block(_matrix(left["features"]), _matrix(right["features"]),
-                           right["id"].to_numpy(dtype=np.int64), k)
-        return _expand(left[["_row"] + key_cols].reset_index(drop=True), s, i, id_col)
-
-    candidates = u.groupBy("_ub", "_ib").cogroup(a.groupBy("_ub", "_ib")).applyInPandas(score_blocks, schema)
-    w = Window.partitionBy("_row").orderBy(F.col("score").desc(), F.col(id_col).asc())
-    return (candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .withColumn("rank", F.col("rank").cast("int")).drop("_row"))
+def _list_all(block: Broadcast, k: int, id_col: str, keys: list[str]):
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows) and len(block.value.ids):
+                scores, ids, _, _ = top_k_block(_matrix(rows["features"]), block.value, k)
+                yield _expand(rows[keys].reset_index(drop=True), scores, ids, id_col)
+
+    return score
+
+
+def _take_along(block: Broadcast, k: int):
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                first = rows["_scores"].iloc[0] is None
+                best = None if first else (np.vstack(rows["_scores"]), np.vstack(rows["_ids"]))
+                scores, ids, open_, _ = top_k_block(_matrix(rows["features"]), block.value, k, best)
+                yield rows.assign(_scores=list(scores), _ids=list(ids), _open=open_)
+
+    return score
+
+
+def scored_share(users: DataFrame, items: DataFrame | Catalog, k: int = 10) -> float:
+    """The share of all (user, item) pairs that the listings of `users` have to score."""
+    ship_package(users.sparkSession)
+    catalog = items if isinstance(items, Catalog) else prepare_catalog(items)
+    if catalog.shared is None:
+        raise ValueError("the share is measured for catalogs of one block")
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                n_scored = top_k_block(_matrix(rows["features"]), catalog.shared.value, k)[3]
+                yield pd.DataFrame({"scored": [n_scored], "pairs": [len(rows) * len(catalog.shared.value.ids)]})
+
+    total = _spread(users.select("features")).mapInPandas(count, "scored bigint, pairs bigint").agg(F.sum("scored"), F.sum("pairs")).first()
+    return total[0] / total[1] if total[1] else 0.0

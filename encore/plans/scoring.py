@@ -143,10 +143,11 @@ def recommend_sql(users_sql: str) -> str:
     dic = (f"(SELECT {q.jhash('artist_name')} AS artist_id, max(artist_name) AS artist_name FROM "
            f"(SELECT DISTINCT artist_name FROM ({_CLEAN})) GROUP BY 1)")
     ids = f"(SELECT DISTINCT {q.jhash('user_name')} AS user_id FROM ({users_sql}))"
-    top = (f"(SELECT * FROM (SELECT i.user_id, u.features, a.id AS artist_id, {_DOT} AS score, row_number() OVER "
-           f"(PARTITION BY i.user_id, u.features ORDER BY {_DOT} DESC, a.id) AS r0 FROM {ids} i JOIN user_factors u "
+    one_each = "(SELECT id, min(features) AS features FROM user_factors GROUP BY id)"
+    top = (f"(SELECT * FROM (SELECT i.user_id, a.id AS artist_id, {_DOT} AS score, row_number() OVER "
+           f"(PARTITION BY i.user_id ORDER BY {_DOT} DESC, a.id) AS r0 FROM {ids} i JOIN {one_each} u "
            "ON u.id = i.user_id CROSS JOIN artist_factors a) WHERE r0 <= 10)")
-    kept = (f"(SELECT t.*, row_number() OVER (PARTITION BY t.user_id, t.features ORDER BY t.r0) AS rank FROM {top} t "
+    kept = (f"(SELECT t.*, row_number() OVER (PARTITION BY t.user_id ORDER BY t.r0) AS rank FROM {top} t "
             f"WHERE NOT EXISTS (SELECT 1 FROM {hist} h WHERE h.user_id = t.user_id AND h.artist_id = t.artist_id))")
     return (f"SELECT n.user_name, k.rank::INTEGER AS rank, k.artist_id, d.artist_name, k.score FROM "
             f"(SELECT DISTINCT user_name, {q.jhash('user_name')} AS user_id FROM ({users_sql})) n JOIN {kept} k "

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.operators.snapshots import SnapshotStore
+from encore.operators.recommend import recommend_unheard
 from encore.plans import discovery, rebuild
 from encore.sources.plays import load_play_files
 from fixtures import java_hash, write_tables
@@ -94,3 +95,15 @@ def test_play_files_load_from_a_file_a_folder_and_prepared_output(spark, tmp_dir
     assert sorted(map(tuple, plays.collect())) == [("raw/a.tsv", "u", "A", 42), ("raw/b c.tsv", "v", "A", -1)]
     assert [(r.file, r.line) for r in rejects.collect()] == [("raw/a.tsv", "u\tm\tB\tx")]
     assert load_play_files(spark, os.path.join(tmp_dir, "raw", "a.tsv"))[0].count() == 1
+
+
+def test_a_listener_with_two_factor_rows_gets_one_list(spark):
+    users = spark.createDataFrame([("a", 1), ("b", 1), ("c", 2)], "user_name string, user_id int")
+    factors = spark.createDataFrame([(1, [0.0, 1.0]), (1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.0])], "id int, features array<float>")
+    items = spark.createDataFrame([(i, [float(i), float(-i)]) for i in range(20)], "id int, features array<float>")
+    played = spark.createDataFrame([(1, 0), (2, 19)], "user_id int, artist_id int")
+    names = spark.createDataFrame([], "artist_id int, artist_name string")
+    lists = {}
+    for r in recommend_unheard(users, factors, items, played, names, 3).orderBy("user_name", "rank").collect():
+        lists.setdefault(r.user_name, []).append((r["rank"], r.artist_id))
+    assert lists == {"a": [(1, 1), (2, 2)], "b": [(1, 1), (2, 2)], "c": [(1, 18), (2, 17)]}

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from encore.operators.topk import top_k_block, top_k_items
+from encore.operators.topk import Items, prepare_catalog, scored_share, top_k_block, top_k_items
 
 
 def brute_force(users, items, k):
@@ -40,9 +40,11 @@ def test_broadcast_path_matches_brute_force(spark):
     assert rows(top_k_items(u, a, 7)) == brute_force(users, items, 7)
 
 
-def test_blocked_path_matches_brute_force(spark):
+def test_a_catalog_of_many_blocks_matches_brute_force(spark):
     users, items, u, a = make(spark)
-    assert rows(top_k_items(u, a, 7, max_broadcast_bytes=1500)) == brute_force(users, items, 7)
+    assert len(prepare_catalog(a, 1_500).longest) == 3
+    assert rows(top_k_items(u, a, 7, max_broadcast_bytes=1_500)) == brute_force(users, items, 7)
+    assert rows(top_k_items(u, a, 7, max_broadcast_bytes=200)) == brute_force(users, items, 7)  # blocks of fewer than 7
 
 
 def test_catalog_smaller_than_k(spark):
@@ -51,18 +53,31 @@ def test_catalog_smaller_than_k(spark):
     assert got == brute_force(users, items, 10) and len(got) == len(users) * 4
 
 
-def test_chunked_block_equals_single_pass():
+def long_tailed(rng, n, rank=5):
+    return rng.normal(size=(n, rank)) * np.exp(rng.normal(size=(n, 1)))
+
+
+def test_the_bound_leaves_out_pairs_but_changes_no_list():
     rng = np.random.default_rng(0)
-    u = rng.normal(size=(700, 5))
-    a = rng.normal(size=(9000, 5))
-    ids = np.arange(9000, dtype=np.int64)
-    s, i = top_k_block(u, a, ids, 10)
-    full = np.zeros((700, 9000))
+    u, a = long_tailed(rng, 700), long_tailed(rng, 9_000)
+    u[3], a[5], a[6] = 0, 0, a[7]
+    ids = rng.permutation(9_000)
+    full = np.zeros((700, 9_000))
     for j in range(5):
         full += np.multiply.outer(u[:, j], a[:, j])
-    expect = np.argsort(-full, axis=1, kind="stable")[:, :10]
-    assert (i == expect).all()
+    expect = np.stack([np.lexsort((ids, -row))[:10] for row in full])
+    s, i, open_, n_scored = top_k_block(u, Items.sort(ids, a), 10)
+    assert (i == ids[expect]).all() and not open_.any()
     assert np.array_equal(s, np.take_along_axis(full, expect, axis=1))
+    assert n_scored < 0.5 * full.size
+
+
+def test_share_of_pairs_scored(spark):
+    rng = np.random.default_rng(1)
+    tables = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(long_tailed(rng, n))], "id int, features array<double>")
+              for n in (50, 4_000)]
+    assert 0 < scored_share(*tables) < 0.6
+    assert scored_share(tables[0].limit(0), tables[1]) == 0
 
 
 def test_scores_equal_left_to_right_dot_product(spark):
@@ -74,10 +89,7 @@ def test_scores_equal_left_to_right_dot_product(spark):
     assert joined.where(F.col("score") != dot("uf", "af")).count() == 0
 
 
-def test_equal_listener_rows_keep_a_list_each_on_both_paths(spark, monkeypatch):
-    from encore.operators import topk
-
-    monkeypatch.setattr(topk, "USER_BLOCK_ROWS", 2)
+def test_equal_listener_rows_keep_a_list_each_on_both_paths(spark):
     _, _, u, a = make(spark, n_users=3)
     twice = u.unionAll(u.where("user_id = 1"))
     small, large = rows(top_k_items(twice, a, 5)), rows(top_k_items(twice, a, 5, max_broadcast_bytes=900))
