@@ -57,9 +57,14 @@ class CommitLog:
 
 
 def write_attempt(df: DataFrame, path: str, unit: int, attempt: str, partition_by: list[str] | None = None) -> None:
-    """Append `df` as one attempt of `unit` under `path` (never replacing existing files)."""
+    """Write `df` as one attempt of `unit` under `path`, partitioned by `partition_by` and then by unit and attempt.
+
+    Partitions that the same attempt wrote before are replaced, by Spark's dynamic partition overwrite; all others stay. The
+    name of an attempt is drawn by the process that writes it, so nothing of an earlier run is ever touched.
+    """
     (df.withColumn("unit", F.lit(unit).cast("bigint")).withColumn("attempt", F.lit(attempt))
-     .write.mode("append").partitionBy(*(partition_by or []), "unit", "attempt").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*(partition_by or []), "unit", "attempt").parquet(path))
 
 
 def read_committed(spark: SparkSession, path: str, commits: CommitLog,

@@ -16,6 +16,11 @@ from encore.session import checkpoint_root
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the record index in its low 33 bits
 
 
+def with_position_of_few(df: DataFrame, order: list[Column | str], name: str = "pos") -> DataFrame:
+    """The same for a table known to be small, sorted in one task: far cheaper than a distributed sort."""
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+
 def with_position(df: DataFrame, order: list[Column | str], name: str = "pos") -> DataFrame:
     """Add a 1-based position column following `order`; ties take an arbitrary order."""
     checkpoint_root(df.sparkSession)

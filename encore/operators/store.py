@@ -47,12 +47,13 @@ class CellStore:
             F.col(commit_col).cast("bigint").alias("commit"))
         if cluster:
             out = out.repartition("commit")
-        write_attempt(out, self.data_path, unit, attempt, partition_by=["commit"])
+        write_attempt(out, self.data_path, unit, attempt, partition_by=["epoch", "commit"])
         if self.owns_commits:
             self.commits.commit(cells.sparkSession, unit, attempt)
 
     def writes(self, spark: SparkSession, pending: tuple[int, str] | None = None) -> DataFrame | None:
-        return read_committed(spark, self.data_path, self.commits, pending)
+        writes = read_committed(spark, self.data_path, self.commits, pending)
+        return None if writes is None else writes.withColumn("epoch", F.col("epoch").cast("bigint"))
 
     def last_commit(self, spark: SparkSession) -> int | None:
         w = self.writes(spark)

@@ -17,23 +17,29 @@ Each micro-batch goes through `foreachBatch`:
    the ratings are recomputed, the model retrained and the artist dictionary rebuilt,
    and the three are published together as the next snapshot version.
 
-Every micro-batch writes one partition of each output, and its commit record last. A
-replay of a committed micro-batch changes nothing; one that failed half-way is written
-anew, and readers never see what the failed attempt left.
-
-What the next micro-batch needs - its first ordinal, the largest request id, and which
-partitions belong to the epoch still open - is kept between micro-batches and read from
-the commit records only at a start, so the cost of serving does not grow with the history.
+The request log has one partition per epoch and serving batch. A micro-batch writes its own
+part of each, and its commit record last, with the outcomes counted while the log was written.
+A replay of a committed micro-batch changes nothing; one that failed half-way is written anew,
+and readers never see what the failed attempt left.
+
+What the next micro-batch needs - its first ordinal, the largest request id, and who wrote
+into the epoch still open - is kept between micro-batches and read from the commit records
+only at a start, so the cost of serving does not grow with the history. A small micro-batch is
+numbered in one task; only a large one pays for a distributed sort.
 """
 
 from __future__ import annotations
 
 import math
 import os
+from collections import Counter
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions import java_hash, with_ids
@@ -41,7 +47,7 @@ from encore.operators import ratings as rating_ops
 from encore.operators.merge import merge_plays, sum_plays
 from encore.operators.model import FactorModel, train_factor_model
 from encore.operators.commits import CommitLog, new_attempt, read_committed, write_attempt
-from encore.operators.ordinal import with_position
+from encore.operators.ordinal import with_position, with_position_of_few
 from encore.operators.recommend import recommend_unheard
 from encore.operators.snapshots import SnapshotStore
 from encore.operators.store import CellStore
@@ -50,7 +56,7 @@ from encore.sources.requests import REQUEST_EVENT_SCHEMA, distinct_requests, par
 from encore.sources.tables import written
 from encore.sources.text import rating_line
 
-SERVED, UNKNOWN, REPEAT, REJECTED, LOGGED = "served", "unknown", "repeat", "rejected", "logged"
+STATUSES = SERVED, UNKNOWN, REPEAT, REJECTED, LOGGED = "served", "unknown", "repeat", "rejected", "logged"
 LOG_SCHEMA = ("request_id bigint, received_at timestamp, ordinal bigint, status string, user_name string, user_id int, "
               "artist_name string, artist_id int, line string, epoch bigint, batch_id bigint, stream_batch bigint")
 RECOMMENDATION_SCHEMA = ("request_id bigint, epoch bigint, batch_id bigint, user_name string, rank int, artist_id int, "
@@ -58,6 +64,7 @@ RECOMMENDATION_SCHEMA = ("request_id bigint, epoch bigint, batch_id bigint, user
 VERSION_SCHEMA = ("version bigint, epoch bigint, merged_plays bigint, total_plays bigint, n_users bigint, "
                   "n_artists bigint, committed_at timestamp")
 PRIOR_UNIT = -1  # the commit unit of cells written before the stream started
+SMALL_BATCH = 20_000  # requests that one task may number
 
 
 @dataclass(frozen=True)
@@ -106,6 +113,10 @@ class ModelVersion:
     model: FactorModel
     dictionary: DataFrame
 
+    @cached_property
+    def known(self) -> DataFrame:
+        return written(self.model.user_factors.select(F.col("id").alias("user_id")).distinct(), "known_listeners")
+
     @cached_property
     def history(self) -> DataFrame:
         return written(rating_ops.play_history(self.plays), "history")
@@ -132,19 +143,21 @@ def line_request_stream(spark: SparkSession, folder: str | None = None, host: st
 
     Lines come from text files arriving in `folder`, or from a socket (`host`, `port`)
     when a request server is running there. Every line is a request of its own; the
-    server numbers them in arrival order (file time, file, split, line), which a replayed
-    micro-batch of files reproduces. A socket source cannot replay, so it is not restart-safe.
+    server numbers them in arrival order, which a replayed micro-batch of files reproduces: by the number of
+    a `batch=N` folder if files have one, then by file time, file, split and line. File times alone are not kept by
+    every store. A socket source cannot replay, so it is not restart-safe.
     """
     if folder is not None:
         reader = spark.readStream
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         lines = reader.text(folder)
-        arrival = F.struct(F.col("_metadata.file_modification_time").alias("t"),
+        number = F.regexp_extract(F.col("_metadata.file_path"), "/batch=([0-9]+)/", 1).try_cast("bigint")
+        arrival = F.struct(number.alias("n"), F.col("_metadata.file_modification_time").alias("t"),
                            F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_block_start").alias("b"))
     else:
         lines = spark.readStream.format("socket").option("host", host).option("port", port).load()
-        arrival = F.struct(F.current_timestamp().alias("t"), F.lit("").alias("f"), F.lit(0).cast("bigint").alias("b"))
+        arrival = F.struct(F.lit(None).cast("bigint").alias("n"), F.current_timestamp().alias("t"), F.lit("").alias("f"), F.lit(0).cast("bigint").alias("b"))
     return lines.select(F.lit(None).cast("bigint").alias("request_id"), F.current_timestamp().alias("received_at"),
                         F.lit(None).cast("timestamp").alias("sent_at"), F.col("value").alias("line"),
                         arrival.alias("_arrival"))
@@ -152,12 +165,12 @@ def line_request_stream(spark: SparkSession, folder: str | None = None, host: st
 
 @dataclass
 class Progress:
-    """The state between micro-batches; `parts` has the log folders of the epoch still open, or of later ones."""
+    """The state between micro-batches; `parts` names who wrote into the epoch still open, or into later ones."""
 
     last_unit: int = PRIOR_UNIT
     next_ordinal: int = 0
     max_request_id: int | None = None
-    parts: list[tuple[int, str]] = field(default_factory=list)  # (last epoch in the folder, folder)
+    parts: list[tuple[int, int, str]] = field(default_factory=list)  # (last epoch, unit, attempt)
 
 
 class RequestServer:
@@ -172,6 +185,7 @@ class RequestServer:
         self.commits = CommitLog(os.path.join(root, "commits"))
         self.cells = CellStore(root, self.commits)
         self.versions = SnapshotStore(os.path.join(root, "versions"))
+        self._attempt = new_attempt()  # of all micro-batches of this run
         self._loaded: dict[int, ModelVersion] = {}
         self._base_commit: int | None = None
         self._progress: Progress | None = None
@@ -216,11 +230,16 @@ class RequestServer:
                 first_open = newest.next // self.settings.requests_per_epoch
                 parts = done.where(F.col("last_epoch") >= first_open).select("last_epoch", "unit", "attempt").collect()
                 self._progress = Progress(newest.unit, newest.next, newest.max_id,
-                                          [(r.last_epoch, self._log_part(r.unit, r.attempt)) for r in parts])
+                                          sorted((r.last_epoch, r.unit, r.attempt) for r in parts))
         return self._progress
 
-    def _log_part(self, unit: int, attempt: str) -> str:
-        return os.path.join(self.log_path, f"unit={unit}", f"attempt={attempt}")
+    def _epoch_log(self, spark: SparkSession, epoch: int, parts: list[tuple[int, int, str]]) -> DataFrame | None:
+        """What the given micro-batches logged in an epoch, read from that epoch's partitions only."""
+        writers = [f"{unit}/{attempt}" for last_epoch, unit, attempt in parts if last_epoch >= epoch]
+        if not writers:
+            return None
+        log = spark.read.option("basePath", self.log_path).parquet(os.path.join(self.log_path, f"epoch={epoch}"))
+        return log.where(F.concat_ws("/", "unit", "attempt").isin(writers)).withColumn("epoch", F.col("epoch").cast("bigint"))
 
     def _versions_published(self, spark: SparkSession) -> set[int]:
         if self._published is None:
@@ -255,52 +274,58 @@ class RequestServer:
         state = self.progress(spark)
         if stream_batch <= state.last_unit:
             return
-        attempt, offset = new_attempt(), state.next_ordinal
-        started = [path for last_epoch, path in state.parts if last_epoch >= offset // s.requests_per_epoch]
-        prior_log = spark.read.parquet(*started) if started and offset % s.requests_per_epoch else None
+        attempt, offset = self._attempt, state.next_ordinal
+        first_epoch = offset // s.requests_per_epoch
+        prior_log = self._epoch_log(spark, first_epoch, state.parts) if offset % s.requests_per_epoch else None
 
         if "_arrival" in batch.columns:
-            # Lines without ids are numbered after every committed request, in arrival order: file
+            # Lines without ids are numbered after every committed request, in arrival order: batch number, file
             # time, file, split, then position inside the split.
             batch = batch.withColumn("_line", F.monotonically_increasing_id())
-            numbered = with_position(batch, ["_arrival", "_line"], "_pos").drop("_line")
-            batch = numbered.withColumn("request_id", F.lit(offset) + F.col("_pos") - 1).drop("_pos", "_arrival")
-        requests = parse_requests(distinct_requests(batch.select("request_id", "received_at", "line")))
-        lowest = batch.agg(F.min("request_id")).first()[0]
-        if lowest is not None and state.max_request_id is not None and lowest <= state.max_request_id:
+            numbered = self._numbered(batch, batch.limit(SMALL_BATCH + 1).count(), ["_arrival", "_line"])
+            batch = numbered.withColumn("request_id", F.lit(offset) + F.col("pos") - 1).drop("pos", "_arrival", "_line")
+        requests = parse_requests(distinct_requests(batch.select("request_id", "received_at", "line"))).persist()
+        n_new, lowest, newest = requests.agg(F.count("*"), F.min("request_id"), F.max("request_id")).first()
+        fresh = requests
+        if n_new and state.max_request_id is not None and lowest <= state.max_request_id:
             # Copies of earlier requests are possible only in a batch that goes back in request ids.
             logged = self.log(spark).where(F.col("request_id") >= F.lit(lowest)).select("request_id")
-            requests = requests.join(logged, "request_id", "left_anti")
-        requests = with_position(requests, ["request_id"], "pos")
-        n_new = requests.count()
+            fresh = written(requests.join(logged, "request_id", "left_anti"), "new_requests")
+            n_new = fresh.count()
         if n_new == 0:
+            requests.unpersist()
             return
         ordinal = F.lit(offset) + F.col("pos") - 1
-        requests = (requests.withColumn("ordinal", ordinal)
-                    .withColumn("batch_id", F.expr(f"ordinal div {int(s.batch_size)}"))
-                    .withColumn("epoch", F.expr(f"batch_id div {int(s.batches_per_epoch)}"))
-                    .withColumn("user_id", java_hash("user_name"))
-                    .withColumn("artist_id", java_hash("artist_name"))
-                    .drop("pos"))
+        placed = (self._numbered(fresh, n_new, ["request_id"]).withColumn("ordinal", ordinal)
+                  .withColumn("batch_id", F.expr(f"ordinal div {int(s.batch_size)}"))
+                  .withColumn("epoch", F.expr(f"batch_id div {int(s.batches_per_epoch)}"))
+                  .withColumn("user_id", java_hash("user_name"))
+                  .withColumn("artist_id", java_hash("artist_name"))
+                  .drop("pos"))
         total = offset + n_new
-        first_epoch, last_epoch = offset // s.requests_per_epoch, (total - 1) // s.requests_per_epoch
+        last_epoch = (total - 1) // s.requests_per_epoch
         unit = (stream_batch, attempt)
-        parts = [*state.parts, (last_epoch, self._log_part(*unit))]
+        parts = [*state.parts, (last_epoch, *unit)]
 
+        outcomes: Counter[str] = Counter()
         if s.refresh:
             for epoch in range(first_epoch, last_epoch + 1):
-                self._serve(spark, requests.where(F.col("epoch") == epoch), prior_log, unit, epoch)
+                outcomes += self._serve(placed.where(F.col("epoch") == epoch), prior_log, unit, epoch, n_new <= SMALL_BATCH)
                 if total >= (epoch + 1) * s.requests_per_epoch:
-                    self._refresh(spark, epoch, [path for last, path in parts if last >= epoch])
+                    self._refresh(spark, epoch, parts)
         else:
-            self._serve(spark, requests, prior_log, unit, 0)
-        newest = requests.agg(F.max("request_id")).first()[0]
+            outcomes += self._serve(placed, prior_log, unit, 0, n_new <= SMALL_BATCH)
+        requests.unpersist()
         max_id = newest if state.max_request_id is None else max(newest, state.max_request_id)
         self.commits.commit(spark, stream_batch, attempt, first_ordinal=offset, n=n_new, last_epoch=last_epoch,
-                            max_request_id=max_id)
+                            max_request_id=max_id, **{f"n_{status}": outcomes[status] for status in STATUSES})
         open_epoch = total // s.requests_per_epoch
         self._progress = Progress(stream_batch, total, max_id, [part for part in parts if part[0] >= open_epoch])
 
+    @staticmethod
+    def _numbered(rows: DataFrame, n: int, order: list[str | Column]) -> DataFrame:
+        return with_position_of_few(rows, order) if n <= SMALL_BATCH else with_position(rows, order)
+
     def _statuses(self, requests: DataFrame, prior_log: DataFrame | None, known: DataFrame | None) -> DataFrame:
         valid = F.col("valid")
         if not self.settings.statuses:
@@ -313,8 +338,7 @@ class RequestServer:
             firsts = firsts.join(seen, ["epoch", "user_name"], "left_anti")
         marked = requests.join(firsts, ["epoch", "user_name"], "left")
         if known is not None:
-            marked = marked.join(known.select(F.col("id").alias("user_id")).distinct()
-                                 .withColumn("_known", F.lit(True)), "user_id", "left")
+            marked = marked.join(known.withColumn("_known", F.lit(True)), "user_id", "left")
         else:
             marked = marked.withColumn("_known", F.lit(False))
         status = (F.when(~valid, REJECTED)
@@ -323,43 +347,48 @@ class RequestServer:
                   .otherwise(UNKNOWN))
         return marked.withColumn("status", status).drop("_first_ordinal", "_known")
 
-    def _serve(self, spark: SparkSession, requests: DataFrame, prior_log: DataFrame | None,
-               unit: tuple[int, str], version: int) -> None:
+    def _serve(self, requests: DataFrame, prior_log: DataFrame | None, unit: tuple[int, str], version: int,
+               few: bool) -> Counter[str]:
+        """Log the requests with their outcomes, and give served listeners their lists; returns the outcome counts."""
         stream_batch, attempt = unit
         s = self.settings
-        current = self._version(spark, version)
-        statuses = self._statuses(requests, prior_log, current.model.user_factors if current is not None else None)
-        statuses = statuses.withColumn("stream_batch", F.lit(stream_batch).cast("bigint")).persist()
-
-        if s.statuses and s.recommend and current is not None:
-            served = statuses.where(F.col("status") == SERVED).select("request_id", "ordinal", "epoch", "batch_id",
-                                                                      "user_name", "user_id")
-            users = served.select("user_name", "user_id").distinct()
-            lists = recommend_unheard(users, current.model.user_factors, current.catalog, current.history,
-                                      current.names, s.k)
-            recs = served.join(lists.drop("user_id"), "user_name").withColumn(
-                "stream_batch", F.lit(stream_batch).cast("bigint")).persist()
-            write_attempt(recs.select("request_id", "epoch", "batch_id", "user_name", "rank", "artist_id",
-                                      "artist_name", "score"), self.recs_path, stream_batch, attempt)
-            base = self._cell_base(spark)
-            cells = recs.select(
-                "user_name", "artist_name", "score", "epoch", "batch_id",
-                (F.col("ordinal") * (s.k + 1) + F.col("rank")).alias("seq"),
-                (F.lit(base) + F.col("stream_batch")).alias("commit"))
-            self.cells.write(cells, unit=stream_batch, attempt=attempt)
-            recs.unpersist()
-
+        current = self._version(requests.sparkSession, version)
+        statuses = self._statuses(requests, prior_log, None if current is None else current.known).persist()
+        counted = Observation()
         line = F.when(F.col("valid"), rating_line(F.lit("1")))
         rows = statuses.select("request_id", "received_at", "ordinal", "status", "user_name", "user_id",
                                "artist_name", "artist_id", line.alias("line"), "epoch", "batch_id")
-        write_attempt(rows, self.log_path, stream_batch, attempt)
+        log = (rows.coalesce(1) if few else rows.repartition("batch_id")).observe(
+            counted, *[F.count_if(F.col("status") == status).alias(status) for status in STATUSES])
+        writes = [lambda: write_attempt(log, self.log_path, stream_batch, attempt, ["epoch", "batch_id"])]
+        recommend = s.statuses and s.recommend and current is not None
+        if recommend:
+            writes.append(lambda: self._recommend(statuses.where(F.col("status") == SERVED), current, unit))
+        _at_once(requests.sparkSession, writes)
         statuses.unpersist()
+        return Counter(counted.get)
 
-    def _refresh(self, spark: SparkSession, epoch: int, parts: list[str]) -> None:
+    def _recommend(self, served: DataFrame, current: ModelVersion, unit: tuple[int, str]) -> None:
+        """Store the lists of the served requests, and their artists as score cells."""
+        stream_batch, attempt = unit
+        k = self.settings.k
+        users = served.select("user_name", "user_id").distinct()
+        lists = recommend_unheard(users, current.model.user_factors, current.catalog, current.history, current.names, k)
+        recs = served.select("request_id", "ordinal", "epoch", "batch_id", "user_name").join(
+            lists.drop("user_id"), "user_name").persist()
+        commit = self._cell_base(served.sparkSession) + stream_batch
+        cells = recs.select("user_name", "artist_name", "score", "epoch", "batch_id",
+                            (F.col("ordinal") * (k + 1) + F.col("rank")).alias("seq"), F.lit(commit).alias("commit"))
+        listed = recs.select("request_id", "epoch", "batch_id", "user_name", "rank", "artist_id", "artist_name", "score")
+        _at_once(served.sparkSession, [lambda: write_attempt(listed, self.recs_path, stream_batch, attempt, ["epoch"]),
+                                       lambda: self.cells.write(cells, unit=stream_batch, attempt=attempt)])
+        recs.unpersist()
+
+    def _refresh(self, spark: SparkSession, epoch: int, parts: list[tuple[int, int, str]]) -> None:
         """Merge epoch `epoch`'s valid requests, rerate, retrain and publish version epoch + 1, once."""
         if epoch + 1 in self._versions_published(spark):
             return
-        log = spark.read.parquet(*parts).where((F.col("epoch") == epoch) & (F.col("status") != REJECTED))
+        log = self._epoch_log(spark, epoch, parts).where(F.col("status") != REJECTED)
         logged = log.select("user_name", "artist_name", F.lit(1).cast("bigint").alias("plays"))
         plays = self._version(spark, epoch).plays.select("user_name", "artist_name", "plays")
         merged = written(merge_plays(plays, logged), "merged_plays")
@@ -374,13 +403,13 @@ class RequestServer:
         log = read_committed(spark, self.log_path, self.commits)
         if log is None:
             return spark.createDataFrame([], LOG_SCHEMA)
-        return log.withColumnRenamed("unit", "stream_batch")
+        return _typed(log, LOG_SCHEMA)
 
     def recommendations(self, spark: SparkSession) -> DataFrame:
         recs = read_committed(spark, self.recs_path, self.commits)
         if recs is None:
             return spark.createDataFrame([], RECOMMENDATION_SCHEMA)
-        return recs.withColumnRenamed("unit", "stream_batch")
+        return _typed(recs, RECOMMENDATION_SCHEMA)
 
     def latest_plays(self, spark: SparkSession) -> DataFrame:
         """The plays of the newest version, one row per listener and artist."""
@@ -398,6 +427,19 @@ class RequestServer:
             "epoch", "merged_plays", "total_plays", "n_users", "n_artists")], "committed_at")
 
 
+def _at_once(spark: SparkSession, jobs: list[Callable[[], None]]) -> None:
+    """Run independent Spark jobs side by side: a small one leaves most of the cluster idle."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        for job in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
+            job.result()
+
+
+def _typed(rows: DataFrame, schema: str) -> DataFrame:
+    """Committed rows in the columns and types of `schema`; the values of partition folders come without them."""
+    fields = (pair.split(" ") for pair in schema.split(", "))
+    return rows.withColumnRenamed("unit", "stream_batch").select(*[F.col(name).cast(kind).alias(name) for name, kind in fields])
+
+
 def run_until_caught_up(stream: DataFrame, server: RequestServer, checkpoint: str):
     """Process everything available in the stream once, then stop (restartable from `checkpoint`)."""
     query = (stream.writeStream.foreachBatch(server).option("checkpointLocation", checkpoint)

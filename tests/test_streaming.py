@@ -135,6 +135,39 @@ def test_restart_and_replay_leave_one_copy(spark, model_version, tmp_dir):
     assert single.cells.current(spark).count() == cells_before
 
 
+def test_the_log_has_one_partition_per_epoch_and_batch(spark, model_version, tmp_dir):
+    version, known = model_version
+    lines = request_lines(70, seed=8)
+    rows = request_rows(lines)
+    server = RequestServer(os.path.join(tmp_dir, "state"), ServeSettings(batch_size=10, threshold=20), version)
+    server.initialize()
+    server.process(spark.createDataFrame(rows[:25], REQUEST_EVENTS), 0)
+
+    def files():
+        return {os.path.join(d, f)[len(server.log_path) + 1:] for d, _, names in os.walk(server.log_path) for f in names
+                if f.endswith(".parquet")}
+
+    before = files()
+    assert {f.rpartition("/unit=")[0] for f in before} == {f"epoch={b // 2}/batch_id={b}" for b in range(3)}
+    # A micro-batch that fails before its commit record is done again in its own partitions, and others are left alone.
+    commit, server.commits.commit = server.commits.commit, lambda *args, **extra: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        server.process(spark.createDataFrame(rows[25:], REQUEST_EVENTS), 1)
+    failed = files() - before
+    server.commits.commit = commit
+    server.process(spark.createDataFrame(rows[25:], REQUEST_EVENTS), 1)
+    after = files()
+    assert before < after and not failed & after
+    assert {f.rpartition("/unit=")[0] for f in after} == {f"epoch={b // 2}/batch_id={b}" for b in range(7)}
+    assert spark.read.parquet(server.log_path).count() == 70
+    assert {r[0]: (r[1], r[3]) for r in log_rows(server, spark)} == expected_statuses(lines, 10, 20, known)
+
+    # The outcomes were counted while the log was written.
+    counts = server.commits.records(spark).where("unit >= 0").agg(*[F.sum(f"n_{s}") for s in ("served", "repeat", "rejected")]).first()
+    want = [status for _, status in expected_statuses(lines, 10, 20, known).values()]
+    assert list(counts) == [want.count(s) for s in ("served", "repeat", "rejected")]
+
+
 def test_refresh_merges_each_complete_epoch_once(spark, model_version, tmp_dir):
     version, _ = model_version
     lines = request_lines(50, seed=11)
