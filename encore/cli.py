@@ -4,8 +4,8 @@
     spark-submit --py-files encore.zip -m encore ...   (or any launcher that runs the module)
 
 Jobs are the functions of `encore.plans`, e.g. `compute_ratings`, `als_recommend`,
-`stream_refresh`. Without `--out` the first rows are shown; with it the result is
-written as Parquet to a new folder.
+`stream_refresh`; for `rate_play_folder` DATA_DIR is a folder of play files. Without `--out`
+the first rows are shown; with it the result is written as Parquet to a new folder.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from encore.plans import feedback, ingest, models, ratings, scoring, serving, splits, store
+from encore.plans import discovery, feedback, ingest, insights, models, ratings, rebuild, scoring, serving, splits, store
 
-MODULES = (ingest, ratings, feedback, splits, scoring, models, store, serving)
+MODULES = (ingest, ratings, feedback, splits, scoring, models, store, serving, discovery, rebuild, insights)
 STREAMING_SOURCES = {"requests_stream"}  # returns an unstarted stream, not a result
 
 
@@ -26,7 +26,7 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sig = inspect.signature(fn)
             if (fn.__module__ == module.__name__ and not name.startswith("_") and not name.endswith("_df")
-                    and list(sig.parameters)[:2] == ["spark", "data_dir"] and sig.return_annotation == "DataFrame"
+                    and list(sig.parameters)[:2] in (["spark", "data_dir"], ["spark", "folder"]) and sig.return_annotation == "DataFrame"
                     and name not in STREAMING_SOURCES):
                 found[name] = fn
     return found

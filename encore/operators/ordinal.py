@@ -34,3 +34,15 @@ def with_position(df: DataFrame, order: list[Column | str], name: str = "pos") -
     return (tagged.join(F.broadcast(offsets), "_part")
             .withColumn(name, F.col("_offset") + index + 1)
             .drop("_part", "_mono", "_offset"))
+
+
+def with_shared_position(df: DataFrame, by: str, within: list[str] | None = None, name: str = "position") -> DataFrame:
+    """Add 1 plus the number of rows with a larger `by`, so equal values share a position; optionally in each group.
+
+    Only the distinct values are ordered, not the rows, so no group has to fit into one task.
+    """
+    keys = [*(within or []), by]
+    values = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    larger = Window.partitionBy(*(within or [])).orderBy(F.desc(by)).rowsBetween(Window.unboundedPreceding, -1)
+    places = values.select(*keys, (F.coalesce(F.sum("_rows").over(larger), F.lit(0)) + 1).alias(name))
+    return df.join(places, keys)

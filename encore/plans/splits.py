@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from encore.operators.scoring import score_pairs
 from encore.operators.split import SPLITS, split_rows
 from encore.plans import sql_fragments as q
 from encore.session import new_work_dir
-from encore.sources.plays import ingest_plays, play_line_rejects
+from encore.sources.plays import ingest_plays, load_play_files, play_line_rejects
 from encore.sources.tables import read_table, set_aside, written
 from encore.sources.text import play_line, write_lines
 
@@ -96,3 +97,27 @@ SPLIT_MSE_FIXED_SQL = (
     f"SELECT r.split, count(*)::BIGINT AS n_scored, avg(pow(r.rating - {q.dot('u.features', 'a.features')}, 2)) AS mse "
     f"FROM ({_split_ratings_sql()}) r JOIN user_factors u ON u.id = r.user_id JOIN artist_factors a "
     f"ON a.id = r.artist_id WHERE r.rating IS NOT NULL GROUP BY r.split) e USING (split)")
+
+
+def rate_play_folder(spark: SparkSession, folder: str, out: str | None = None, seed: int = SEED) -> DataFrame:
+    """From a folder of play files to train, validation and test folders, and the ratings of each.
+
+    The valid lines are split 60/20/20 and written as prepared text to `<out>/split=<name>` (default: a new work folder); lines
+    that cannot be parsed are set aside with their file. The ratings come from the written folders, each scaled by the
+    listener's maximum there: split, user_name, user_id, artist_name, artist_id, plays, rating. The draw depends on the seed and on
+    what a line says, with copies of a line numbered, so a rerun over the same files gives the same splits.
+    """
+    out = out or os.path.join(new_work_dir(spark, "rate_play_folder"), "plays")
+    plays, rejects = load_play_files(spark, folder)
+    set_aside(rejects, "rate_play_folder")
+    said = ["file", "user_name", "artist_name", "plays"]
+    copies = plays.groupBy(*said).count().withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "count")))
+    parts = split_rows(copies.withColumn("key", F.to_json(F.struct(*said, "copy"))), key="key", seed=seed)
+    write_lines(with_ids(parts).select("split", play_line().alias("line")), out, partition_by=["split"])
+    rated = []
+    for split in SPLITS:
+        part = spark.read.option("lineSep", "\n").text(out).where(F.col("split") == split)
+        own = ingest_plays(part.select(F.lit(None).cast("bigint").alias("line_id"), F.col("value").alias("line"))).drop("line_id")
+        rated.append(with_ids(scale_ratings(own)).select(
+            F.lit(split).alias("split"), "user_name", "user_id", "artist_name", "artist_id", "plays", "rating"))
+    return reduce(DataFrame.unionByName, rated)

@@ -176,8 +176,11 @@ class Progress:
 class RequestServer:
     """The `foreachBatch` handler of the request stream, with its state under `root`."""
 
-    def __init__(self, root: str, settings: ServeSettings = ServeSettings(), base: ModelVersion | None = None):
+    def __init__(self, root: str, settings: ServeSettings = ServeSettings(), base: ModelVersion | None = None,
+                 model_path: str | None = None):
+        """`model_path` is where later starts find the model; each refresh saves its own there."""
         self.root = root
+        self.model_path = model_path
         self.settings = settings
         self.base = base
         self.log_path = os.path.join(root, "log")
@@ -252,6 +255,8 @@ class RequestServer:
         self.versions.publish(tables, version=epoch + 1, models={"model": model}, epoch=epoch, merged_plays=merged_plays,
                               total_plays=plays.agg(F.sum("plays")).first()[0], n_users=model.user_factors.count(),
                               n_artists=model.item_factors.count())
+        if self.model_path:
+            model.save(self.model_path)
 
     def _version(self, spark: SparkSession, version: int) -> ModelVersion | None:
         """Version 0 is the stored input; later versions come from the snapshot store."""
