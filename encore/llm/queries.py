@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from encore.llm import (decontaminate, language_id, near_dedup, ngram_quality, packing, quality_rules, repeated_windows,
                         secret_scan, sharding, substring_dedup, target_sampling, toxicity, vector_codes)
 from encore.llm.work_tables import broadcast_if_small
+from encore.session import new_work_dir
 from encore.sources.tables import read_table, written
 
 
@@ -90,9 +91,13 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
 
 
-def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal all documents over eight shards of nearly equal bytes, numbered within each shard."""
-    rows, slots = sharding.shard_documents(read_table(spark, data_dir, "documents"), shards=8)
+def assign_shards(spark: SparkSession, data_dir: str, map_path: str | None = None) -> DataFrame:
+    """Deal all documents over eight shards of nearly equal bytes, numbered within each shard.
+
+    `map_path` keeps the versions of the slot map from run to run; by default a new folder is used.
+    """
+    map_path = map_path or new_work_dir(spark, "slot_map")
+    rows, slots = sharding.shard_documents(read_table(spark, data_dir, "documents"), 8, map_path)
     return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
                        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", F.lit(slots.version).alias("map_version"))
 

@@ -2,14 +2,15 @@
 
 A document hashes into one of `SLOTS` slots, and a small versioned table maps slots to shards. Rebalancing never
 touches documents: it weighs the slots and edits the map, moving as few slots as it takes, so most of the data stays
-where it is. Equal texts share a slot and so a shard. A slot heavier than half a shard - mostly copies of one
-text - would tip the balance; it is spread over all slots by document id, which the map records.
+where it is. Equal texts share a slot and so a shard. Only a text whose copies outweigh a whole
+shard can't stay together: its documents are spread over all slots by their ids, and the map records its hash.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ CELL_ROWS = 50_000
 
 @dataclass(frozen=True)
 class SlotMap:
-    """One version of the map: the shard of each slot, and the slots spread by document id."""
+    """One version of the map: the shard of each slot, and the hashes of texts spread by document id."""
 
     version: int
     shards: int
@@ -41,9 +42,9 @@ def text_hash(text: Column) -> Column:
 
 
 def slot_of(spread: tuple[int, ...], hashed: Column, doc_id: Column) -> Column:
-    """The slot of a document by its `text_hash`, or by its id if the slot is spread."""
+    """The slot of a document by its `text_hash`, or by its id if the text is spread."""
     own = F.pmod(hashed, F.lit(SLOTS)).cast("int")
-    return F.when(own.isin(*spread), F.pmod(F.xxhash64(doc_id), F.lit(SLOTS)).cast("int")).otherwise(own) if spread else own
+    return F.when(hashed.isin(*spread), F.pmod(F.xxhash64(doc_id), F.lit(SLOTS)).cast("int")).otherwise(own) if spread else own
 
 
 def size_of(text: Column) -> Column:
@@ -74,7 +75,7 @@ def rebalance(old: SlotMap, weights: dict[int, int]) -> SlotMap:
 def save_map(spark: SparkSession, slots: SlotMap, path: str) -> None:
     """Add a version to the stored map."""
     spark.createDataFrame([(slots.version, slots.shards, list(slots.shard_of), list(slots.spread))],
-                          "version int, shards int, shard_of array<int>, spread array<int>").write.mode("append").parquet(path)
+                          "version int, shards int, shard_of array<int>, spread array<bigint>").write.mode("append").parquet(path)
 
 
 def load_map(spark: SparkSession, path: str, version: int | None = None) -> SlotMap:
@@ -84,18 +85,36 @@ def load_map(spark: SparkSession, path: str, version: int | None = None) -> Slot
     return SlotMap(row.version, row.shards, tuple(row.shard_of), tuple(row.spread))
 
 
+def last_map(spark: SparkSession, path: str, shards: int) -> SlotMap:
+    """The newest stored map, its slots dealt over `shards` if it had another number of them; version 0 if none is stored."""
+    try:
+        slots = load_map(spark, path)
+    except AnalysisException:
+        return first_map(shards)
+    left = zip(slots.shard_of, first_map(shards).shard_of, strict=True)
+    return replace(slots, shards=shards, shard_of=tuple(now if now < shards else new for now, new in left))
+
+
 def balanced_map(rows: DataFrame, old: SlotMap) -> SlotMap:
-    """Weigh the slots of rows of (doc_id, text_hash, size) and edit the map; the driver sees one weight per slot."""
+    """Weigh the slots of rows of (doc_id, text_hash, size) and edit the map.
+
+    The driver sees one weight per slot, and the few texts that outweigh a shard: there are fewer of them than shards.
+    """
 
     def weigh(spread: tuple[int, ...]) -> dict[int, int]:
         slot = slot_of(spread, F.col("text_hash"), F.col("doc_id"))
         return {r.slot: r.bytes for r in rows.groupBy(slot.alias("slot")).agg(F.sum("size").alias("bytes")).collect()}
 
     weights = weigh(old.spread)
-    heavy = {slot for slot, weight in weights.items() if 2 * weight * old.shards > sum(weights.values())} - set(old.spread)
-    if heavy:
-        old = replace(old, spread=tuple(sorted(heavy.union(old.spread))))
-        weights = weigh(old.spread)
+    total = sum(weights.values())
+    crowded = [slot for slot, weight in weights.items() if weight * old.shards > total]
+    if crowded:
+        slot = slot_of(old.spread, F.col("text_hash"), F.col("doc_id"))
+        by_text = rows.where(slot.isin(crowded)).groupBy("text_hash").agg(F.sum("size").alias("bytes"))
+        heavy = {r.text_hash for r in by_text.where(F.col("bytes") * old.shards > total).collect()} - set(old.spread)
+        if heavy:
+            old = replace(old, spread=tuple(sorted(heavy.union(old.spread))))
+            weights = weigh(old.spread)
     return rebalance(old, weights)
 
 
@@ -130,15 +149,19 @@ def write_shards(docs: DataFrame, slots: SlotMap, path: str) -> None:
     with_shard(docs, slots).write.partitionBy("shard").parquet(path)
 
 
-def shard_documents(docs: DataFrame, shards: int = 8) -> tuple[DataFrame, SlotMap]:
+def shard_documents(docs: DataFrame, shards: int = 8, map_path: str | None = None) -> tuple[DataFrame, SlotMap]:
     """Balance the documents over `shards`: (doc_id, size, text_crc32, virtual_slot, shard, place) and the new map.
 
-    `size` counts UTF-8 bytes and one more; null texts count as empty. Rows equal in both doc_id and text stay together.
+    With `map_path` the last map stored there is edited, and the result stored as its next version; so what was sharded
+    before mostly stays in place. `size` counts UTF-8 bytes and one more; null texts count as empty. Equal texts share a shard
+    unless they outweigh one.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     slim = written(docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", size_of(text).alias("size"),
         F.crc32(text).alias("text_crc32"), text_hash(text).alias("text_hash")), "shard_sizes")
-    slots = balanced_map(slim, first_map(shards))
+    slots = balanced_map(slim, last_map(docs.sparkSession, map_path, shards) if map_path else first_map(shards))
+    if map_path:
+        save_map(docs.sparkSession, slots, map_path)
     placed = with_place(with_shard(slim, slots, F.col("text_hash")), "row")
     return placed.select("doc_id", "size", "text_crc32", "virtual_slot", "shard", "place"), slots

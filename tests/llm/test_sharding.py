@@ -32,6 +32,31 @@ def test_a_text_that_outweighs_a_shard_is_spread(documents):
     assert slots.spread and max(loads.values()) - min(loads.values()) < 0.05 * sum(loads.values()) / 4
 
 
+def test_a_heavy_text_that_fits_into_a_shard_stays_together(documents):
+    texts = ["copy" * 20] * 300 + [f"some other text {i}" * 3 for i in range(1_500)]
+    rows, slots = s.shard_documents(documents(texts), 4)
+    loads, of_copies = defaultdict(int), set()
+    for r in rows.collect():
+        loads[r.shard] += r.size
+        if r.doc_id < 300:
+            of_copies.add(r.shard)
+    assert 300 * 81 > 0.5 * sum(loads.values()) / 4 and not slots.spread and len(of_copies) == 1
+    assert max(loads.values()) - min(loads.values()) < 0.05 * sum(loads.values()) / 4
+
+
+def test_the_stored_map_is_edited_from_run_to_run(documents, tmp_dir):
+    texts, path = [f"text {i}" * (1 + i % 9) for i in range(900)], f"{tmp_dir}/map"
+    first = {r.doc_id: r.shard for r in s.shard_documents(documents(texts), 4, path)[0].collect()}
+    rows, slots = s.shard_documents(documents(texts + ["new text"] * 40), 4, path)
+    second = {r.doc_id: r.shard for r in rows.collect()}
+    assert slots.version == 2 and slots == s.load_map(rows.sparkSession, path)
+    assert sum(first[i] != second[i] for i in first) < 90
+    grown, slots = s.shard_documents(documents(texts), 5, path)
+    third = {r.doc_id: r.shard for r in grown.collect()}
+    assert slots.version == 3 and set(third.values()) == set(range(5))
+    assert sum(third[i] != second[i] for i in third) < 400
+
+
 def test_rebalancing_moves_little_and_versions_can_be_reloaded(spark, tmp_dir):
     weights = {slot: 100 for slot in range(s.SLOTS)}
     one = s.rebalance(s.first_map(8), weights)
