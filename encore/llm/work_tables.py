@@ -12,13 +12,14 @@ BROADCAST_BYTES = 32 << 20
 
 
 def size_in_bytes(value: Column, kind: T.DataType) -> Column:
-    """About how much memory a value takes; elements of arrays must be of fixed size."""
+    """About how much memory a value takes; strings in arrays are taken for short ones."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return F.coalesce(F.octet_length(value), F.lit(0)) + 16
     if isinstance(kind, T.StructType):
         return sum((size_in_bytes(value[f.name], f.dataType) for f in kind.fields), F.lit(8))
     if isinstance(kind, T.ArrayType):
-        width = 8 * (1 + len(kind.elementType.fields)) if isinstance(kind.elementType, T.StructType) else 8
+        inner = kind.elementType
+        width = 8 * (1 + len(inner.fields)) if isinstance(inner, T.StructType) else 48 if isinstance(inner, T.StringType) else 8
         return F.greatest(F.size(value), F.lit(0)) * width + 16
     return F.lit(8)
 

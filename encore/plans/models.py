@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from encore.functions import with_ids
 from encore.operators import ratings as rating_ops
-from encore.operators.model import CANDIDATE_SETTINGS, FactorModel, finite_ratings, train_factor_model
+from encore.operators.model import NUM_BLOCKS, CANDIDATE_SETTINGS, FactorModel, finite_ratings, train_factor_model
 from encore.operators.recommend import TOP_K, recommend_unheard
 from encore.operators.scoring import mean_squared_error, score_pairs
 from encore.operators.snapshots import SnapshotStore
@@ -28,18 +28,18 @@ def _triples(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_ops.rating_triples(rating_ops.compute_ratings(stored_plays(spark, data_dir)))
 
 
-def als_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_train(spark: SparkSession, data_dir: str, num_blocks: int = NUM_BLOCKS) -> DataFrame:
     """The production model (rank 10, 10 iterations, λ 0.01) trained on all ratings and saved.
 
     Returns the saved model's factors, read back from where it was written.
     """
-    model = train_factor_model(_triples(spark, data_dir))
+    model = train_factor_model(_triples(spark, data_dir), num_blocks=num_blocks)
     path = os.path.join(new_work_dir(spark, "als_train"), "model")
     model.save(path)
     return FactorModel.load(spark, path).factors()
 
 
-def als_recommend(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+def als_recommend(spark: SparkSession, data_dir: str, k: int = TOP_K, num_blocks: int = NUM_BLOCKS) -> DataFrame:
     """The production model trained on all ratings and saved, then up to k unplayed artists for every trained listener.
 
     The stored plays are trimmed and hashed once and kept for the ratings, listeners,
@@ -47,7 +47,7 @@ def als_recommend(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFra
     """
     plays = with_ids(stored_plays(spark, data_dir)).persist()
     triples = rating_ops.rating_triples(rating_ops.scale_ratings(plays))
-    model = train_factor_model(triples)
+    model = train_factor_model(triples, num_blocks=num_blocks)
     work = new_work_dir(spark, "als_recommend")
     model.save(os.path.join(work, "model"))
     users = plays.select("user_name", "user_id").distinct()
@@ -131,25 +131,25 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return FactorModel.load(spark, path).factors()
 
 
-def train_from_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_from_rating_lines(spark: SparkSession, data_dir: str, num_blocks: int = NUM_BLOCKS) -> DataFrame:
     """The production model trained directly on stored rating lines; malformed lines are reported, not trained on."""
     lines = read_table(spark, data_dir, "rating_lines")
     work = new_work_dir(spark, "train_from_rating_lines")
     rating_src.rating_line_rejects(lines).write.parquet(os.path.join(work, "rejects"))
     triples = finite_ratings(rating_src.ingest_rating_triples(lines, mode="drop"))
-    model = train_factor_model(triples.select("user_id", "artist_id", "rating"))
+    model = train_factor_model(triples.select("user_id", "artist_id", "rating"), num_blocks=num_blocks)
     model.save(os.path.join(work, "model"))
     return FactorModel.load(spark, os.path.join(work, "model")).factors()
 
 
-def retrain_after_merge(spark: SparkSession, data_dir: str, epoch: int | None = None) -> DataFrame:
+def retrain_after_merge(spark: SparkSession, data_dir: str, epoch: int | None = None, num_blocks: int = NUM_BLOCKS) -> DataFrame:
     """One epoch's feedback merged, ratings recomputed, the model retrained and the dictionary rebuilt.
 
     Plays, model and dictionary are published together as one snapshot version.
     """
     rated = merged_ratings(spark, data_dir, epoch)
     plays = rated.select("user_name", "user_id", "artist_name", "artist_id", "plays")
-    model = train_factor_model(rating_ops.rating_triples(rated))
+    model = train_factor_model(rating_ops.rating_triples(rated), num_blocks=num_blocks)
     store = SnapshotStore(new_work_dir(spark, "retrain_after_merge"))
     version = store.publish({"plays": plays, "dictionary": rating_ops.artist_dictionary(plays)},
                             models={"model": model})

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import ratings as rating_ops
-from encore.operators.merge import merge_plays
-from encore.operators.model import train_factor_model
+from encore.operators.merge import count_requests, merge_plays, union_plays
+from encore.operators.model import NUM_BLOCKS, train_factor_model
 from encore.operators.recommend import recommend_unheard
 from encore.operators.snapshots import SnapshotStore
 from encore.operators.store import CellStore
@@ -61,23 +61,28 @@ MERGE_EPOCHS_SQL = (
     f"({q.logged_plays()})) GROUP BY user_name, artist_name")
 
 
-def nightly_rebuild(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def nightly_rebuild(spark: SparkSession, data_dir: str, root: str | None = None, num_blocks: int = NUM_BLOCKS) -> DataFrame:
     """Merge all logged requests into the play lines, rate, retrain, and list unplayed artists for every listener.
 
-    `root` keeps the versions and the score cells from night to night: a later run merges only epochs that no version
-    holds. Plays, model and artist names are published together.
+    `root` keeps the versions and the score cells from night to night. A version holds the summed feedback of closed epochs,
+    each merged once. The newest epoch may still be written to: it is counted from the log every night until a later one
+    exists. The play lines are read anew each time, so added lines enter. Plays, model and names are published together.
     """
     root = root or new_work_dir(spark, "nightly_rebuild")
     store, lines = SnapshotStore(os.path.join(root, "versions")), read_table(spark, data_dir, "play_lines")
     set_aside(play_line_rejects(lines), "nightly_rebuild")
     latest = store.latest(spark)
-    stored = ingest_plays(lines) if latest is None else store.read(latest, "plays", spark)
     logged = logged_plays(read_table(spark, data_dir, "request_log"))
-    fresh = sorted({r.epoch for r in logged.select("epoch").distinct().collect()} - held_epochs(spark, store))
-    plays = written(merge_plays(stored, logged.where(F.col("epoch").isin(fresh))), "merged_plays")
-    model = train_factor_model(rating_ops.rating_triples(rating_ops.scale_ratings(plays)))
+    held, epochs = held_epochs(spark, store), sorted(r.epoch for r in logged.select("epoch").distinct().collect())
+    closed = [epoch for epoch in epochs[:-1] if epoch not in held]
+    added = logged.where(F.col("epoch").isin(closed))
+    feedback = written(count_requests(added) if latest is None else merge_plays(store.read(latest, "feedback", spark), added), "feedback")
+    still_open = logged.where(F.col("epoch").isin([epoch for epoch in epochs[-1:] if epoch not in held]))
+    plays = written(merge_plays(ingest_plays(lines), union_plays(feedback, still_open)), "merged_plays")
+    model = train_factor_model(rating_ops.rating_triples(rating_ops.scale_ratings(plays)), num_blocks=num_blocks)
     names = written(rating_ops.artist_dictionary(plays), "names")
-    store.publish({"plays": plays, "dictionary": names}, models={"model": model}, epochs=[int(e) for e in fresh])
+    store.publish({"plays": plays, "dictionary": names, "feedback": feedback}, models={"model": model},
+                  epochs=[int(e) for e in closed])
     users = plays.select("user_name", "user_id").distinct()
     recs = recommend_unheard(users, model.user_factors, model.item_factors, rating_ops.play_history(plays), names)
     report = written(recs.select("user_name", "rank", "artist_id", "artist_name", "score"), "recommendations")

@@ -45,7 +45,7 @@ from pyspark.sql import functions as F
 from encore.functions import java_hash, with_ids
 from encore.operators import ratings as rating_ops
 from encore.operators.merge import merge_plays, sum_plays
-from encore.operators.model import FactorModel, train_factor_model
+from encore.operators.model import NUM_BLOCKS, FactorModel, train_factor_model
 from encore.operators.commits import CommitLog, new_attempt, read_committed, write_attempt
 from encore.operators.ordinal import with_position, with_position_of_few
 from encore.operators.recommend import recommend_unheard
@@ -69,7 +69,7 @@ SMALL_BATCH = 20_000  # requests that one task may number
 
 @dataclass(frozen=True)
 class ServeSettings:
-    """B requests per serving batch, refresh after N requests, k artists per list."""
+    """B requests per serving batch, refresh after N requests, k artists per list, blocks of a retrained model."""
 
     batch_size: int = 100
     threshold: int = 5
@@ -77,6 +77,7 @@ class ServeSettings:
     refresh: bool = False
     statuses: bool = True
     recommend: bool = True
+    num_blocks: int = NUM_BLOCKS
 
     @property
     def batches_per_epoch(self) -> int:
@@ -397,7 +398,7 @@ class RequestServer:
         logged = log.select("user_name", "artist_name", F.lit(1).cast("bigint").alias("plays"))
         plays = self._version(spark, epoch).plays.select("user_name", "artist_name", "plays")
         merged = written(merge_plays(plays, logged), "merged_plays")
-        model = train_factor_model(rating_ops.rating_triples(rating_ops.scale_ratings(merged)))
+        model = train_factor_model(rating_ops.rating_triples(rating_ops.scale_ratings(merged)), num_blocks=self.settings.num_blocks)
         self._publish(epoch, merged, model, logged.count())
         self._versions_published(spark).add(epoch + 1)
 

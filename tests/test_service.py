@@ -5,10 +5,12 @@ import os
 from pyspark.sql import functions as F
 
 from encore.operators.model import FactorModel
+from encore.operators.snapshots import SnapshotStore
+from encore.plans.rebuild import nightly_rebuild
 from encore.plans.splits import rate_play_folder
 from encore.streaming.server import RequestServer, ServeSettings
 from encore.streaming.service import first_version
-from fixtures import REQUEST_EVENTS, REQUEST_LOG, java_hash, request_rows
+from fixtures import REQUEST_EVENTS, REQUEST_LOG, java_hash, request_rows, write_folder
 
 
 def test_a_folder_of_play_files_becomes_splits_and_ratings(spark, tmp_dir):
@@ -31,6 +33,24 @@ def test_a_folder_of_play_files_becomes_splits_and_ratings(spark, tmp_dir):
     assert again.exceptAll(rated).count() == rated.exceptAll(again).count() == 0
 
 
+def test_nightly_rebuilds_take_new_lines_and_late_requests_once(spark, tmp_dir):
+    def night(lines, log):
+        folder = write_folder(spark, {"play_lines": ([(i, "f", line) for i, line in enumerate(lines)], "line_id bigint, file string, line string"),
+                                      "request_log": ([(i, e, e, f"{u}:##:0:##:{a}:##:0:##:1") for i, (e, u, a) in enumerate(log)], REQUEST_LOG)})
+        nightly_rebuild(spark, folder, root)
+        store = SnapshotStore(os.path.join(root, "versions"))
+        return {(r.user_name, r.artist_name): r.plays for r in store.read(store.latest(spark), "plays").collect()}
+
+    root = os.path.join(tmp_dir, "nightly")
+    lines = [f"u{i}\tx\ta{j}\t{1 + (i + j) % 3}" for i in range(4) for j in range(4)]
+    log = [(0, "u0", "a0"), (1, "u0", "a0"), (1, "u9", "a1")]
+    assert night(lines, log)["u0", "a0"] == 3
+    assert night(lines, log)["u0", "a0"] == 3
+    # A late request of the epoch that was open, a new epoch, and a new play line.
+    later = night([*lines, "new\tx\ta0\t7"], [*log, (1, "u0", "a0"), (2, "u0", "a0")])
+    assert later["u0", "a0"] == 5 and later["new", "a0"] == 7 and later["u9", "a1"] == 1
+
+
 def test_later_starts_use_the_refreshed_model(spark, tmp_dir):
     plays = spark.createDataFrame([(f"u{i}", f"a{j}", 1 + (i * 7 + j) % 5) for i in range(8) for j in range(9)],
                                   "user_name string, artist_name string, plays bigint")
