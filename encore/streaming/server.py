@@ -381,7 +381,7 @@ class RequestServer:
         users = served.select("user_name", "user_id").distinct()
         lists = recommend_unheard(users, current.model.user_factors, current.catalog, current.history, current.names, k)
         recs = served.select("request_id", "ordinal", "epoch", "batch_id", "user_name").join(
-            lists.drop("user_id"), "user_name").persist()
+            lists.drop("user_id"), "user_name").repartition("epoch").persist()  # one file for each epoch's partition
         commit = self._cell_base(served.sparkSession) + stream_batch
         cells = recs.select("user_name", "artist_name", "score", "epoch", "batch_id",
                             (F.col("ordinal") * (k + 1) + F.col("rank")).alias("seq"), F.lit(commit).alias("commit"))
