@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from encore.operators.split import SPLITS
 from encore.plans.feedback import merged_ratings
 from encore.plans.ingest import stored_plays
 from encore.plans.splits import split_ratings_df
-from encore.session import new_work_dir
+from encore.session import at_once, new_work_dir
 from encore.sources import ratings as rating_src
 from encore.sources.tables import read_table, written
 
@@ -77,11 +78,14 @@ _COMPARE_SCHEMA = T.StructType([
 ])
 
 
-def _comparison(parts: dict[str, DataFrame]):
-    models = [train_factor_model(parts["train"], rank, iters, reg) for rank, iters, reg in CANDIDATE_SETTINGS]
-    rows = [(i, rank, iters, float(reg), *_evaluate(model, parts["validation"]))
-            for i, ((rank, iters, reg), model) in enumerate(zip(CANDIDATE_SETTINGS, models, strict=True))]
-    return models, rows
+def _comparison(parts: dict[str, DataFrame]) -> tuple[list[FactorModel], list[tuple]]:
+    """A model for each setting and its validation error; the settings are trained side by side."""
+    def compared(rank: int, iters: int, reg: float) -> tuple[FactorModel, tuple]:
+        model = train_factor_model(parts["train"], rank, iters, reg)
+        return model, (rank, iters, float(reg), *_evaluate(model, parts["validation"]))
+
+    found = at_once(parts["train"].sparkSession, [partial(compared, *setting) for setting in CANDIDATE_SETTINGS])
+    return [model for model, _ in found], [(i, *row) for i, (_, row) in enumerate(found)]
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:

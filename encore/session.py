@@ -11,7 +11,11 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -65,6 +69,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def at_once(spark: SparkSession, jobs: list[Callable[[], Any]]) -> list[Any]:
+    """Run independent Spark jobs side by side and return their results: a small one leaves most of the cluster idle."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [job.result() for job in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]]
+
+
 _SHIPPED: set[str] = set()
 
 

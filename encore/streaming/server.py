@@ -33,12 +33,9 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,9 +49,11 @@ from encore.operators.recommend import recommend_unheard
 from encore.operators.snapshots import SnapshotStore
 from encore.operators.store import CellStore
 from encore.operators.topk import Catalog, prepare_catalog
+from encore.session import at_once
 from encore.sources.requests import REQUEST_EVENT_SCHEMA, distinct_requests, parse_requests
 from encore.sources.tables import written
 from encore.sources.text import rating_line
+from encore.streaming.copies import first_deliveries
 
 STATUSES = SERVED, UNKNOWN, REPEAT, REJECTED, LOGGED = "served", "unknown", "repeat", "rejected", "logged"
 LOG_SCHEMA = ("request_id bigint, received_at timestamp, ordinal bigint, status string, user_name string, user_id int, "
@@ -370,7 +369,7 @@ class RequestServer:
         recommend = s.statuses and s.recommend and current is not None
         if recommend:
             writes.append(lambda: self._recommend(statuses.where(F.col("status") == SERVED), current, unit))
-        _at_once(requests.sparkSession, writes)
+        at_once(requests.sparkSession, writes)
         statuses.unpersist()
         return Counter(counted.get)
 
@@ -386,7 +385,7 @@ class RequestServer:
         cells = recs.select("user_name", "artist_name", "score", "epoch", "batch_id",
                             (F.col("ordinal") * (k + 1) + F.col("rank")).alias("seq"), F.lit(commit).alias("commit"))
         listed = recs.select("request_id", "epoch", "batch_id", "user_name", "rank", "artist_id", "artist_name", "score")
-        _at_once(served.sparkSession, [lambda: write_attempt(listed, self.recs_path, stream_batch, attempt, ["epoch"]),
+        at_once(served.sparkSession, [lambda: write_attempt(listed, self.recs_path, stream_batch, attempt, ["epoch"]),
                                        lambda: self.cells.write(cells, unit=stream_batch, attempt=attempt)])
         recs.unpersist()
 
@@ -433,13 +432,6 @@ class RequestServer:
             "epoch", "merged_plays", "total_plays", "n_users", "n_artists")], "committed_at")
 
 
-def _at_once(spark: SparkSession, jobs: list[Callable[[], None]]) -> None:
-    """Run independent Spark jobs side by side: a small one leaves most of the cluster idle."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        for job in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
-            job.result()
-
-
 def _typed(rows: DataFrame, schema: str) -> DataFrame:
     """Committed rows in the columns and types of `schema`; the values of partition folders come without them."""
     fields = (pair.split(" ") for pair in schema.split(", "))
@@ -463,13 +455,14 @@ def start(stream: DataFrame, server: RequestServer, checkpoint: str, interval: s
 def ingest_request_stream(stream: DataFrame, out_path: str, checkpoint: str):
     """Parse a request stream into `request_id, received_at, user_name, artist_name, valid`, one row per id.
 
-    Copies are removed by streaming deduplication on the request id; its state lives in
+    Copies of any age are removed by bitmaps of the request ids seen, which live in
     the checkpoint, and the Parquet file sink commits each micro-batch exactly once, so
     restarting from the same checkpoint neither loses nor repeats a request. Processes
     what is available, then stops; returns the finished query.
     """
-    parsed = (parse_requests(stream.dropDuplicates(["request_id"]))
-              .select("request_id", "received_at", "user_name", "artist_name", "valid"))
+    events = first_deliveries(stream.select("request_id", F.unix_micros("received_at").alias("received_at"), "line"))
+    parsed = parse_requests(events).select("request_id", F.timestamp_micros("received_at").alias("received_at"),
+                                           "user_name", "artist_name", "valid")
     query = (parsed.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
