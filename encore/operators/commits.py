@@ -40,8 +40,11 @@ class CommitLog:
         cols += [(F.array(*map(F.lit, v)).cast("array<int>") if isinstance(v, list) else F.lit(v)).alias(k) for k, v in extra.items()]
         spark.range(1).select(*cols).write.mode("append").parquet(self.path)
 
-    def records(self, spark: SparkSession) -> DataFrame | None:
-        """The newest commit record of each unit (records may carry different extra values)."""
+    def records(self, spark: SparkSession, withdrawn: bool = False) -> DataFrame | None:
+        """The newest commit record of each unit (records may carry different extra values).
+
+        Units whose newest record is marked `withdrawn` are left out unless asked for.
+        """
         try:
             log = spark.read.option("mergeSchema", "true").parquet(self.path)
         except AnalysisException:
@@ -49,7 +52,10 @@ class CommitLog:
         if log is None:
             return None
         newest = F.max_by(F.struct(*[c for c in log.columns if c != "unit"]), F.struct("committed_at", "attempt"))
-        return log.groupBy("unit").agg(newest.alias("_r")).select("unit", "_r.*")
+        records = log.groupBy("unit").agg(newest.alias("_r")).select("unit", "_r.*")
+        if "withdrawn" not in records.columns:
+            return records
+        return (records if withdrawn else records.where("withdrawn is null")).drop("withdrawn")
 
     def units(self, spark: SparkSession) -> list[int]:
         recs = self.records(spark)

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions import with_ids
+from encore.functions import java_hash, with_ids
 
-PLAY_COLS = ["user_name", "artist_name", "plays"]
+PAIR = ["user_name", "artist_name"]
+PLAY_COLS = [*PAIR, "plays"]
 
 
 def union_plays(stored: DataFrame, logged: DataFrame) -> DataFrame:
@@ -42,3 +43,15 @@ def collapse_duplicate_pairs(plays: DataFrame) -> DataFrame:
 def merge_plays(stored: DataFrame, logged: DataFrame) -> DataFrame:
     """Stored plays plus logged plays, one row per pair: `user_name, user_id, artist_name, artist_id, plays`."""
     return sum_plays(stored.select(*PLAY_COLS).unionByName(logged.select(*PLAY_COLS)))
+
+
+def add_plays(summed: DataFrame, logged: DataFrame) -> DataFrame:
+    """Logged plays added to a table that already has one row per pair; the same result as `merge_plays`.
+
+    Only the log is shuffled if `summed` is stored in buckets by listener and artist: each bucket is joined where it is read.
+    """
+    added = logged.groupBy(*PAIR).agg(F.sum("plays").alias("added"))
+    plays = F.coalesce("plays", F.lit(0)) + F.coalesce("added", F.lit(0))
+    return summed.join(added, PAIR, "full_outer").select(
+        "user_name", F.coalesce("user_id", java_hash("user_name")).alias("user_id"),
+        "artist_name", F.coalesce("artist_id", java_hash("artist_name")).alias("artist_id"), plays.cast("bigint").alias("plays"))

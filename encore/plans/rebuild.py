@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import ratings as rating_ops
-from encore.operators.merge import count_requests, merge_plays, union_plays
+from encore.operators.merge import PAIR, add_plays, count_requests, merge_plays, union_plays
 from encore.operators.model import NUM_BLOCKS, train_factor_model
 from encore.operators.recommend import recommend_unheard
 from encore.operators.snapshots import SnapshotStore
@@ -23,8 +23,8 @@ from encore.sources.tables import read_table, set_aside, written
 
 
 def held_epochs(spark: SparkSession, store: SnapshotStore) -> set[int]:
-    """The epochs that the snapshots of a store already hold."""
-    records = store.commits.records(spark)
+    """The epochs that the snapshots of a store already hold, also through a snapshot withdrawn since."""
+    records = store.commits.records(spark, withdrawn=True)
     if records is None:
         return set()
     return {r.epoch for r in records.select(F.explode("epochs").alias("epoch")).distinct().collect()}
@@ -33,14 +33,16 @@ def held_epochs(spark: SparkSession, store: SnapshotStore) -> set[int]:
 def merge_epoch(store: SnapshotStore, stored: DataFrame, logged: DataFrame, epoch: int) -> bool:
     """Merge one epoch's logged plays onto the newest snapshot, or onto `stored` if there is none.
 
-    An epoch that a snapshot already holds is refused: nothing is published and False is returned.
+    An epoch that a snapshot already holds is refused: nothing is published and False is returned. Snapshots are stored in
+    buckets by listener and artist, so a merge shuffles the epoch's log and leaves the stored plays where they are.
     """
     spark = stored.sparkSession
     if epoch in held_epochs(spark, store):
         return False
-    latest = store.latest(spark)
-    plays = stored if latest is None else store.read(latest, "plays", spark)
-    store.publish({"plays": merge_plays(plays, logged.where(F.col("epoch") == epoch))}, epochs=[int(epoch)])
+    latest, added = store.latest(spark), logged.where(F.col("epoch") == epoch)
+    merged = merge_plays(stored, added) if latest is None else add_plays(store.read(latest, "plays", spark), added)
+    n_buckets = None if latest is None else store.layout(latest, spark)["n_buckets"]
+    store.publish({"plays": merged}, bucket_by={"plays": PAIR}, n_buckets=n_buckets, epochs=[int(epoch)])
     return True
 
 
