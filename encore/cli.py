@@ -13,9 +13,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from encore.plans import discovery, feedback, ingest, insights, models, ratings, rebuild, scoring, serving, splits, store
+from encore.plans import backtest, discovery, erasure, feedback, ingest, insights, models, ratings, rebuild, scoring, serving, splits, store
 
-MODULES = (ingest, ratings, feedback, splits, scoring, models, store, serving, discovery, rebuild, insights)
+MODULES = (ingest, ratings, feedback, splits, scoring, models, store, serving, discovery, rebuild, insights,
+           backtest, erasure)
 STREAMING_SOURCES = {"requests_stream"}  # returns an unstarted stream, not a result
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -76,6 +77,7 @@ def at_once(spark: SparkSession, jobs: list[Callable[[], Any]]) -> list[Any]:
 
 
 _SHIPPED: set[str] = set()
+_SHIPPING = threading.Lock()  # jobs that run side by side may all need the package first
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -87,10 +89,11 @@ def ship_package(spark: SparkSession) -> None:
     import shutil
 
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="encore-pkg-")
-    archive = shutil.make_archive(os.path.join(out_dir, "encore"), "zip", os.path.dirname(pkg_dir), "encore")
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)
+    with _SHIPPING:
+        if sc.applicationId in _SHIPPED:
+            return
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        out_dir = tempfile.mkdtemp(prefix="encore-pkg-")
+        archive = shutil.make_archive(os.path.join(out_dir, "encore"), "zip", os.path.dirname(pkg_dir), "encore")
+        sc.addPyFile(archive)
+        _SHIPPED.add(sc.applicationId)
