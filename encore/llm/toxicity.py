@@ -23,7 +23,7 @@ from encore.session import ship_package
 
 MAX_TOXIC, MAX_UNLABELLED = 1_500, 4_000  # texts the classifier is trained on
 MIN_TEXTS, MIN_DEVIATION = 5, 5.0  # a known word stands in this many texts, and in toxic ones oftener than by chance
-MIN_CHANCE = 0.5  # and by the class prior, this share of the texts with the word is toxic
+MIN_CHANCE = 0.7  # and by the class prior, this share of the texts with the word is toxic
 BEGINNINGS = (6, 8)  # bytes of a word that count by themselves
 EPOCHS, RATE, SHRINK = 300, 0.05, 1e-4
 
