@@ -62,15 +62,17 @@ class CommitLog:
         return [] if recs is None else sorted(int(r.unit) for r in recs.select("unit").collect())
 
 
-def write_attempt(df: DataFrame, path: str, unit: int, attempt: str, partition_by: list[str] | None = None) -> None:
+def write_attempt(df: DataFrame, path: str, unit: int, attempt: str, partition_by: list[str] | None = None,
+                  again: bool = True) -> None:
     """Write `df` as one attempt of `unit` under `path`, partitioned by `partition_by` and then by unit and attempt.
 
     Partitions that the same attempt wrote before are replaced, by Spark's dynamic partition overwrite; all others stay. The
-    name of an attempt is drawn by the process that writes it, so nothing of an earlier run is ever touched.
+    name of an attempt is drawn by the process that writes it, so nothing of an earlier run is ever touched. Replacing takes
+    one step after another for all partitions; a caller that knows it has written none of them says so by `again=False`.
     """
-    (df.withColumn("unit", F.lit(unit).cast("bigint")).withColumn("attempt", F.lit(attempt))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*(partition_by or []), "unit", "attempt").parquet(path))
+    rows = df.withColumn("unit", F.lit(unit).cast("bigint")).withColumn("attempt", F.lit(attempt))
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") if again else rows.write.mode("append")
+    writer.partitionBy(*(partition_by or []), "unit", "attempt").parquet(path)
 
 
 def read_committed(spark: SparkSession, path: str, commits: CommitLog,

@@ -19,21 +19,24 @@ CELL_COLS = ["user_name", "artist_name", "score", "epoch", "batch_id"]
 
 
 class CellStore:
-    """Cell writes under `<root>/cells/commit=<n>/`, each with `seq`, its order inside the commit.
+    """Cell writes under `<root>/cells/`, each with `seq`, its order inside the commit.
+
+    They are partitioned by epoch and commit unless `partition_by` names other columns of theirs.
 
     Writes are appended as attempts of a unit of work and become visible when the unit's
     commit record is written. By default the store keeps its own commit log; a stream
     shares the log of its micro-batches, so cells appear together with the request log.
     """
 
-    def __init__(self, root: str, commits: CommitLog | None = None):
+    def __init__(self, root: str, commits: CommitLog | None = None, partition_by: list[str] | None = None):
         self.root = root
+        self.partition_by = partition_by or ["epoch", "commit"]
         self.data_path = os.path.join(root, "cells")
         self.owns_commits = commits is None
         self.commits = commits or CommitLog(os.path.join(root, "_commits"))
 
     def write(self, cells: DataFrame, unit: int = 0, attempt: str | None = None, commit_col: str = "commit",
-              cluster: bool = False) -> None:
+              cluster: bool = False, again: bool = True) -> None:
         """Write cells (`CELL_COLS`, `seq` and a commit column) as one attempt of `unit`.
 
         Writing a unit again makes the new attempt visible instead of the old one.
@@ -44,10 +47,11 @@ class CellStore:
         out = cells.select(
             F.col("user_name").cast("string"), F.col("artist_name").cast("string"), F.col("score").cast("double"),
             F.col("epoch").cast("bigint"), F.col("batch_id").cast("bigint"), F.col("seq").cast("bigint"),
-            F.col(commit_col).cast("bigint").alias("commit"))
+            F.col(commit_col).cast("bigint").alias("commit"),
+            *[c for c in self.partition_by if c not in (*CELL_COLS, "commit")])
         if cluster:
             out = out.repartition("commit")
-        write_attempt(out, self.data_path, unit, attempt, partition_by=["epoch", "commit"])
+        write_attempt(out, self.data_path, unit, attempt, partition_by=self.partition_by, again=again)
         if self.owns_commits:
             self.commits.commit(cells.sparkSession, unit, attempt)
 

@@ -17,8 +17,11 @@ Each micro-batch goes through `foreachBatch`:
    the ratings are recomputed, the model retrained and the artist dictionary rebuilt,
    and the three are published together as the next snapshot version.
 
-The request log has one partition per epoch and serving batch. A micro-batch writes its own
-part of each, and its commit record last, with the outcomes counted while the log was written.
+The request log has one partition per epoch and serving batch, or with `log_by_batch` off one
+per model version, in files as large as a micro-batch allows. A partition for every hundred requests
+suits a log that is read batch by batch; a long history is served and read faster without them. A
+micro-batch writes its own part, and its commit record last, with the outcomes counted while the log
+was written.
 A replay of a committed micro-batch changes nothing; one that failed half-way is written anew,
 and readers never see what the failed attempt left.
 
@@ -68,7 +71,10 @@ SMALL_BATCH = 20_000  # requests that one task may number
 
 @dataclass(frozen=True)
 class ServeSettings:
-    """B requests per serving batch, refresh after N requests, k artists per list, blocks of a retrained model."""
+    """B requests per serving batch, refresh after N requests, k artists per list, blocks of a retrained model.
+
+    `log_by_batch` gives each epoch and serving batch its own partition of the request log; keep it as it is for a state folder.
+    """
 
     batch_size: int = 100
     threshold: int = 5
@@ -77,6 +83,7 @@ class ServeSettings:
     statuses: bool = True
     recommend: bool = True
     num_blocks: int = NUM_BLOCKS
+    log_by_batch: bool = True
 
     @property
     def batches_per_epoch(self) -> int:
@@ -186,9 +193,10 @@ class RequestServer:
         self.log_path = os.path.join(root, "log")
         self.recs_path = os.path.join(root, "recommendations")
         self.commits = CommitLog(os.path.join(root, "commits"))
-        self.cells = CellStore(root, self.commits)
+        self.cells = CellStore(root, self.commits, partition_by=["version"])
         self.versions = SnapshotStore(os.path.join(root, "versions"))
         self._attempt = new_attempt()  # of all micro-batches of this run
+        self._begun = PRIOR_UNIT  # the last micro-batch that this run began to write
         self._loaded: dict[int, ModelVersion] = {}
         self._base_commit: int | None = None
         self._progress: Progress | None = None
@@ -208,7 +216,7 @@ class RequestServer:
             return
         base, attempt = 0, new_attempt()
         if prior_cells is not None:
-            self.cells.write(prior_cells, unit=PRIOR_UNIT, attempt=attempt, cluster=True)
+            self.cells.write(prior_cells.withColumn("version", F.lit(0)), unit=PRIOR_UNIT, attempt=attempt)
             last = self.cells.writes(spark, pending=(PRIOR_UNIT, attempt)).agg(F.max("commit")).first()[0]
             base = 0 if last is None else int(last) + 1
         self.commits.commit(spark, PRIOR_UNIT, attempt, first_ordinal=0, n=0, cell_commit_base=base)
@@ -237,12 +245,15 @@ class RequestServer:
         return self._progress
 
     def _epoch_log(self, spark: SparkSession, epoch: int, parts: list[tuple[int, int, str]]) -> DataFrame | None:
-        """What the given micro-batches logged in an epoch, read from that epoch's partitions only."""
+        """What the given micro-batches logged in an epoch, read from the partitions that may have it only."""
         writers = [f"{unit}/{attempt}" for last_epoch, unit, attempt in parts if last_epoch >= epoch]
         if not writers:
             return None
-        log = spark.read.option("basePath", self.log_path).parquet(os.path.join(self.log_path, f"epoch={epoch}"))
-        return log.where(F.concat_ws("/", "unit", "attempt").isin(writers)).withColumn("epoch", F.col("epoch").cast("bigint"))
+        version = epoch if self.settings.refresh else 0
+        part = f"epoch={epoch}" if self.settings.log_by_batch else f"version={version}"
+        log = spark.read.option("basePath", self.log_path).parquet(os.path.join(self.log_path, part))
+        return log.where(F.concat_ws("/", "unit", "attempt").isin(writers) & (F.col("epoch") == epoch)).withColumn(
+            "epoch", F.col("epoch").cast("bigint"))
 
     def _versions_published(self, spark: SparkSession) -> set[int]:
         if self._published is None:
@@ -283,14 +294,17 @@ class RequestServer:
         first_epoch = offset // s.requests_per_epoch
         prior_log = self._epoch_log(spark, first_epoch, state.parts) if offset % s.requests_per_epoch else None
 
+        lines = None
         if "_arrival" in batch.columns:
             # Lines without ids are numbered after every committed request, in arrival order: batch number, file
-            # time, file, split, then position inside the split.
-            batch = batch.withColumn("_line", F.monotonically_increasing_id())
+            # time, file, split, then position inside the split. Kept meanwhile: many small files are slow to read again.
+            batch = lines = batch.withColumn("_line", F.monotonically_increasing_id()).persist()
             numbered = self._numbered(batch, batch.limit(SMALL_BATCH + 1).count(), ["_arrival", "_line"])
             batch = numbered.withColumn("request_id", F.lit(offset) + F.col("pos") - 1).drop("pos", "_arrival", "_line")
         requests = parse_requests(distinct_requests(batch.select("request_id", "received_at", "line"))).persist()
         n_new, lowest, newest = requests.agg(F.count("*"), F.min("request_id"), F.max("request_id")).first()
+        if lines is not None:
+            lines.unpersist()
         fresh = requests
         if n_new and state.max_request_id is not None and lowest <= state.max_request_id:
             # Copies of earlier requests are possible only in a batch that goes back in request ids.
@@ -310,16 +324,17 @@ class RequestServer:
         total = offset + n_new
         last_epoch = (total - 1) // s.requests_per_epoch
         unit = (stream_batch, attempt)
+        again, self._begun = self._begun == stream_batch, stream_batch
         parts = [*state.parts, (last_epoch, *unit)]
 
         outcomes: Counter[str] = Counter()
         if s.refresh:
             for epoch in range(first_epoch, last_epoch + 1):
-                outcomes += self._serve(placed.where(F.col("epoch") == epoch), prior_log, unit, epoch, n_new <= SMALL_BATCH)
+                outcomes += self._serve(placed.where(F.col("epoch") == epoch), prior_log, unit, epoch, n_new, again)
                 if total >= (epoch + 1) * s.requests_per_epoch:
                     self._refresh(spark, epoch, parts)
         else:
-            outcomes += self._serve(placed, prior_log, unit, 0, n_new <= SMALL_BATCH)
+            outcomes += self._serve(placed, prior_log, unit, 0, n_new, again)
         requests.unpersist()
         max_id = newest if state.max_request_id is None else max(newest, state.max_request_id)
         self.commits.commit(spark, stream_batch, attempt, first_ordinal=offset, n=n_new, last_epoch=last_epoch,
@@ -353,8 +368,11 @@ class RequestServer:
         return marked.withColumn("status", status).drop("_first_ordinal", "_known")
 
     def _serve(self, requests: DataFrame, prior_log: DataFrame | None, unit: tuple[int, str], version: int,
-               few: bool) -> Counter[str]:
-        """Log the requests with their outcomes, and give served listeners their lists; returns the outcome counts."""
+               n: int, again: bool) -> Counter[str]:
+        """Log the requests with their outcomes, and give served listeners their lists; returns the outcome counts.
+
+        `n` is the size of the micro-batch; `again` says that an earlier try of it may have left files to replace.
+        """
         stream_batch, attempt = unit
         s = self.settings
         current = self._version(requests.sparkSession, version)
@@ -363,30 +381,35 @@ class RequestServer:
         line = F.when(F.col("valid"), rating_line(F.lit("1")))
         rows = statuses.select("request_id", "received_at", "ordinal", "status", "user_name", "user_id",
                                "artist_name", "artist_id", line.alias("line"), "epoch", "batch_id")
-        log = (rows.coalesce(1) if few else rows.repartition("batch_id")).observe(
+        if n <= SMALL_BATCH:
+            rows = rows.coalesce(1)
+        elif s.log_by_batch:  # small files are slow to write, so every core takes its share of them
+            rows = rows.repartition(_tasks(requests.sparkSession), "batch_id")
+        partitions = ["epoch", "batch_id"] if s.log_by_batch else ["version"]
+        log = (rows if s.log_by_batch else rows.withColumn("version", F.lit(version))).observe(
             counted, *[F.count_if(F.col("status") == status).alias(status) for status in STATUSES])
-        writes = [lambda: write_attempt(log, self.log_path, stream_batch, attempt, ["epoch", "batch_id"])]
+        writes = [lambda: write_attempt(log, self.log_path, stream_batch, attempt, partitions, again)]
         recommend = s.statuses and s.recommend and current is not None
         if recommend:
-            writes.append(lambda: self._recommend(statuses.where(F.col("status") == SERVED), current, unit))
+            writes.append(lambda: self._recommend(statuses.where(F.col("status") == SERVED), version, unit, again))
         at_once(requests.sparkSession, writes)
         statuses.unpersist()
         return Counter(counted.get)
 
-    def _recommend(self, served: DataFrame, current: ModelVersion, unit: tuple[int, str]) -> None:
-        """Store the lists of the served requests, and their artists as score cells."""
+    def _recommend(self, served: DataFrame, version: int, unit: tuple[int, str], again: bool) -> None:
+        """Store the lists of the served requests, and their artists as score cells, in one partition per model version."""
         stream_batch, attempt = unit
-        k = self.settings.k
+        k, current = self.settings.k, self._version(served.sparkSession, version)
         users = served.select("user_name", "user_id").distinct()
         lists = recommend_unheard(users, current.model.user_factors, current.catalog, current.history, current.names, k)
         recs = served.select("request_id", "ordinal", "epoch", "batch_id", "user_name").join(
-            lists.drop("user_id"), "user_name").repartition("epoch").persist()  # one file for each epoch's partition
+            lists.drop("user_id"), "user_name").withColumn("version", F.lit(version)).persist()
         commit = self._cell_base(served.sparkSession) + stream_batch
         cells = recs.select("user_name", "artist_name", "score", "epoch", "batch_id",
-                            (F.col("ordinal") * (k + 1) + F.col("rank")).alias("seq"), F.lit(commit).alias("commit"))
-        listed = recs.select("request_id", "epoch", "batch_id", "user_name", "rank", "artist_id", "artist_name", "score")
-        at_once(served.sparkSession, [lambda: write_attempt(listed, self.recs_path, stream_batch, attempt, ["epoch"]),
-                                       lambda: self.cells.write(cells, unit=stream_batch, attempt=attempt)])
+                            (F.col("ordinal") * (k + 1) + F.col("rank")).alias("seq"), F.lit(commit).alias("commit"), "version")
+        listed = recs.select("request_id", "epoch", "batch_id", "user_name", "rank", "artist_id", "artist_name", "score", "version")
+        at_once(served.sparkSession, [lambda: write_attempt(listed, self.recs_path, stream_batch, attempt, ["version"], again),
+                                       lambda: self.cells.write(cells, unit=stream_batch, attempt=attempt, again=again)])
         recs.unpersist()
 
     def _refresh(self, spark: SparkSession, epoch: int, parts: list[tuple[int, int, str]]) -> None:
@@ -432,6 +455,10 @@ class RequestServer:
             "epoch", "merged_plays", "total_plays", "n_users", "n_artists")], "committed_at")
 
 
+def _tasks(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _typed(rows: DataFrame, schema: str) -> DataFrame:
     """Committed rows in the columns and types of `schema`; the values of partition folders come without them."""
     fields = (pair.split(" ") for pair in schema.split(", "))

@@ -168,6 +168,30 @@ def test_the_log_has_one_partition_per_epoch_and_batch(spark, model_version, tmp
     assert list(counts) == [want.count(s) for s in ("served", "repeat", "rejected")]
 
 
+def test_a_long_history_is_written_by_many_tasks_or_in_few_files(spark, model_version, tmp_dir, monkeypatch):
+    from encore.streaming import server as serving
+
+    version, known = model_version
+    monkeypatch.setattr(serving, "SMALL_BATCH", 50)
+    lines = request_lines(400, seed=6)
+    rows = spark.createDataFrame(request_rows(lines), REQUEST_EVENTS)
+
+    def files(folder):
+        return [os.path.join(d, f)[len(folder) + 1:] for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
+
+    for by_batch in (True, False):
+        server = RequestServer(os.path.join(tmp_dir, str(by_batch)), ServeSettings(batch_size=10, threshold=10, log_by_batch=by_batch), version)
+        server.initialize()
+        server.process(rows.where("request_id < 395"), 0)
+        server.process(rows.where("request_id >= 395"), 1)
+        assert {r[0]: (r[1], r[3]) for r in log_rows(server, spark)} == expected_statuses(lines, 10, 10, known)
+        for folder in (server.recs_path, server.cells.data_path, *([] if by_batch else [server.log_path])):
+            assert {f.partition("/attempt=")[0] for f in files(folder)} <= {"version=0/unit=0", "version=0/unit=1"}
+        if by_batch:
+            names = [os.path.basename(f) for f in files(server.log_path)]
+            assert len(names) == 41 and len({name[:10] for name in names}) > 1
+
+
 def test_refresh_merges_each_complete_epoch_once(spark, model_version, tmp_dir):
     version, _ = model_version
     lines = request_lines(50, seed=11)
