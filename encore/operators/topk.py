@@ -4,7 +4,8 @@ The catalog is sorted by the length of its vectors, longest first. By Cauchy and
 length times the listener's, so a listener is done as soon as the k-th best score so far is above that product for the next
 artist: all later ones are shorter. What is left out can't change a list, and `top_k_block` counts what was scored.
 
-Scores are computed in numpy for many listeners and artists at once, summing the products dimension by dimension, so each
+Many listeners meet many artists at once in one matrix product of unit vectors in single precision. It only tells which pairs
+can't reach a list, with room for its rounding. The few others are scored by summing the products dimension by dimension, so each
 score equals the left-to-right double dot product exactly. Ties on score go to the smaller artist id.
 
 The catalog is broadcast in blocks of at most `max_broadcast_bytes`, and the listener table is scored where it lies, with no
@@ -30,8 +31,9 @@ from encore.session import ship_package
 from encore.sources.tables import written
 
 DEFAULT_BROADCAST_BYTES = 256 << 20
-_USER_CHUNK = 512
-_FIRST_ITEMS, _MOST_ITEMS = 256, 8192  # artists scored in one step: few at first, since many listeners need no more
+_USER_CHUNK = 1024
+_FIRST_ITEMS, _MOST_ITEMS = 256, 2048  # artists met in one step: few at first, since many listeners need no more
+_CROWDED = 1 / 16  # share of a step's pairs from which on scoring all of them is cheaper than picking
 _SLACK = 1 + 1e-9  # a rounded score may exceed the rounded bound by some last digits
 
 
@@ -43,6 +45,14 @@ def _scores(u: np.ndarray, a: np.ndarray) -> np.ndarray:
     return s
 
 
+def _pair_scores(u: np.ndarray, a: np.ndarray) -> np.ndarray:
+    """The same for single pairs: row i of u times row i of a."""
+    s = u[:, 0] * a[:, 0]
+    for j in range(1, u.shape[1]):
+        s += u[:, j] * a[:, j]
+    return s
+
+
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Per row, the k best (score descending, id ascending) of candidate matrices."""
     n = scores.shape[1]
@@ -65,6 +75,23 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return np.take_along_axis(sel_s, order, axis=1), np.take_along_axis(sel_i, order, axis=1)
 
 
+def _merge(out_s: np.ndarray, out_i: np.ndarray, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+    """Take single candidates, given with their row, into the k best of those rows."""
+    k = out_s.shape[1]
+    touched, at = np.unique(rows, return_inverse=True)
+    group = np.concatenate([np.repeat(np.arange(len(touched)), k), at])
+    all_s, all_i = np.concatenate([out_s[touched].ravel(), scores]), np.concatenate([out_i[touched].ravel(), ids])
+    order = np.lexsort((all_i, -all_s, group))
+    starts = np.searchsorted(group[order], np.arange(len(touched)))
+    best = order[starts[:, None] + np.arange(k)]
+    out_s[touched], out_i[touched] = all_s[best], all_i[best]
+
+
+def _units(vectors: np.ndarray, length: np.ndarray | float) -> np.ndarray:
+    with np.errstate(all="ignore"):
+        return (vectors / length).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class Items:
     """Artists sorted by the length of their vectors, longest first, and the length of the longest one after them."""
@@ -98,17 +125,27 @@ def top_k_block(users: np.ndarray, items: Items, k: int, best: tuple[np.ndarray,
         with np.errstate(invalid="ignore"):
             return ~(own[rows] * length * _SLACK < out_s[rows, -1]) if length >= 0 else np.zeros(len(rows), bool)
 
+    rounding = (users.shape[1] + 8) * 2.0 ** -22  # more than single precision can lose in a product of unit vectors
     for low in range(0, m, _USER_CHUNK):
         rows, at, step = np.arange(low, min(m, low + _USER_CHUNK)), 0, _FIRST_ITEMS
+        directions = _units(users[rows], own[rows, None])
         while at < n:
             rows = rows[may_matter(rows, items.lengths[at])]
             if not len(rows):
                 break
-            vectors = items.vectors[at:at + step]
-            ids = np.broadcast_to(items.ids[at:at + step], (len(rows), len(vectors)))
-            out_s[rows], out_i[rows] = _best(np.concatenate([out_s[rows], _scores(users[rows], vectors)], axis=1),
-                                             np.concatenate([out_i[rows], ids], axis=1), k)
-            n_scored += len(rows) * len(vectors)
+            vectors, ids, longest = items.vectors[at:at + step].astype(np.float64), items.ids[at:at + step], items.lengths[at]
+            with np.errstate(all="ignore"):
+                least = (out_s[rows, -1] / (own[rows] * longest) - rounding).astype(np.float32)
+                picked = np.flatnonzero(~(directions[rows - low] @ _units(vectors, longest).T < least[:, None]))
+            if len(picked) > _CROWDED * len(rows) * len(ids):
+                out_s[rows], out_i[rows] = _best(
+                    np.concatenate([out_s[rows], _scores(users[rows], vectors)], axis=1),
+                    np.concatenate([out_i[rows], np.broadcast_to(ids, (len(rows), len(ids)))], axis=1), k)
+            elif len(picked):
+                row, item = np.divmod(picked, len(ids))
+                row = rows[row]
+                _merge(out_s, out_i, row, _pair_scores(users[row], vectors[item]), ids[item])
+            n_scored += len(rows) * len(ids)
             at, step = at + step, min(2 * step, _MOST_ITEMS)
     return out_s, out_i, may_matter(np.arange(m), items.next_length), n_scored
 

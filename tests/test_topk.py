@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from encore.operators import topk
 from encore.operators.topk import Items, prepare_catalog, scored_share, top_k_block, top_k_items
 
 
@@ -94,3 +95,17 @@ def test_equal_listener_rows_keep_a_list_each_on_both_paths(spark):
     twice = u.unionAll(u.where("user_id = 1"))
     small, large = rows(top_k_items(twice, a, 5)), rows(top_k_items(twice, a, 5, max_broadcast_bytes=900))
     assert len(small) == 20 and small == large
+
+
+def test_only_pairs_that_may_enter_a_list_are_scored_exactly(monkeypatch):
+    rng, exact = np.random.default_rng(5), []
+    users, vectors = rng.normal(size=(300, 8)), rng.normal(size=(20_000, 8))
+    vectors[10_000:10_050] = vectors[:50] * (1 + 1e-12)  # differ less than single precision can tell
+    scores = topk._scores
+    monkeypatch.setattr(topk, "_scores", lambda u, a: exact.append(len(u) * len(a)) or scores(u, a))
+    found, ids, _, n_met = top_k_block(users, Items.sort(np.arange(20_000), vectors), 10)
+    monkeypatch.undo()
+    every = scores(users, vectors)
+    best = np.argsort(-every, axis=1, kind="stable")[:, :10]
+    assert np.array_equal(ids, best) and np.array_equal(found, np.take_along_axis(every, best, axis=1))
+    assert sum(exact) < n_met / 4
