@@ -94,7 +94,10 @@ def _units(vectors: np.ndarray, length: np.ndarray | float) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Items:
-    """Artists sorted by the length of their vectors, longest first, and the length of the longest one after them."""
+    """Artists sorted by the length of their vectors, longest first, and the length of the longest one after them.
+
+    The vectors are kept in single precision if that changes none of them.
+    """
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -105,7 +108,10 @@ class Items:
     def sort(cls, ids: np.ndarray, vectors: np.ndarray, next_length: float = -1.0) -> Items:
         lengths = _lengths(vectors)
         order = np.lexsort((ids, -lengths))
-        return cls(ids[order], vectors[order], lengths[order], next_length)
+        with np.errstate(over="ignore"):
+            single = vectors.astype(np.float32)
+        kept = single if np.array_equal(single, vectors, equal_nan=True) else vectors
+        return cls(ids[order], kept[order], lengths[order], next_length)
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:

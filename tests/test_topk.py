@@ -109,3 +109,9 @@ def test_only_pairs_that_may_enter_a_list_are_scored_exactly(monkeypatch):
     best = np.argsort(-every, axis=1, kind="stable")[:, :10]
     assert np.array_equal(ids, best) and np.array_equal(found, np.take_along_axis(every, best, axis=1))
     assert sum(exact) < n_met / 4
+
+
+def test_vectors_take_half_the_memory_if_single_precision_holds_them():
+    vectors = np.random.default_rng(6).normal(size=(50, 4))
+    assert Items.sort(np.arange(50), vectors.astype(np.float32).astype(np.float64)).vectors.dtype == np.float32
+    assert Items.sort(np.arange(50), vectors).vectors.dtype == np.float64
