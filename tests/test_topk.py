@@ -115,3 +115,16 @@ def test_vectors_take_half_the_memory_if_single_precision_holds_them():
     vectors = np.random.default_rng(6).normal(size=(50, 4))
     assert Items.sort(np.arange(50), vectors.astype(np.float32).astype(np.float64)).vectors.dtype == np.float32
     assert Items.sort(np.arange(50), vectors).vectors.dtype == np.float64
+
+
+def test_artists_in_other_directions_are_left_out_even_if_all_are_equally_long():
+    rng = np.random.default_rng(7)
+    users, vectors = rng.normal(size=(3_000, 4)), rng.normal(size=(20_000, 4))
+    vectors /= np.sqrt((vectors * vectors).sum(1, keepdims=True))
+    users[5], users[6] = 0, np.nan
+    found, ids, _, n_met = top_k_block(users, Items.sort(np.arange(20_000), vectors), 10)
+    checked = np.r_[0:6, 7:200]
+    every = topk._scores(users[checked], vectors)
+    best = np.argsort(-every, axis=1, kind="stable")[:, :10]
+    assert np.array_equal(ids[checked], best) and np.array_equal(found[checked], np.take_along_axis(every, best, axis=1))
+    assert n_met < 0.3 * len(users) * len(vectors)
