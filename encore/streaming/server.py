@@ -151,8 +151,8 @@ def line_request_stream(spark: SparkSession, folder: str | None = None, host: st
     Lines come from text files arriving in `folder`, or from a socket (`host`, `port`)
     when a request server is running there. Every line is a request of its own; the
     server numbers them in arrival order, which a replayed micro-batch of files reproduces: by the number of
-    a `batch=N` folder if files have one, then by file time, file, split and line. File times alone are not kept by
-    every store. A socket source cannot replay, so it is not restart-safe.
+    a `batch=N` folder if files have one and by name inside it, else by file time and name, then by split and line. File
+    times are not kept by every store. A socket source cannot replay, so it is not restart-safe.
     """
     if folder is not None:
         reader = spark.readStream
@@ -160,7 +160,7 @@ def line_request_stream(spark: SparkSession, folder: str | None = None, host: st
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         lines = reader.text(folder)
         number = F.regexp_extract(F.col("_metadata.file_path"), "/batch=([0-9]+)/", 1).try_cast("bigint")
-        arrival = F.struct(number.alias("n"), F.col("_metadata.file_modification_time").alias("t"),
+        arrival = F.struct(number.alias("n"), F.when(number.isNull(), F.col("_metadata.file_modification_time")).alias("t"),
                            F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_block_start").alias("b"))
     else:
         lines = spark.readStream.format("socket").option("host", host).option("port", port).load()
