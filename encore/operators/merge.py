@@ -45,6 +45,15 @@ def merge_plays(stored: DataFrame, logged: DataFrame) -> DataFrame:
     return sum_plays(stored.select(*PLAY_COLS).unionByName(logged.select(*PLAY_COLS)))
 
 
+def merge_by_listener(stored: DataFrame, logged: DataFrame, n_parts: int) -> DataFrame:
+    """The same rows as `merge_plays`, with all of a listener in one of `n_parts` partitions.
+
+    Stored in as many buckets by listener, they can be rated without another shuffle. A listener has one row per artist at most,
+    so a partition can't outgrow the catalog by much.
+    """
+    return sum_plays(stored.select(*PLAY_COLS).unionByName(logged.select(*PLAY_COLS)).repartition(n_parts, "user_name"))
+
+
 def add_plays(summed: DataFrame, logged: DataFrame) -> DataFrame:
     """Logged plays added to a table that already has one row per pair; the same result as `merge_plays`.
 

@@ -17,6 +17,8 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +43,12 @@ def read_buckets(spark: SparkSession, path: str, keys: list[str], n_buckets: int
     return table
 
 
+def _read_table(spark: SparkSession, path: str, name: str, layout: dict) -> DataFrame:
+    if name in layout["bucket_by"]:
+        return read_buckets(spark, path, layout["bucket_by"][name], layout["n_buckets"])
+    return spark.read.parquet(path)
+
+
 class SnapshotStore:
     """A folder of committed, immutable versions of named tables and models."""
 
@@ -59,10 +67,12 @@ class SnapshotStore:
         versions = self.committed(spark)
         return versions[-1] if versions else None
 
-    def publish(self, tables: dict[str, DataFrame], version: int | None = None, models: dict | None = None,
+    def publish(self, tables: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]], version: int | None = None, models: dict | None = None,
                 bucket_by: dict[str, list[str]] | None = None, n_buckets: int | None = None, **facts) -> int:
         """Write the tables (and models with a `save(path)` method) as one version, then commit it with `facts` about it.
 
+        A later table, or a model, can be a function of the tables written before it: it is made from the stored rows, so the
+        work behind them is done once.
         `bucket_by` gives the keys of tables to store in buckets, `n_buckets` their number; it defaults to the session's
         shuffle partitions. Give a later version the number of the one it was joined from, to write one file per bucket.
         """
@@ -72,14 +82,21 @@ class SnapshotStore:
             version = 0 if last is None else last + 1
         attempt, bucket_by = new_attempt(), bucket_by or {}
         n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        for name, df in tables.items():
+        layout = {"tables": list(tables), "models": list(models or {}), "bucket_by": bucket_by, "n_buckets": n_buckets}
+        stored: dict[str, DataFrame] = {}
+
+        def made(part: Any) -> Any:
+            return part(stored) if callable(part) else part
+
+        for name, table in tables.items():
+            path = self._path(name, version, attempt)
             if name in bucket_by:
-                write_buckets(df, self._path(name, version, attempt), bucket_by[name], n_buckets)
+                write_buckets(made(table), path, bucket_by[name], n_buckets)
             else:
-                df.write.mode("errorifexists").parquet(self._path(name, version, attempt))
+                made(table).write.mode("errorifexists").parquet(path)
+            stored[name] = _read_table(spark, path, name, layout)
         for name, model in (models or {}).items():
-            model.save(self._path(name, version, attempt))
-        layout = {"tables": list(tables), "models": list(models or {}), "bucket_by": bucket_by, "n_buckets": n_buckets}
+            made(model).save(self._path(name, version, attempt))
         self._commit(spark, version, attempt, {**facts, "layout": json.dumps(layout)})
         return version
 
@@ -117,10 +134,8 @@ class SnapshotStore:
 
     def read(self, version: int, name: str, spark: SparkSession | None = None) -> DataFrame:
         spark = spark or SparkSession.active()
-        path, layout = self._path(name, version, self._record(spark, version)["attempt"]), self.layout(version, spark)
-        if name in layout["bucket_by"]:
-            return read_buckets(spark, path, layout["bucket_by"][name], layout["n_buckets"])
-        return spark.read.parquet(path)
+        path = self._path(name, version, self._record(spark, version)["attempt"])
+        return _read_table(spark, path, name, self.layout(version, spark))
 
     def model_path(self, version: int, name: str = "model", spark: SparkSession | None = None) -> str:
         spark = spark or SparkSession.active()

@@ -107,6 +107,11 @@ def _merge_feedback_sql() -> str:
 MERGE_FEEDBACK_SQL = _merge_feedback_sql()
 
 
+def merged_by_listener(spark: SparkSession, data_dir: str, epoch: int | None, n_parts: int) -> DataFrame:
+    """The stored plays with one epoch's logged requests added, and all rows of a listener together."""
+    return merge_ops.merge_by_listener(stored_plays(spark, data_dir), _epoch_plays(spark, data_dir, epoch), n_parts)
+
+
 def merged_ratings(spark: SparkSession, data_dir: str, epoch: int | None = None) -> DataFrame:
     """Merged play counts of one epoch with ratings recomputed on the merged snapshot.
 

@@ -17,7 +17,7 @@ from encore.operators.recommend import TOP_K, recommend_unheard
 from encore.operators.scoring import mean_squared_error, score_pairs
 from encore.operators.snapshots import SnapshotStore
 from encore.operators.split import SPLITS
-from encore.plans.feedback import merged_ratings
+from encore.plans.feedback import merged_by_listener
 from encore.plans.ingest import stored_plays
 from encore.plans.splits import split_ratings_df
 from encore.session import at_once, new_work_dir
@@ -149,12 +149,14 @@ def train_from_rating_lines(spark: SparkSession, data_dir: str, num_blocks: int
 def retrain_after_merge(spark: SparkSession, data_dir: str, epoch: int | None = None, num_blocks: int = NUM_BLOCKS) -> DataFrame:
     """One epoch's feedback merged, ratings recomputed, the model retrained and the dictionary rebuilt.
 
-    Plays, model and dictionary are published together as one snapshot version.
+    Plays, model and dictionary are published together as one snapshot version. The plays are merged and written once, in
+    buckets by listener, so that rating them shuffles nothing; the model and the dictionary are made from what was written.
     """
-    rated = merged_ratings(spark, data_dir, epoch)
-    plays = rated.select("user_name", "user_id", "artist_name", "artist_id", "plays")
-    model = train_factor_model(rating_ops.rating_triples(rated), num_blocks=num_blocks)
-    store = SnapshotStore(new_work_dir(spark, "retrain_after_merge"))
-    version = store.publish({"plays": plays, "dictionary": rating_ops.artist_dictionary(plays)},
-                            models={"model": model})
+    def retrained(stored: dict[str, DataFrame]) -> FactorModel:
+        return train_factor_model(rating_ops.rating_triples(rating_ops.scale_ratings(stored["plays"])), num_blocks=num_blocks)
+
+    store, n_buckets = SnapshotStore(new_work_dir(spark, "retrain_after_merge")), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    version = store.publish(
+        {"plays": merged_by_listener(spark, data_dir, epoch, n_buckets), "dictionary": lambda stored: rating_ops.artist_dictionary(stored["plays"])},
+        models={"model": retrained}, bucket_by={"plays": ["user_name"]}, n_buckets=n_buckets)
     return FactorModel.load(spark, store.model_path(version)).factors()

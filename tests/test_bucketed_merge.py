@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from encore.operators.merge import PAIR, add_plays, merge_plays
+from encore.operators.merge import PAIR, add_plays, merge_by_listener, merge_plays
+from encore.operators.ratings import artist_dictionary, scale_ratings
 from encore.operators.snapshots import SnapshotStore
 
 SCHEMA = "user_name string, artist_name string, plays bigint"
@@ -46,3 +47,16 @@ def test_withdrawn_versions_are_hidden(spark, tmp_dir):
     assert reader.facts(0, spark) == {"epochs": [0]}
     assert store.publish({"plays": stored.limit(1)}, epochs=[2]) == 1
     assert SnapshotStore(tmp_dir).read(1, "plays", spark).count() == 1
+
+
+def test_plays_merged_by_listener_are_rated_without_a_shuffle(spark, tmp_dir):
+    stored, logged = _tables(spark)
+    store = SnapshotStore(tmp_dir)
+    version = store.publish({"plays": merge_by_listener(stored, logged, 6), "names": lambda tables: artist_dictionary(tables["plays"])},
+                            bucket_by={"plays": ["user_name"]}, n_buckets=6)
+    plays = store.read(version, "plays", spark)
+    assert _rows(plays) == _rows(merge_plays(stored, logged)) and len(plays.inputFiles()) <= 6
+    assert _rows(store.read(version, "names", spark)) == _rows(artist_dictionary(merge_plays(stored, logged)))
+    rated = scale_ratings(plays.hint("merge"))
+    assert "Exchange" not in rated._jdf.queryExecution().executedPlan().toString()
+    assert _rows(rated) == _rows(scale_ratings(merge_plays(stored, logged)))
