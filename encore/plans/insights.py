@@ -84,7 +84,8 @@ def explain_recommendations(spark: SparkSession, data_dir: str, k: int = TOP_K)
     wanted = lists.select("user_id", "artist_id").distinct().join(vectors.withColumnRenamed("id", "artist_id"), "artist_id")
     heard = played.select("user_id", F.col("artist_id").alias("because_id")).join(
         vectors.select(F.col("id").alias("because_id"), F.col("features").alias("other"), F.col("length").alias("other_length")), "because_id")
-    likeness = (dot("features", "other") / (F.col("length") * F.col("other_length"))).alias("similarity")
+    longest = items.agg(F.max(F.size("features"))).first()[0] or 0
+    likeness = (dot("features", "other", longest) / (F.col("length") * F.col("other_length"))).alias("similarity")
     best = (wanted.join(heard, "user_id").select("user_id", "artist_id", "because_id", likeness)
             .groupBy("user_id", "artist_id").agg(F.min(F.struct((-F.col("similarity")).alias("less"), "because_id")).alias("best")))
     reasons = best.select("user_id", "artist_id", "best.because_id", (-F.col("best.less")).alias("similarity"))

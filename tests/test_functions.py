@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from encore.functions import field, has_fields, int32, java_double, java_hash, jtrim, split_fields
+from encore.functions import dot, field, has_fields, int32, java_double, java_hash, jtrim, split_fields
 
 
 def test_java_hash_matches_string_hashcode(spark):
@@ -43,3 +43,11 @@ def test_split_keeps_positions_and_counts_trailing_empties(spark):
     rows = df.select(field(f, 2).alias("f2"), has_fields(f, 4).alias("four"), has_fields(f, 3).alias("three")).collect()
     assert [(r.f2, r.four, r.three) for r in rows] == [("b", True, True), ("", False, False),
                                                        ("c", True, True), (None, False, False)]
+
+
+def test_a_dot_product_written_out_is_the_same_and_needs_no_array_loops(spark):
+    vectors = [[0.1, 0.7, -3.3], [0.3, 1e-9, 2.5], [1.5, 2.5], [0.25], [], [None, 1.0, 2.0], None]
+    pairs = spark.createDataFrame([(a, b) for a in vectors for b in vectors], "a array<float>, b array<float>")
+    both = pairs.select(dot("a", "b").alias("looped"), dot("a", "b", 3).alias("written"))
+    assert [r.looped for r in both.collect()] == [r.written for r in both.collect()]
+    assert "lambda" not in both.select("written")._jdf.queryExecution().executedPlan().toString()
