@@ -47,7 +47,7 @@ def als_recommend(spark: SparkSession, data_dir: str, k: int = TOP_K, num_blocks
     history and dictionary; the recommendations are written once as a report.
     """
     plays = with_ids(stored_plays(spark, data_dir)).persist()
-    triples = rating_ops.rating_triples(rating_ops.scale_ratings(plays))
+    triples = written(rating_ops.rating_triples(rating_ops.scale_ratings(plays)), "ratings")  # training reads them more than once
     model = train_factor_model(triples, num_blocks=num_blocks)
     work = new_work_dir(spark, "als_recommend")
     model.save(os.path.join(work, "model"))

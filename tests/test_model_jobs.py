@@ -135,3 +135,15 @@ def test_export_plays_round_trip(spark, sf0001):
     again = ingest_plays(lines.withColumn("file", F.lit("prepared/part-00000")))
     first = ingest.ingest_plays(spark, sf0001)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
+
+
+def test_als_recommend_trains_on_stored_ratings(spark, sf0001, monkeypatch):
+    plans, train = [], models.train_factor_model
+
+    def watched(triples, **settings):
+        plans.append(triples._jdf.queryExecution().executedPlan().toString())
+        return train(triples, **settings)
+
+    monkeypatch.setattr(models, "train_factor_model", watched)
+    assert models.als_recommend(spark, sf0001).count() > 0
+    assert len(plans) == 1 and "Join" not in plans[0] and "Exchange" not in plans[0]
